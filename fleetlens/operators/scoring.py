@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import round_even, tonkm
-from fleetlens.functions.peer import with_peer_score
+from fleetlens.functions.peer import peer_stats, score_from, with_peer_score
 from fleetlens.operators.scope import align_driving_scores, align_speed_events, assign_model
 from fleetlens.operators.speeding import unit_speeding
 
@@ -126,30 +126,49 @@ def peer_scores(features: DataFrame) -> DataFrame:
 
 
 def efficiency_ranking(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Index, class and the five component scores per unit, ranked within each scope."""
+    """Index, class and the five component scores per unit, ranked within each scope.
+
+    Every peer statistic is a conditional aggregate over the same
+    (scope, model) groups, so one ``groupBy`` and one join serve all five
+    scores. The load pool of a model is its units with ton-km > 0 when there
+    are at least two of them; its statistics are then those of the load score.
+    """
     keys = list(keys)
     peers = keys + ["model"]
     has_tonkm = F.coalesce(F.col("tonkm") > 0, F.lit(False))
-    pool_size = features.groupBy(*peers).agg(F.count_if(has_tonkm).alias("_pool_n"))
-    f = features.join(pool_size, on=peers, how="left").withColumn("_in_pool", has_tonkm & (F.col("_pool_n") >= 2))
-    f = f.withColumn("_log_sev", F.log1p(F.col("severity")))
-
-    f = with_peer_score(f, "tonkm", peers, "_c_pool", True, 0.10, member=F.col("_in_pool"))
-    f = with_peer_score(f, "l100", peers, "_c_fuel", False, 0.05, member=~F.col("_in_pool"))
-    f = with_peer_score(f, "km", peers, "distance_score", True, 0.05)
-    f = with_peer_score(f, "_log_sev", peers, "speed_score", False, 0.30)
-    f = with_peer_score(f, "tonkm", peers, "_load", True, 0.10, member=has_tonkm)
-    f = with_peer_score(f, "score", peers, "_driving", True, 0.05, member=F.col("score").isNotNull())
-    f = (
-        f.withColumn("consumption_score", F.when(F.col("_in_pool"), F.col("_c_pool")).otherwise(F.col("_c_fuel")))
-        .withColumn("load_score", F.coalesce(F.col("_load"), F.lit(1.0)))
-        .withColumn("driving_score", F.coalesce(F.col("_driving"), F.lit(1.0)))
-        .withColumn("has_score", F.col("score").isNotNull())
+    f = features.withColumn("_log_sev", F.log1p(F.col("severity"))).withColumn("_has_tonkm", has_tonkm)
+    stats = f.groupBy(*peers).agg(
+        F.count_if(F.col("_has_tonkm")).alias("_pool_n"),
+        *peer_stats("tonkm", "_tk", member=F.col("_has_tonkm")),
+        *peer_stats("l100", "_fuel_rest", member=~F.col("_has_tonkm")),
+        *peer_stats("l100", "_fuel_all"),
+        *peer_stats("km", "_km"),
+        *peer_stats("_log_sev", "_sev"),
+        *peer_stats("score", "_drv"),
+    )
+    f = f.join(stats, on=peers, how="left")
+    pooled = F.col("_pool_n") >= 2
+    consumption = (
+        F.when(pooled & F.col("_has_tonkm"), score_from("tonkm", "_tk", True, 0.10))
+        .when(pooled, score_from("l100", "_fuel_rest", False, 0.05))
+        .otherwise(score_from("l100", "_fuel_all", False, 0.05))
+    )
+    f = f.select(
+        *keys,
+        "unit",
+        "model",
+        "score",
+        "tons",
+        consumption.alias("consumption_score"),
+        score_from("km", "_km", True, 0.05).alias("distance_score"),
+        score_from("_log_sev", "_sev", False, 0.30).alias("speed_score"),
+        F.when(F.col("_has_tonkm"), score_from("tonkm", "_tk", True, 0.10)).otherwise(1.0).alias("load_score"),
+        F.when(F.col("score").isNotNull(), score_from("score", "_drv", True, 0.05)).otherwise(1.0).alias("driving_score"),
+        F.col("score").isNotNull().alias("has_score"),
     )
 
-    flag = features.groupBy(*keys).agg(
-        F.bool_or(F.col("score").isNotNull() & (F.col("tons") > 0)).alias("_scored_load")
-    ) if keys else features.agg(F.bool_or(F.col("score").isNotNull() & (F.col("tons") > 0)).alias("_scored_load"))
+    scored_load = F.bool_or(F.col("score").isNotNull() & (F.col("tons") > 0)).alias("_scored_load")
+    flag = features.groupBy(*keys).agg(scored_load) if keys else features.agg(scored_load)
     f = _join_keys(f, flag, keys)
 
     def weighted(w: tuple[float, float, float, float]):
@@ -165,8 +184,7 @@ def efficiency_ranking(features: DataFrame, keys: Sequence[str] = ()) -> DataFra
         .when(F.coalesce(F.col("_scored_load"), F.lit(False)), weighted(WEIGHTS_LOAD))
         .otherwise(weighted(WEIGHTS_BASE))
     )
-    index = F.coalesce(round_even(total * 100.0, 1), F.lit(100.0))
-    f = f.withColumn("index", index)
+    f = f.withColumn("index", F.coalesce(round_even(total * 100.0, 1), F.lit(100.0)))
     cls = F.lit("critical")
     for name, limit in reversed(CLASS_THRESHOLDS):
         cls = F.when(F.col("index") >= limit, name).otherwise(cls)

@@ -43,6 +43,12 @@ def read_stream(spark: SparkSession, source: str, feed: str, files_per_batch: in
     reader = spark.readStream.schema(RAW_SCHEMAS[feed])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
+        # A feed kept as one file: stream its folder, restricted to that file's name.
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
 
 

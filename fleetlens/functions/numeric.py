@@ -39,3 +39,14 @@ def ratio_l100(litres: Column, km: Column) -> Column:
 def tonkm(tons: Column, km: Column, litres: Column) -> Column:
     """Ton-kilometres per litre of period totals; NULL unless tons > 0 and litres > 0."""
     return F.when((tons > 0) & (litres > 0), tons * km / litres)
+
+
+def exact_sum(c: Column, scale: int = 9) -> Column:
+    """Sum accumulated as a decimal, so the result does not depend on row order.
+
+    Export values carry a few decimals; cast to a decimal with ``scale``
+    digits they add up exactly, and the total is then rounded once to the
+    nearest double. Used where the same total must come out identically
+    however rows are split into batches or partitions.
+    """
+    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")

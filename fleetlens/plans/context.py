@@ -13,6 +13,7 @@ typed, compact Parquet many times pays off.
 
 from __future__ import annotations
 
+import dataclasses
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,13 +123,27 @@ class FleetData:
 
     # Scope ------------------------------------------------------------------
 
+    @cached_property
+    def effective_scope(self) -> SC.Scope:
+        """The scope with its year fixed.
+
+        On the typed warehouse the latest year is looked up first (one
+        scalar from a scan of the ``ts`` column alone), so the year becomes a
+        literal range that Parquet filter pushdown uses to skip row groups of
+        other years. On raw exports the year stays a lazy one-row join.
+        """
+        if self.scope.year is not None or self.store is None:
+            return self.scope
+        latest = self.telemetry.agg(F.max("ts")).first()[0]
+        return self.scope if latest is None else dataclasses.replace(self.scope, year=latest.year)
+
     @cached_property
     def frame(self) -> DataFrame:
-        return SC.scope_frame(self.telemetry, self.scope)
+        return SC.scope_frame(self.telemetry, self.effective_scope)
 
     @cached_property
     def scoped(self) -> DataFrame:
-        return SC.scope_telemetry(self.telemetry, self.scope, self.frame)
+        return SC.scope_telemetry(self.telemetry, self.effective_scope, self.frame)
 
     @cached_property
     def aligned_events(self) -> DataFrame:
@@ -152,7 +167,7 @@ class FleetData:
 
     @cached_property
     def scoped_repairs(self) -> DataFrame:
-        return SC.scope_repairs(self.repairs, self.telemetry, self.frame, self.scope)
+        return SC.scope_repairs(self.repairs, self.telemetry, self.frame, self.effective_scope)
 
     @cached_property
     def geo(self) -> DataFrame:

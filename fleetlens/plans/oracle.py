@@ -256,6 +256,49 @@ SPEED_SEVERITY = _with(TELEMETRY, SCOPED, SPEED, FLEET,
     f"{_r('avg(excess)', 1)} AS mean_excess, {_r('max(speed) - 88', 1)} AS max_over FROM aligned LEFT JOIN fleet f USING (unit) GROUP BY unit"
 )
 
+GEO = """geo AS (
+  SELECT e.unit, coalesce(f.model, 'HX-440') AS model, e.ts, e.speed, e.excess, e.lat, e.lon, e.place
+  FROM speed_events e LEFT JOIN fleet f USING (unit), scope_year
+  WHERE year(e.ts) = y AND e.lat IS NOT NULL AND e.lon IS NOT NULL
+    AND e.lat BETWEEN -55 AND -21 AND e.lon BETWEEN -74 AND -53 AND e.excess >= 0
+)"""
+
+SPEEDING_KPIS = _with(TELEMETRY, SCOPED, SPEED, FLEET, GEO) + (
+    "SELECT count(*)::BIGINT AS events, coalesce(sum(excess), 0.0) AS severity, max(speed) AS max_speed, "
+    "count(DISTINCT unit)::BIGINT AS units, avg(lat) AS mean_lat, avg(lon) AS mean_lon FROM geo"
+)
+SPEEDING_HOTSPOTS = _with(TELEMETRY, SCOPED, SPEED, FLEET, GEO) + (
+    "SELECT * FROM (SELECT (row_number() OVER (ORDER BY sev DESC, clat, clon))::INTEGER AS rank, clat / 10 AS cell_lat, "
+    f"clon / 10 AS cell_lon, events, {_r('sev', 1)} AS severity, max_speed, units, place FROM ("
+    "SELECT round_even(lat * 10, 0)::BIGINT AS clat, round_even(lon * 10, 0)::BIGINT AS clon, count(*) AS events, "
+    "sum(excess) AS sev, max(speed) AS max_speed, string_agg(DISTINCT unit, ', ' ORDER BY unit) AS units, "
+    "first(place ORDER BY ts, unit, place NULLS FIRST) AS place FROM geo GROUP BY 1, 2)) WHERE rank <= 15"
+)
+CONSUMPTION_PIVOT = _with(TELEMETRY, SCOPED) + (
+    f"SELECT unit, month, {_r('avg(l100)', 2)} AS l100 FROM scoped WHERE l100 > 0 AND unit IN "
+    "(SELECT unit FROM scoped WHERE unit IS NOT NULL GROUP BY unit HAVING sum(km) > 0) GROUP BY unit, month"
+)
+CONSUMPTION_RANKING = _with(
+    TELEMETRY, SCOPED,
+    f"per_unit AS (SELECT unit, {_r('avg(l100)', 2)} AS l100 FROM scoped WHERE unit IS NOT NULL AND l100 > 0 GROUP BY unit)",
+    "lists AS (SELECT 'best' AS list, row_number() OVER (ORDER BY l100, unit) AS rank, unit, l100 FROM per_unit QUALIFY rank <= 10 "
+    "UNION ALL SELECT 'worst', row_number() OVER (ORDER BY l100 DESC, unit) AS rank, unit, l100 FROM per_unit QUALIFY rank <= 10)",
+) + (
+    "SELECT list, rank::INTEGER AS rank, unit, l100, (CASE WHEN max(l100) OVER w = min(l100) OVER w THEN 50 "
+    "ELSE floor((l100 - min(l100) OVER w) / (max(l100) OVER w - min(l100) OVER w) * 100) END)::INTEGER AS position "
+    "FROM lists WINDOW w AS (PARTITION BY list)"
+)
+MONTHLY_PRODUCTIVITY = _with(
+    TELEMETRY, SCOPED, TRIPS, LOADS,
+    "scoped_loads AS (SELECT unit, month, sum(tons) AS tons FROM loads, scope_year "
+    "WHERE unit IN (SELECT unit FROM scoped WHERE unit IS NOT NULL) AND year(month) = y GROUP BY ALL)",
+    "unit_months AS (SELECT unit, month, sum(km) AS km, sum(litres) AS litres FROM scoped WHERE unit IS NOT NULL "
+    "GROUP BY ALL HAVING sum(km) > 0)",
+) + (
+    "SELECT unit, month, km, litres, coalesce(tons, 0.0) AS tons, CASE WHEN coalesce(tons, 0.0) > 0 AND litres > 0 "
+    f"THEN {_r('coalesce(tons, 0.0) * km / litres', 2)} END AS tonkm FROM unit_months LEFT JOIN scoped_loads USING (unit, month)"
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
@@ -280,4 +323,9 @@ def oracle_queries() -> dict[str, str]:
         "empty_trip_rate": EMPTY_TRIP_RATE,
         "repair_spend": REPAIR_SPEND,
         "speed_severity": SPEED_SEVERITY,
+        "speeding_kpis": SPEEDING_KPIS,
+        "speeding_hotspots": SPEEDING_HOTSPOTS,
+        "consumption_pivot": CONSUMPTION_PIVOT,
+        "consumption_ranking": CONSUMPTION_RANKING,
+        "monthly_productivity": MONTHLY_PRODUCTIVITY,
     }

@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import month_start
-from fleetlens.functions.numeric import ratio_l100
+from fleetlens.functions.numeric import exact_sum, ratio_l100
 from fleetlens.sources import ingest as I
 from fleetlens.sources.feeds import RAW_SCHEMAS, feed_path
 from fleetlens.sources.store import TableStore, shared_folder
 
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _stream_home(spark: SparkSession, source: str, name: str) -> str:
@@ -53,10 +53,13 @@ def read_stream(spark: SparkSession, source: str, feed: str, files_per_batch: in
 
 
 def monthly_state(readings: DataFrame) -> DataFrame:
-    """Running per-(unit, month) counts and sums of cleaned readings with a unit and a date."""
+    """Running per-(unit, month) counts and sums of cleaned readings with a unit and a date.
+
+    Sums are exact, so the totals are identical however the rows arrive.
+    """
     rows = readings.filter(F.col("unit").isNotNull() & F.col("ts").isNotNull())
     return rows.groupBy("unit", month_start(F.col("ts")).alias("month")).agg(
-        F.count("*").alias("readings"), F.sum("litres").alias("litres"), F.sum("km").alias("km")
+        F.count("*").alias("readings"), exact_sum(F.col("litres")).alias("litres"), exact_sum(F.col("km")).alias("km")
     )
 
 

@@ -33,7 +33,8 @@ def test_scores_stay_in_bounds(spark, sf):
 
 def test_index_classes_follow_rounded_index(spark, odd):
     for r in jobs.efficiency_ranking(spark, odd).collect():
-        expected = "efficient" if r.index >= 105 else "normal" if r.index >= 95 else "attention" if r.index >= 85 else "critical"
+        x = r["index"]
+        expected = "efficient" if x >= 105 else "normal" if x >= 95 else "attention" if x >= 85 else "critical"
         assert r["class"] == expected
 
 
@@ -55,7 +56,7 @@ def test_load_pivot_keeps_totals(spark, sf):
 
 def test_trend_fit_example(spark):
     hist = spark.createDataFrame(
-        [(dt.date(2025, m, 1), m - 1, v, 1000.0 * m) for m, v in zip(range(1, 7), [30, 30, 30, 30, 30, 36])],
+        [(dt.date(2025, m, 1), m - 1, v, 1000.0 * m) for m, v in zip(range(1, 7), [30.0, 30.0, 30.0, 30.0, 30.0, 36.0])],
         "month date, t int, l100 double, litres double",
     )
     fit = FC.trend_fit(hist).collect()[0]
@@ -66,7 +67,7 @@ def test_trend_fit_example(spark):
 
 def test_forecast_recovers_quadratic(spark):
     hist = spark.createDataFrame(
-        [(dt.date(2025, m, 1), i, v, 100.0) for i, (m, v) in enumerate(zip([9, 10, 11, 12], [30, 31, 34, 39]))],
+        [(dt.date(2025, m, 1), i, v, 100.0) for i, (m, v) in enumerate(zip([9, 10, 11, 12], [30.0, 31.0, 34.0, 39.0]))],
         "month date, t int, l100 double, litres double",
     )
     price = spark.createDataFrame([(2.0,)], "price double")

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import month_start
-from fleetlens.functions.numeric import ratio_l100
 from fleetlens.sources import ingest as I
 from fleetlens.sources.feeds import read_feed
 from fleetlens.sources.store import TableStore, shared_folder
@@ -49,17 +48,15 @@ def test_telemetry_stream_equals_batch_after_restart(spark, data_dir):
     got = feeds.run_telemetry_monthly(spark, landing, home, files_per_batch=1)
 
     readings = I.clean_telemetry(read_feed(spark, str(data_dir / "sf0.001"), "fuel_readings"))
-    batch = (
-        readings.filter(F.col("unit").isNotNull() & F.col("ts").isNotNull())
-        .groupBy("unit", month_start(F.col("ts")).alias("month"))
-        .agg(F.count("*").alias("readings"), F.sum("litres").alias("litres"), F.sum("km").alias("km"))
-        .select("unit", "month", "readings", "litres", "km", ratio_l100(F.col("litres"), F.col("km")).alias("l100"))
-    )
-    a, b = _tuples(got), _tuples(batch)
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:3] == y[:3]
-        assert x[3:] == pytest.approx(y[3:])
+    batch = feeds.with_ratio(feeds.monthly_state(readings))
+    assert _tuples(got) == _tuples(batch)
+    # The totals are those of the plain batch aggregate too.
+    plain = readings.filter(F.col("unit").isNotNull() & F.col("ts").isNotNull()).groupBy(
+        "unit", month_start(F.col("ts")).alias("month")
+    ).agg(F.sum("litres").alias("litres"), F.sum("km").alias("km"))
+    totals = {(r.unit, r.month): (r.litres, r.km) for r in plain.collect()}
+    for r in got.collect():
+        assert (r.litres, r.km) == pytest.approx(totals[(r.unit, r.month)])
 
 
 def test_speeding_stream_appends_each_row_once(spark, data_dir):

@@ -50,3 +50,14 @@ def exact_sum(c: Column, scale: int = 9) -> Column:
     however rows are split into batches or partitions.
     """
     return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+
+
+def exact_avg(c: Column | str, scale: int = 9) -> Column:
+    """Mean accumulated as a decimal and rounded once to the nearest double.
+
+    Means of short decimals (readings with two decimals, scores with one)
+    often sit exactly on a rounding half; a plain double mean lands on
+    either side of it depending on summation order. The exact mean does not.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.avg(col.cast(f"decimal(38,{scale})")).cast("double")

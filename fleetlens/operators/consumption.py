@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import whole_days
-from fleetlens.functions.numeric import ratio_l100, round_even
+from fleetlens.functions.numeric import exact_avg, ratio_l100, round_even
 from fleetlens.functions.ranking import number_small
 from fleetlens.operators.scope import DEFAULT_MODEL, assign_model, fleet_models
 
@@ -121,7 +121,7 @@ def unit_monthly(scoped: DataFrame, fleet: DataFrame) -> DataFrame:
         "litres",
         "km",
         "l100",
-        F.avg("l100").over(w).alias("avg_l100"),
+        F.avg(F.col("l100").cast("decimal(38,9)")).over(w).cast("double").alias("avg_l100"),
         F.sum("litres").over(w).alias("total_litres"),
         F.sum("km").over(w).alias("total_km"),
         F.min("_first").over(w).getField("brand").alias("brand"),
@@ -176,14 +176,14 @@ def unit_summary(scoped: DataFrame, fleet: DataFrame, index: DataFrame, severity
 def unit_mean_l100(scoped: DataFrame) -> DataFrame:
     """Per non-NULL unit: mean of its positive per-reading l100 (unrounded)."""
     pos = scoped.filter(F.col("unit").isNotNull() & (F.col("l100") > 0))
-    return pos.groupBy("unit").agg(F.avg("l100").alias("l100"))
+    return pos.groupBy("unit").agg(exact_avg("l100").alias("l100"))
 
 
 def consumption_pivot(scoped: DataFrame) -> DataFrame:
     """Unit-by-month mean positive l100, long form, for units of the unit summary; gaps absent."""
     active = unit_totals(scoped).select("unit")
     pos = scoped.filter(F.col("l100") > 0).join(active, on="unit", how="left_semi")
-    cells = pos.groupBy("unit", "month").agg(F.avg("l100").alias("l100"))
+    cells = pos.groupBy("unit", "month").agg(exact_avg("l100").alias("l100"))
     return cells.select("unit", "month", round_even(F.col("l100"), 2).alias("l100"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import round_even, tonkm
+from fleetlens.functions.numeric import exact_avg, round_even, tonkm
 from fleetlens.functions.ranking import number_small
 
 # Fleet empty-trip rating thresholds, in percent of trips.
@@ -64,7 +64,7 @@ def load_density(scoped: DataFrame, loads: DataFrame, rates: DataFrame) -> DataF
     """Per unit with distance, positive consumption and load: kg per km and empty-trip share."""
     per_unit = scoped.filter(F.col("unit").isNotNull()).groupBy("unit").agg(
         F.sum(F.when(F.col("km") > 0, F.col("km"))).alias("km"),
-        F.avg(F.when(F.col("l100") > 0, F.col("l100"))).alias("l100"),
+        exact_avg(F.when(F.col("l100") > 0, F.col("l100"))).alias("l100"),
     )
     per_unit = per_unit.filter((F.col("km") > 0) & F.col("l100").isNotNull())
     tons = loads.groupBy("unit").agg(F.sum("tons").alias("tons"))

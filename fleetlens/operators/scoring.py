@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import round_even, tonkm
+from fleetlens.functions.numeric import exact_avg, round_even, tonkm
 from fleetlens.functions.peer import peer_stats, score_from, with_peer_score
 from fleetlens.operators.scope import align_driving_scores, align_speed_events, assign_model
 from fleetlens.operators.speeding import unit_speeding
@@ -88,7 +88,7 @@ def unit_features(
         scoped.filter(F.col("unit").isNotNull() & (F.col("l100") > 0))
         .groupBy(*keys, "unit")
         .agg(
-            F.avg("l100").alias("l100"),
+            exact_avg("l100").alias("l100"),
             F.sum("km").alias("km"),
             F.sum("litres").alias("litres"),
             F.count_distinct("month").cast("long").alias("months"),
@@ -97,7 +97,7 @@ def unit_features(
     speeding = unit_speeding(align_speed_events(events, scoped, keys), tuple(keys)).select(
         *keys, "unit", "events", "max_speed", "severity"
     )
-    driving = align_driving_scores(scores, scoped, keys).groupBy(*keys, "unit").agg(F.avg("score").alias("score"))
+    driving = align_driving_scores(scores, scoped, keys).groupBy(*keys, "unit").agg(exact_avg("score").alias("score"))
     shared = common_month_productivity(scoped, loads, keys).select(*keys, "unit", "tons", "tonkm")
     on = keys + ["unit"]
     f = base.join(speeding, on=on, how="left").join(driving, on=on, how="left").join(shared, on=on, how="left")
@@ -270,8 +270,8 @@ def unit_base_sheet(features: DataFrame, loads: DataFrame) -> DataFrame:
 
 def score_consumption_pairs(scoped: DataFrame, aligned_scores: DataFrame, fleet: DataFrame, minimum: int = 2) -> DataFrame:
     """Units with both a mean driving score and positive consumption in scope; needs 2 units."""
-    score = aligned_scores.groupBy("unit").agg(F.avg("score").alias("score"))
-    l100 = scoped.filter(F.col("unit").isNotNull() & (F.col("l100") > 0)).groupBy("unit").agg(F.avg("l100").alias("l100"))
+    score = aligned_scores.groupBy("unit").agg(exact_avg("score").alias("score"))
+    l100 = scoped.filter(F.col("unit").isNotNull() & (F.col("l100") > 0)).groupBy("unit").agg(exact_avg("l100").alias("l100"))
     pairs = assign_model(score.join(l100, on="unit", how="inner"), fleet)
     n = pairs.agg(F.count("*").alias("_n"))
     return pairs.crossJoin(F.broadcast(n)).filter(F.col("_n") >= minimum).select("unit", "model", "score", "l100")

@@ -252,8 +252,8 @@ SPEED_SEVERITY = _with(TELEMETRY, SCOPED, SPEED, FLEET,
                        "aligned AS (SELECT * FROM speed_events WHERE unit IN (SELECT unit FROM scoped WHERE unit IS NOT NULL) "
                        "AND date_trunc('month', ts) BETWEEN (SELECT min(month) FROM scoped) AND (SELECT max(month) FROM scoped))") + (
     "SELECT (row_number() OVER (ORDER BY sum(excess) DESC, unit))::INTEGER AS rank, unit, coalesce(any_value(f.model), 'HX-440') AS model, "
-    f"count(*) AS events, {_r('sum(excess)', 1)} AS severity, max(speed) AS max_speed, {_r('avg(speed)', 1)} AS mean_speed, "
-    f"{_r('avg(excess)', 1)} AS mean_excess, {_r('max(speed) - 88', 1)} AS max_over FROM aligned LEFT JOIN fleet f USING (unit) GROUP BY unit"
+    f"count(*) AS events, {_r('sum(excess)', 1)} AS severity, max(speed) AS max_speed, {_r('avg(speed::DECIMAL(38,9))::DOUBLE', 1)} AS mean_speed, "
+    f"{_r('avg(excess::DECIMAL(38,9))::DOUBLE', 1)} AS mean_excess, {_r('max(speed) - 88', 1)} AS max_over FROM aligned LEFT JOIN fleet f USING (unit) GROUP BY unit"
 )
 
 GEO = """geo AS (
@@ -275,12 +275,12 @@ SPEEDING_HOTSPOTS = _with(TELEMETRY, SCOPED, SPEED, FLEET, GEO) + (
     "first(place ORDER BY ts, unit, place NULLS FIRST) AS place FROM geo GROUP BY 1, 2)) WHERE rank <= 15"
 )
 CONSUMPTION_PIVOT = _with(TELEMETRY, SCOPED) + (
-    f"SELECT unit, month, {_r('avg(l100)', 2)} AS l100 FROM scoped WHERE l100 > 0 AND unit IN "
+    f"SELECT unit, month, {_r('avg(l100::DECIMAL(38,9))::DOUBLE', 2)} AS l100 FROM scoped WHERE l100 > 0 AND unit IN "
     "(SELECT unit FROM scoped WHERE unit IS NOT NULL GROUP BY unit HAVING sum(km) > 0) GROUP BY unit, month"
 )
 CONSUMPTION_RANKING = _with(
     TELEMETRY, SCOPED,
-    f"per_unit AS (SELECT unit, {_r('avg(l100)', 2)} AS l100 FROM scoped WHERE unit IS NOT NULL AND l100 > 0 GROUP BY unit)",
+    f"per_unit AS (SELECT unit, {_r('avg(l100::DECIMAL(38,9))::DOUBLE', 2)} AS l100 FROM scoped WHERE unit IS NOT NULL AND l100 > 0 GROUP BY unit)",
     "lists AS (SELECT 'best' AS list, row_number() OVER (ORDER BY l100, unit) AS rank, unit, l100 FROM per_unit QUALIFY rank <= 10 "
     "UNION ALL SELECT 'worst', row_number() OVER (ORDER BY l100 DESC, unit) AS rank, unit, l100 FROM per_unit QUALIFY rank <= 10)",
 ) + (

@@ -49,13 +49,26 @@ def feed_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw feed with its fixed schema (positional feeds keep the file's own)."""
-    reader = spark.read
+    """Read one raw feed with its fixed schema (positional feeds keep the file's own).
+
+    CSV exports are read as text with their own header line, whose names
+    are mapped onto the fixed ones by the keyword rules of
+    ``fleetlens.sources.headers``.
+    """
+    path = feed_path(root, name, fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+        from fleetlens.sources.headers import FEED_RULES, map_headers
+
+        raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+        if name in FEED_RULES:
+            return map_headers(raw, name)
+        if name in RAW_SCHEMAS:
+            return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
+        return raw
+    reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    return reader.format(fmt).load(feed_path(root, name, fmt))
+    return reader.format(fmt).load(path)
 
 
 def positional(df: DataFrame, positions: dict[int, str], minimum: int) -> DataFrame:

@@ -120,3 +120,40 @@ def test_distributed_numbering_matches_a_sort(spark):
     got = [(r.position, r.id) for r in numbered.collect()]
     expected = sorted(data, key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
     assert sorted(got) == [(i + 1, t[0]) for i, t in enumerate(expected)]
+
+
+def test_header_rules_map_spanish_exports():
+    from fleetlens.sources.headers import resolve_headers
+
+    # Made-up header lines in the styles the exports use.
+    tel = resolve_headers(["Dominio", "Fecha", "Distancia", "Litros", "L/100km", "Marca", "Empresa", "Tiempo Motor", "Tag"], "fuel_readings")
+    assert tel == {
+        "plate": "Dominio", "reading_date": "Fecha", "distance": "Distancia", "litres": "Litros", "l100": "L/100km",
+        "brand": "Marca", "company": "Empresa", "engine_time": "Tiempo Motor", "tag": "Tag",
+    }
+    assert resolve_headers(["KM", "Patente", "Consumido", "Date"], "fuel_readings")["distance"] == "KM"
+    speed = resolve_headers(["Movil", "Fecha del evento", "Latitud", "Longitud", "Ubicacion", "Tipo de evento", "Gravedad", "velocidad"], "speed_alerts")
+    assert (speed["unit"], speed["event_type"], speed["speed"], speed["latitude"]) == ("Movil", "Tipo de evento", "velocidad", "Latitud")
+    trips = resolve_headers(["Hoja", "Unidades", "Fecha", "Peso Entregado", "Estado"], "route_sheets")
+    assert (trips["units"], trips["delivered_kg"], trips["status"]) == ("Unidades", "Peso Entregado", "Estado")
+    scores = resolve_headers(["Periodo", "Matrícula", "Score General"], "score_sheets")
+    assert (scores["month"], scores["plate"], scores["general_score"]) == ("Periodo", "Matrícula", "Score General")
+    with pytest.raises(ValueError):
+        resolve_headers(["Fecha", "Importe"], "repair_orders")
+
+
+def test_csv_export_reads_like_parquet(spark, data_dir, tmp_path):
+    from fleetlens.sources import ingest as I
+    from fleetlens.sources.feeds import read_feed
+
+    src = spark.read.parquet(str(data_dir / "sf0.001" / "fuel_readings.parquet"))
+    renamed = src.select(
+        F.col("plate").alias("Dominio"), F.col("reading_date").alias("Fecha"), F.col("distance").alias("Distancia"),
+        F.col("litres").alias("Litros"), F.col("l100").alias("L/100km"), F.col("brand").alias("Marca"),
+        F.col("company").alias("Empresa"), F.col("tag").alias("Tag"), F.col("engine_time").alias("Tiempo Motor"),
+        F.date_format("exported_at", "yyyy-MM-dd HH:mm:ss").alias("exported_at"),
+    )
+    renamed.coalesce(1).write.option("header", True).csv(str(tmp_path / "fuel_readings.csv"))
+    from_csv = I.clean_telemetry(read_feed(spark, str(tmp_path), "fuel_readings", fmt="csv"))
+    from_parquet = I.clean_telemetry(read_feed(spark, str(data_dir / "sf0.001"), "fuel_readings"))
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0

@@ -261,3 +261,32 @@ __all__ = [
     "unit_totals",
     "unit_vs_model_monthly",
 ]
+
+
+def monthly_cost(monthly: DataFrame, purchases: DataFrame, fallback: float = 2300.0) -> DataFrame:
+    """Each scoped month's fuel cost at that month's own diesel price.
+
+    The price of a month is the mean purchase amount in it; a month without
+    purchases takes the latest earlier month's price (an as-of lookup), and
+    a month with no earlier purchase takes the fallback price. Both inputs
+    are monthly series, so the as-of window runs over a few dozen rows.
+    """
+    prices = purchases.groupBy(F.trunc(F.col("ts").cast("date"), "month").alias("month")).agg(
+        exact_avg("amount").alias("_month_price")
+    )
+    both = monthly.withColumn("_in_scope", F.lit(True)).join(prices, on="month", how="full")
+    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = both.select(
+        "*",
+        F.last("_month_price", ignorenulls=True).over(upto).alias("_price"),
+        F.last(F.when(F.col("_month_price").isNotNull(), F.col("month")), ignorenulls=True).over(upto).alias("price_month"),
+    )
+    both = both.filter(F.col("_in_scope"))
+    price = F.coalesce(F.col("_price"), F.lit(float(fallback)))
+    origin = (
+        F.when(F.col("_month_price").isNotNull(), "month").when(F.col("_price").isNotNull(), "earlier").otherwise("fallback")
+    )
+    return both.select(
+        "month", "litres", "km", "l100", price.alias("price"), "price_month", origin.alias("price_origin"),
+        (F.col("litres") * price).alias("cost"),
+    )

@@ -170,6 +170,12 @@ def monthly_consumption(spark: SparkSession, root: str) -> DataFrame:
     return C.monthly_consumption(_data(spark, root).scoped)
 
 
+def fleet_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly fuel cost in scope at each month's own diesel price."""
+    d = _data(spark, root)
+    return C.monthly_cost(C.monthly_consumption(d.scoped), d.purchases)
+
+
 def monthly_history(spark: SparkSession, root: str) -> DataFrame:
     """Monthly consumption over all dates, the training series of the forecasts."""
     return C.monthly_history(_data(spark, root).telemetry)

@@ -300,6 +300,84 @@ MONTHLY_PRODUCTIVITY = _with(
 )
 
 
+SCOPED_LOADS = """scoped_loads AS (
+  SELECT unit, month, tons FROM loads, scope_year
+  WHERE unit IN (SELECT unit FROM scoped WHERE unit IS NOT NULL) AND year(month) = y
+)"""
+SCOPED_TRIPS = """scoped_trips AS (
+  SELECT trips.* FROM trips, scope_year
+  WHERE unit IN (SELECT unit FROM scoped WHERE unit IS NOT NULL) AND year(month) = y
+)"""
+SCOPED_REPAIRS = """branded AS (SELECT * FROM repairs WHERE unit IN (SELECT unit FROM telemetry WHERE brand IS NOT NULL)),
+scoped_repairs AS (
+  SELECT branded.* FROM branded, scope_year
+  WHERE NOT coalesce((SELECT bool_or(ts IS NOT NULL) FROM branded), false) OR year(ts) = y
+)"""
+
+LOAD_KPIS = _with(TELEMETRY, SCOPED, TRIPS, LOADS, SCOPED_LOADS) + (
+    "SELECT coalesce(sum(tons), 0.0) AS total_tons, count(DISTINCT unit) FILTER (WHERE tons > 0) AS loaded_units, "
+    "(SELECT count(DISTINCT unit) FROM scoped) AS active_units, "
+    "coalesce(coalesce(sum(tons), 0.0) / nullif(count(DISTINCT unit) FILTER (WHERE tons > 0), 0), 0.0) AS tons_per_loaded_unit, "
+    "count(DISTINCT month) AS months_with_load FROM scoped_loads"
+)
+MONTH_OVER_MONTH = _with(
+    TELEMETRY, SCOPED,
+    f"m AS (SELECT month, {_r('sum(litres) / nullif(sum(km), 0) * 100', 2)} AS l100 FROM scoped GROUP BY month)",
+) + (
+    "SELECT month, prev_month, l100, prev_l100, l100 - prev_l100 AS change, "
+    "CASE WHEN l100 - prev_l100 > 0 THEN 'up' ELSE 'down' END AS direction FROM ("
+    "SELECT month, l100, lag(month) OVER (ORDER BY month) AS prev_month, lag(l100) OVER (ORDER BY month) AS prev_l100 FROM m) "
+    "WHERE month = (SELECT max(month) FROM m) AND prev_month IS NOT NULL"
+)
+MODEL_MONTHLY_CONSUMPTION = _with(TELEMETRY, SCOPED, FLEET) + (
+    f"SELECT model, month, sum(litres) AS litres, sum(km) AS km, {_r('sum(litres) / nullif(sum(km), 0) * 100', 2)} AS l100, "
+    "count(DISTINCT unit) AS units FROM (SELECT s.*, coalesce(f.model, 'HX-440') AS model FROM scoped s LEFT JOIN fleet f USING (unit)) "
+    "GROUP BY model, month"
+)
+UNIT_MONTHLY = _with(
+    TELEMETRY, SCOPED, FLEET,
+    f"um AS (SELECT unit, month, sum(litres) AS litres, sum(km) AS km, {_r('sum(litres) / nullif(sum(km), 0) * 100', 2)} AS l100 "
+    "FROM scoped WHERE unit IS NOT NULL GROUP BY unit, month)",
+    "first_brand AS (SELECT unit, arg_min(brand, (epoch_us(ts)::HUGEINT, brand)) AS brand FROM scoped WHERE unit IS NOT NULL GROUP BY unit)",
+) + (
+    "SELECT um.unit, month, litres, km, l100, avg(l100::DECIMAL(38,9)) OVER (PARTITION BY um.unit)::DOUBLE AS avg_l100, "
+    "sum(litres) OVER (PARTITION BY um.unit) AS total_litres, sum(km) OVER (PARTITION BY um.unit) AS total_km, fb.brand, "
+    "coalesce(f.model, 'HX-440') AS model FROM um JOIN first_brand fb USING (unit) LEFT JOIN fleet f USING (unit)"
+)
+SCOPE_REPAIRS = _with(TELEMETRY, SCOPED, REPAIRS, SCOPED_REPAIRS) + "SELECT * FROM scoped_repairs"
+KEY_AUDIT = (
+    "WITH raw AS (SELECT 'telemetry' AS feed, plate AS raw FROM fuel_readings UNION ALL SELECT 'speed', unit FROM speed_alerts "
+    "UNION ALL SELECT 'scores', plate FROM score_sheets UNION ALL SELECT 'repairs', plate FROM repair_orders "
+    "UNION ALL SELECT 'fleet', plate FROM fleet_units) "
+    f"SELECT feed, raw, {_key('raw')} AS key, length(raw)::INTEGER AS raw_length, "
+    "array_to_string(list_transform(string_split(raw, ''), lambda c: printf('%04X', unicode(c))), ' ') AS code_points, "
+    f"count(*) AS n_rows, coalesce(bool_or({_key('raw')} IN (SELECT plate FROM fleet_units)), false) AS in_fleet "
+    "FROM raw WHERE raw IS NOT NULL GROUP BY feed, raw"
+)
+PRODUCTIVITY_RANKING = _with(
+    TELEMETRY, SCOPED, TRIPS, LOADS, SCOPED_LOADS,
+    "um AS (SELECT unit, month, sum(km) AS km, sum(litres) AS litres FROM scoped WHERE unit IS NOT NULL GROUP BY ALL HAVING sum(km) > 0)",
+    "mp AS (SELECT um.*, coalesce(l.tons, 0.0) AS tons FROM um LEFT JOIN (SELECT unit, month, sum(tons) AS tons FROM scoped_loads GROUP BY ALL) l USING (unit, month))",
+    "pu AS (SELECT unit, sum(km) AS km, sum(litres) AS litres, sum(tons) AS tons, "
+    f"CASE WHEN sum(tons) > 0 AND sum(litres) > 0 THEN {_r('sum(tons) * sum(km) / sum(litres)', 2)} END AS tonkm FROM mp GROUP BY unit)",
+) + (
+    "SELECT (row_number() OVER (ORDER BY tonkm DESC, unit))::INTEGER AS rank, unit, km, litres, tons, tonkm, "
+    "avg(tonkm) OVER () AS fleet_mean FROM pu WHERE tonkm IS NOT NULL"
+)
+LOAD_DENSITY = _with(
+    TELEMETRY, SCOPED, TRIPS, LOADS, SCOPED_LOADS, SCOPED_TRIPS,
+    "pu AS (SELECT unit, sum(km) FILTER (WHERE km > 0) AS km, avg(l100::DECIMAL(38,9)) FILTER (WHERE l100 > 0)::DOUBLE AS l100 "
+    "FROM scoped WHERE unit IS NOT NULL GROUP BY unit)",
+    "t AS (SELECT unit, sum(tons) AS tons FROM scoped_loads GROUP BY unit)",
+    "r AS (SELECT unit, count(*) AS trips, count(*) - sum(loaded) AS empty, "
+    f"{_r('(count(*) - sum(loaded)) / count(*) * 100', 1)} AS empty_pct FROM scoped_trips WHERE unit IS NOT NULL GROUP BY unit)",
+) + (
+    f"SELECT unit, km, {_r('l100', 2)} AS l100, tons, {_r('tons * 1000 / km', 2)} AS kg_km, coalesce(r.trips, 0) AS trips, "
+    "coalesce(r.empty, 0)::BIGINT AS empty, coalesce(r.empty_pct, 0.0) AS empty_pct "
+    "FROM pu JOIN t USING (unit) LEFT JOIN r USING (unit) WHERE km > 0 AND l100 IS NOT NULL"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -328,4 +406,12 @@ def oracle_queries() -> dict[str, str]:
         "consumption_pivot": CONSUMPTION_PIVOT,
         "consumption_ranking": CONSUMPTION_RANKING,
         "monthly_productivity": MONTHLY_PRODUCTIVITY,
+        "load_kpis": LOAD_KPIS,
+        "month_over_month": MONTH_OVER_MONTH,
+        "model_monthly_consumption": MODEL_MONTHLY_CONSUMPTION,
+        "unit_monthly": UNIT_MONTHLY,
+        "scope_repairs": SCOPE_REPAIRS,
+        "key_audit": KEY_AUDIT,
+        "productivity_ranking": PRODUCTIVITY_RANKING,
+        "load_density": LOAD_DENSITY,
     }

@@ -13,6 +13,7 @@ changed exports get a fresh warehouse and a stale table is never read.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,22 @@ def warehouse_path(spark: SparkSession, root: str) -> str:
 def write_cleaned(spark: SparkSession, root: str, store: TableStore) -> dict[str, DataFrame]:
     """Clean every raw feed and publish each table as a new complete load.
 
-    The readings are written first and must not be empty; the monthly loads
-    then use the written readings for their list of known units. Returns
-    each table as read back from its new load.
+    The readings are written first and must not be empty; the other tables
+    are then written concurrently (each is an independent Spark job, so
+    they share the cluster instead of queueing), with the monthly loads
+    using the written readings as their list of known units. Returns each
+    table as read back from its new load.
     """
     raw = FleetData(spark, root)
     written = {"ingest_telemetry": store.replace("ingest_telemetry", raw.telemetry)}
     if written["ingest_telemetry"].isEmpty():
         raise RuntimeError("the readings table came out empty; the previous tables stay published")
     raw.telemetry = written["ingest_telemetry"]
-    for name, df in raw.cleaned().items():
-        if name not in written:
-            written[name] = store.replace(name, df)
+    pending = {name: df for name, df in raw.cleaned().items() if name not in written}
+    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+        futures = {name: pool.submit(store.replace, name, df) for name, df in pending.items()}
+        for name, future in futures.items():
+            written[name] = future.result()
     written["fuel_price"] = store.replace("fuel_price", I.fuel_price(written["ingest_fuel_purchases"]))
     return written
 

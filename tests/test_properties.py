@@ -121,3 +121,25 @@ def test_every_job_runs_on_odd_rows(spark, odd):
         df = getattr(jobs, name)(spark, odd)
         assert df.columns, name
         df.collect()
+
+
+def test_monthly_cost_uses_each_months_price(spark):
+    from fleetlens.operators.consumption import monthly_cost
+
+    monthly = spark.createDataFrame(
+        [(dt.date(2025, m, 1), 100.0 * m, 300.0 * m, 33.33) for m in (1, 2, 3, 5)],
+        "month date, litres double, km double, l100 double",
+    )
+    purchases = spark.createDataFrame(
+        [(dt.datetime(2024, 12, 5), 900.0), (dt.datetime(2025, 2, 3), 1000.0), (dt.datetime(2025, 2, 20), 1100.0), (dt.datetime(2025, 4, 1), 1200.0)],
+        "ts timestamp_ntz, amount double",
+    )
+    got = {r.month.month: (r.price, r.price_origin, r.cost) for r in monthly_cost(monthly, purchases).collect()}
+    assert got == {
+        1: (900.0, "earlier", 90000.0),
+        2: (1050.0, "month", 210000.0),
+        3: (1050.0, "earlier", 315000.0),
+        5: (1200.0, "earlier", 600000.0),
+    }
+    none = monthly_cost(monthly, purchases.limit(0)).collect()
+    assert {r.price_origin for r in none} == {"fallback"} and all(r.price == 2300.0 for r in none)

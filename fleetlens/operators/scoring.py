@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_avg, round_even, tonkm
 from fleetlens.functions.peer import peer_stats, score_from, with_peer_score
+from fleetlens.functions.ranking import number_small
 from fleetlens.operators.scope import align_driving_scores, align_speed_events, assign_model
 from fleetlens.operators.speeding import unit_speeding
 
@@ -235,18 +236,27 @@ def class_counts(index: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def index_podium(index: DataFrame, k: int = 5) -> DataFrame:
-    """Top-k units by index for the fleet and within each model; boards under k units are absent."""
-    boards = index.withColumn("board", F.lit("fleet")).unionByName(index.withColumn("board", F.col("model")))
-    w = Window.partitionBy("board")
-    ranked = boards.select(
-        "board",
-        F.row_number().over(w.orderBy(F.col("index").desc(), F.col("unit").asc())).cast("int").alias("rank"),
+    """Top-k units by index for the fleet and within each model; boards under k units are absent.
+
+    The fleet board is a top-k (each partition keeps its best k before the
+    merge); model boards rank within a window per model.
+    """
+    order = [F.col("index").desc(), F.col("unit").asc()]
+    fleet = index.orderBy(*order).limit(k)
+    fleet = number_small(fleet, order).withColumn("board", F.lit("fleet"))
+    size = index.agg(F.count("*").alias("_size"))
+    fleet = fleet.crossJoin(F.broadcast(size))
+    w = Window.partitionBy("model")
+    models = index.select(
+        F.col("model").alias("board"),
+        F.row_number().over(w.orderBy(*order)).cast("int").alias("rank"),
         F.count("*").over(w).alias("_size"),
         "unit",
         "index",
         "class",
     )
-    return ranked.filter((F.col("rank") <= k) & (F.col("_size") >= k)).drop("_size")
+    boards = fleet.select("board", "rank", "_size", "unit", "index", "class").unionByName(models)
+    return boards.filter((F.col("rank") <= k) & (F.col("_size") >= k)).drop("_size")
 
 
 def unit_base_sheet(features: DataFrame, loads: DataFrame) -> DataFrame:

@@ -378,6 +378,107 @@ LOAD_DENSITY = _with(
 )
 
 
+def _peer(x: str, p: str, higher: bool, floor: float) -> str:
+    """Peer score of x from the statistics {p}_n, {p}_mu, {p}_sd."""
+    s = f"greatest({p}_sd, CASE WHEN abs({p}_mu) > 1e-9 THEN {floor} * abs({p}_mu) ELSE 0.0 END)"
+    z = f"(({x}) - {p}_mu) / {s}" if higher else f"({p}_mu - ({x})) / {s}"
+    return (
+        f"(CASE WHEN ({x}) IS NULL OR {p}_n <= 1 OR {s} < 1e-9 THEN 1.0 "
+        f"ELSE least(greatest(1 + 1.5 * tanh(0.4 * {z}), 0.4), 2.5) END)"
+    )
+
+
+def _stats(x: str, p: str, cond: str = "TRUE") -> str:
+    return (
+        f"count({x}) FILTER (WHERE {cond}) AS {p}_n, avg({x}) FILTER (WHERE {cond}) AS {p}_mu, "
+        f"stddev_pop({x}) FILTER (WHERE {cond}) AS {p}_sd"
+    )
+
+
+ALIGNED = """aligned_events AS (
+  SELECT e.* FROM speed_events e
+  WHERE e.unit IN (SELECT unit FROM scoped WHERE unit IS NOT NULL)
+    AND date_trunc('month', e.ts) BETWEEN (SELECT min(month) FROM scoped) AND (SELECT max(month) FROM scoped)
+),
+aligned_scores AS (
+  SELECT * FROM scores WHERE month BETWEEN (SELECT min(month) FROM scoped) AND (SELECT max(month) FROM scoped)
+)"""
+
+SHARED = """common AS (SELECT DISTINCT month FROM scoped WHERE l100 > 0 AND month IN (SELECT month FROM loads)),
+cmp AS (
+  SELECT r.unit, coalesce(t.tons, 0.0) AS tons, r.km, r.litres,
+         CASE WHEN coalesce(t.tons, 0.0) > 0 AND r.litres > 0 THEN coalesce(t.tons, 0.0) * r.km / r.litres END AS tonkm
+  FROM (SELECT unit, sum(km) AS km, sum(litres) AS litres FROM scoped
+        WHERE unit IS NOT NULL AND l100 > 0 AND month IN (SELECT month FROM common) GROUP BY unit) r
+  LEFT JOIN (SELECT unit, sum(tons) AS tons FROM loads WHERE month IN (SELECT month FROM common) GROUP BY unit) t USING (unit)
+)"""
+
+FEATURES = """features AS (
+  SELECT b.unit, coalesce(f.model, 'HX-440') AS model, b.l100, b.km, b.litres, b.months,
+         coalesce(ev.events, 0) AS events, coalesce(ev.max_speed, 0.0) AS max_speed,
+         coalesce(ev.severity, 0.0) AS severity, coalesce(cmp.tons, 0.0) AS tons, cmp.tonkm, sc.score
+  FROM (SELECT unit, avg(l100::DECIMAL(38,9))::DOUBLE AS l100, sum(km) AS km, sum(litres) AS litres,
+               count(DISTINCT month) AS months
+        FROM scoped WHERE unit IS NOT NULL AND l100 > 0 GROUP BY unit) b
+  LEFT JOIN (SELECT unit, count(*) AS events, max(speed) AS max_speed, sum(excess) AS severity
+             FROM aligned_events GROUP BY unit) ev USING (unit)
+  LEFT JOIN (SELECT unit, avg(score::DECIMAL(38,9))::DOUBLE AS score FROM aligned_scores GROUP BY unit) sc USING (unit)
+  LEFT JOIN cmp USING (unit)
+  LEFT JOIN fleet f USING (unit)
+)"""
+
+_WEIGHTED = (
+    "CASE WHEN has_score THEN 0.5 * consumption_score + 0.4 * driving_score + 0.1 * speed_score "
+    "WHEN scored_load THEN 0.9 * consumption_score + 0.1 * speed_score "
+    "ELSE 0.8 * consumption_score + 0.1 * distance_score + 0.1 * speed_score END * 100"
+)
+
+INDEX = f"""peer AS (
+  SELECT model, count(*) FILTER (WHERE tonkm > 0) AS pool_n,
+         {_stats('tonkm', 'tk', 'tonkm > 0')},
+         {_stats('l100', 'rest', 'NOT coalesce(tonkm > 0, false)')},
+         {_stats('l100', 'fuel')}, {_stats('km', 'dist')}, {_stats('ln(1 + severity)', 'sev')}, {_stats('score', 'drv')}
+  FROM features GROUP BY model
+),
+flag AS (SELECT coalesce(bool_or(score IS NOT NULL AND tons > 0), false) AS scored_load FROM features),
+scored AS (
+  SELECT f.unit, f.model, f.score IS NOT NULL AS has_score,
+         CASE WHEN pool_n >= 2 AND coalesce(tonkm > 0, false) THEN {_peer('tonkm', 'tk', True, 0.10)}
+              WHEN pool_n >= 2 THEN {_peer('l100', 'rest', False, 0.05)}
+              ELSE {_peer('l100', 'fuel', False, 0.05)} END AS consumption_score,
+         CASE WHEN f.score IS NOT NULL THEN {_peer('f.score', 'drv', True, 0.05)} ELSE 1.0 END AS driving_score,
+         {_peer('km', 'dist', True, 0.05)} AS distance_score,
+         {_peer('ln(1 + severity)', 'sev', False, 0.30)} AS speed_score,
+         CASE WHEN coalesce(tonkm > 0, false) THEN {_peer('tonkm', 'tk', True, 0.10)} ELSE 1.0 END AS load_score,
+         scored_load
+  FROM features f JOIN peer USING (model), flag
+),
+indexed AS (SELECT *, coalesce({_r(_WEIGHTED, 1)}, 100.0) AS idx FROM scored)"""
+
+ALIGN_SPEED_EVENTS = _with(TELEMETRY, SCOPED, SPEED, SCORES, ALIGNED) + "SELECT * FROM aligned_events"
+ALIGN_DRIVING_SCORES = _with(TELEMETRY, SCOPED, SPEED, SCORES, ALIGNED) + "SELECT unit, month, score, model FROM aligned_scores"
+SCOPE_LOADS = _with(TELEMETRY, SCOPED, TRIPS, LOADS, SCOPED_LOADS, SCOPED_TRIPS) + (
+    "SELECT 'loads' AS source, unit, month, tons, NULL::INTEGER AS loaded FROM scoped_loads "
+    "UNION ALL SELECT 'trips', unit, month, tons, loaded FROM scoped_trips"
+)
+GEO_EVENTS = _with(TELEMETRY, SCOPED, SPEED, FLEET, GEO) + "SELECT * FROM geo"
+GRADE_EVENTS = _with(TELEMETRY, SCOPED, SPEED, FLEET, GEO) + (
+    "SELECT unit, ts, lat, lon, excess, CASE WHEN excess >= 15 THEN 'severe' WHEN excess >= 7 THEN 'medium' ELSE 'light' END AS grade, "
+    "excess AS weight FROM geo"
+)
+COMMON_MONTH_PRODUCTIVITY = _with(TELEMETRY, SCOPED, TRIPS, LOADS, SHARED) + "SELECT * FROM cmp"
+UNIT_FEATURES = _with(TELEMETRY, SCOPED, SPEED, SCORES, TRIPS, LOADS, FLEET, ALIGNED, SHARED, FEATURES) + "SELECT * FROM features"
+PEER_SCORES = _with(TELEMETRY, SCOPED, SPEED, SCORES, TRIPS, LOADS, FLEET, ALIGNED, SHARED, FEATURES) + (
+    f"SELECT f.unit, f.model, f.l100 AS value, {_peer('f.l100', 'fuel', False, 0.05)} AS score "
+    f"FROM features f JOIN (SELECT model, {_stats('l100', 'fuel')} FROM features GROUP BY model) USING (model)"
+)
+EFFICIENCY_RANKING = _with(TELEMETRY, SCOPED, SPEED, SCORES, TRIPS, LOADS, FLEET, ALIGNED, SHARED, FEATURES, INDEX) + (
+    "SELECT (row_number() OVER (ORDER BY idx DESC, unit))::INTEGER AS rank, unit, model, idx AS index, "
+    "CASE WHEN idx >= 105 THEN 'efficient' WHEN idx >= 95 THEN 'normal' WHEN idx >= 85 THEN 'attention' ELSE 'critical' END AS class, "
+    "has_score, consumption_score, driving_score, distance_score, speed_score, load_score FROM indexed"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -414,4 +515,13 @@ def oracle_queries() -> dict[str, str]:
         "key_audit": KEY_AUDIT,
         "productivity_ranking": PRODUCTIVITY_RANKING,
         "load_density": LOAD_DENSITY,
+        "align_speed_events": ALIGN_SPEED_EVENTS,
+        "align_driving_scores": ALIGN_DRIVING_SCORES,
+        "scope_loads": SCOPE_LOADS,
+        "geo_events": GEO_EVENTS,
+        "grade_events": GRADE_EVENTS,
+        "common_month_productivity": COMMON_MONTH_PRODUCTIVITY,
+        "unit_features": UNIT_FEATURES,
+        "peer_scores": PEER_SCORES,
+        "efficiency_ranking": EFFICIENCY_RANKING,
     }

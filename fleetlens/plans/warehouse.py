@@ -24,7 +24,7 @@ from fleetlens.sources.feeds import RAW_FEEDS, feed_path
 from fleetlens.sources.store import TableStore, shared_folder
 
 # Bumped whenever a cleaning rule changes, so older warehouses are not reused.
-CLEANING_VERSION = "1"
+CLEANING_VERSION = "2"
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
@@ -49,6 +49,16 @@ def warehouse_path(spark: SparkSession, root: str) -> str:
     return f"{shared_folder(spark)}/fleetlens/warehouse/{source_fingerprint(spark, root)}"
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Order rows by time inside each written file (no shuffle).
+
+    Parquet keeps min and max statistics per row group; with time-ordered
+    row groups, a report's pushed-down date range skips most of a large
+    history instead of reading it.
+    """
+    return df.sortWithinPartitions("ts") if "ts" in df.columns else df
+
+
 def write_cleaned(spark: SparkSession, root: str, store: TableStore) -> dict[str, DataFrame]:
     """Clean every raw feed and publish each table as a new complete load.
 
@@ -59,11 +69,11 @@ def write_cleaned(spark: SparkSession, root: str, store: TableStore) -> dict[str
     table as read back from its new load.
     """
     raw = FleetData(spark, root)
-    written = {"ingest_telemetry": store.replace("ingest_telemetry", raw.telemetry)}
+    written = {"ingest_telemetry": store.replace("ingest_telemetry", clustered(raw.telemetry))}
     if written["ingest_telemetry"].isEmpty():
         raise RuntimeError("the readings table came out empty; the previous tables stay published")
     raw.telemetry = written["ingest_telemetry"]
-    pending = {name: df for name, df in raw.cleaned().items() if name not in written}
+    pending = {name: clustered(df) for name, df in raw.cleaned().items() if name not in written}
     with ThreadPoolExecutor(max_workers=len(pending)) as pool:
         futures = {name: pool.submit(store.replace, name, df) for name, df in pending.items()}
         for name, future in futures.items():

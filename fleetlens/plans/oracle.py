@@ -479,6 +479,86 @@ EFFICIENCY_RANKING = _with(TELEMETRY, SCOPED, SPEED, SCORES, TRIPS, LOADS, FLEET
 )
 
 
+_CHAIN = (TELEMETRY, SCOPED, SPEED, SCORES, TRIPS, LOADS, FLEET, ALIGNED, SHARED, FEATURES, INDEX)
+
+UNIT_TOTALS = f"""unit_totals AS (
+  SELECT unit, sum(litres) AS litres, sum(km) AS km, count(DISTINCT month) AS months,
+         {_r('sum(litres) / sum(km) * 100', 2)} AS l100,
+         {_r('sum(litres) / count(DISTINCT month)', 0)} AS litres_per_month,
+         (trunc((epoch(max(ts)) - epoch(min(ts))) / 86400) + 1)::BIGINT AS days,
+         {_r('sum(km) / (trunc((epoch(max(ts)) - epoch(min(ts))) / 86400) + 1)', 0)} AS km_per_day
+  FROM scoped WHERE unit IS NOT NULL GROUP BY unit HAVING sum(km) > 0
+)"""
+
+UNIT_SUMMARY = _with(*_CHAIN, UNIT_TOTALS) + (
+    "SELECT (row_number() OVER (ORDER BY u.l100 DESC, u.unit))::INTEGER AS rank, u.unit, coalesce(f.model, 'HX-440') AS model, "
+    "u.litres, u.km, u.months, u.l100, u.litres_per_month, u.days, u.km_per_day, i.idx AS index, "
+    "CASE WHEN i.idx >= 105 THEN 'efficient' WHEN i.idx >= 95 THEN 'normal' WHEN i.idx >= 85 THEN 'attention' "
+    "WHEN i.idx IS NOT NULL THEN 'critical' END AS class, coalesce(e.events, 0) AS events, e.max_speed "
+    "FROM unit_totals u LEFT JOIN fleet f USING (unit) LEFT JOIN indexed i USING (unit) "
+    "LEFT JOIN (SELECT unit, count(*) AS events, max(speed) AS max_speed FROM aligned_events GROUP BY unit) e USING (unit)"
+)
+CONSUMPTION_EXTREMES = _with(TELEMETRY, SCOPED, UNIT_TOTALS) + (
+    "SELECT first(unit ORDER BY l100 DESC, unit) AS top_unit, max(l100) AS top_l100, "
+    "first(unit ORDER BY l100, unit) AS low_unit, min(l100) AS low_l100, avg(l100) AS mean_l100 "
+    "FROM unit_totals HAVING count(*) > 0"
+)
+CLASS_COUNTS = _with(*_CHAIN) + (
+    "SELECT c.class, coalesce(n.units, 0) AS units, fl.* FROM (VALUES ('efficient'), ('normal'), ('attention'), ('critical')) c(class) "
+    "LEFT JOIN (SELECT CASE WHEN idx >= 105 THEN 'efficient' WHEN idx >= 95 THEN 'normal' WHEN idx >= 85 THEN 'attention' "
+    "ELSE 'critical' END AS class, count(*) AS units FROM indexed GROUP BY 1) n USING (class), "
+    "(SELECT coalesce(bool_or(events > 0), false) AS any_speeding, coalesce(bool_or(tons > 0), false) AS any_load, "
+    "coalesce(bool_or(score IS NOT NULL), false) AS any_score FROM features) fl"
+)
+INDEX_PODIUM = _with(
+    *_CHAIN,
+    "classed AS (SELECT unit, model, idx, CASE WHEN idx >= 105 THEN 'efficient' WHEN idx >= 95 THEN 'normal' "
+    "WHEN idx >= 85 THEN 'attention' ELSE 'critical' END AS class FROM indexed)",
+    "boards AS (SELECT 'fleet' AS board, * FROM classed UNION ALL SELECT model, * FROM classed)",
+) + (
+    "SELECT board, rank::INTEGER AS rank, unit, idx AS index, class FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY board ORDER BY idx DESC, unit) AS rank, count(*) OVER (PARTITION BY board) AS size "
+    "FROM boards) WHERE rank <= 5 AND size >= 5"
+)
+UNIT_BASE_SHEET = _with(
+    *_CHAIN, SCOPED_LOADS, "lt AS (SELECT unit, sum(tons) AS tons FROM scoped_loads GROUP BY unit)"
+) + (
+    f"SELECT f.unit, f.model, f.km, f.litres, {_r('f.l100', 2)} AS l100, coalesce(lt.tons, 0.0) AS tons, "
+    f"CASE WHEN f.km <> 0 AND coalesce(lt.tons, 0.0) <> 0 THEN {_r('coalesce(lt.tons, 0.0) * 1000 / f.km', 2)} ELSE 0.0 END AS kg_km, "
+    f"coalesce(CASE WHEN coalesce(lt.tons, 0.0) > 0 AND f.litres > 0 THEN {_r('coalesce(lt.tons, 0.0) * f.km / f.litres', 2)} END, 0.0) AS tonkm, "
+    f"{_r('f.score', 2)} AS score, f.events, {_r('f.severity', 1)} AS severity FROM features f LEFT JOIN lt USING (unit)"
+)
+PEER_BENCHMARKS = _with(
+    *_CHAIN,
+    "means AS (SELECT model, avg(l100) AS mean_l100, avg(km) AS mean_km, avg(events) AS mean_events, "
+    "avg(severity) AS mean_severity, avg(tonkm) AS mean_tonkm, avg(score) AS mean_score FROM features GROUP BY model)",
+) + (
+    "SELECT f.unit, f.model, mean_l100, mean_km, mean_events, mean_severity, mean_tonkm, mean_score, "
+    "f.l100 - mean_l100 AS diff_l100, f.severity - mean_severity AS diff_severity, "
+    f"CASE WHEN f.tons > 0 THEN {_r('f.tonkm', 2)} - {_r('mean_tonkm', 2)} END AS diff_tonkm, f.score - mean_score AS diff_score "
+    "FROM features f JOIN means USING (model)"
+)
+PAIRS = """pairs AS (
+  SELECT * FROM (
+    SELECT s.unit, coalesce(f.model, 'HX-440') AS model, s.score, c.l100, count(*) OVER () AS n
+    FROM (SELECT unit, avg(score::DECIMAL(38,9))::DOUBLE AS score FROM aligned_scores GROUP BY unit) s
+    JOIN (SELECT unit, avg(l100::DECIMAL(38,9))::DOUBLE AS l100 FROM scoped WHERE unit IS NOT NULL AND l100 > 0 GROUP BY unit) c USING (unit)
+    LEFT JOIN fleet f USING (unit))
+  WHERE n >= 2
+)"""
+SCORE_CONSUMPTION_PAIRS = _with(TELEMETRY, SCOPED, SPEED, SCORES, FLEET, ALIGNED, PAIRS) + "SELECT unit, model, score, l100 FROM pairs"
+SCORE_CONSUMPTION_FIT = _with(TELEMETRY, SCOPED, SPEED, SCORES, FLEET, ALIGNED, PAIRS) + (
+    "SELECT n, slope, my - slope * mx AS intercept, r, score_min, score_max FROM ("
+    "SELECT count(*) AS n, CASE WHEN var_pop(score) > 0 THEN covar_pop(score, l100) / var_pop(score) END AS slope, "
+    "avg(score) AS mx, avg(l100) AS my, CASE WHEN stddev_pop(score) > 0 AND stddev_pop(l100) > 0 THEN "
+    "covar_pop(score, l100) / (stddev_pop(score) * stddev_pop(l100)) END AS r, min(score) AS score_min, max(score) AS score_max "
+    "FROM pairs) WHERE n >= 3"
+)
+MISSING_MODELS = _with(TELEMETRY, SCOPED, SPEED, SCORES, FLEET, ALIGNED, PAIRS) + (
+    "SELECT DISTINCT model FROM fleet WHERE model NOT IN (SELECT model FROM pairs)"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -524,4 +604,13 @@ def oracle_queries() -> dict[str, str]:
         "unit_features": UNIT_FEATURES,
         "peer_scores": PEER_SCORES,
         "efficiency_ranking": EFFICIENCY_RANKING,
+        "unit_summary": UNIT_SUMMARY,
+        "consumption_extremes": CONSUMPTION_EXTREMES,
+        "class_counts": CLASS_COUNTS,
+        "index_podium": INDEX_PODIUM,
+        "unit_base_sheet": UNIT_BASE_SHEET,
+        "peer_benchmarks": PEER_BENCHMARKS,
+        "score_consumption_pairs": SCORE_CONSUMPTION_PAIRS,
+        "score_consumption_fit": SCORE_CONSUMPTION_FIT,
+        "missing_models": MISSING_MODELS,
     }

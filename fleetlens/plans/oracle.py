@@ -559,6 +559,136 @@ MISSING_MODELS = _with(TELEMETRY, SCOPED, SPEED, SCORES, FLEET, ALIGNED, PAIRS)
 )
 
 
+DENSITY = f"""pu AS (
+  SELECT unit, sum(km) FILTER (WHERE km > 0) AS km, avg(l100::DECIMAL(38,9)) FILTER (WHERE l100 > 0)::DOUBLE AS l100
+  FROM scoped WHERE unit IS NOT NULL GROUP BY unit
+),
+lt AS (SELECT unit, sum(tons) AS tons FROM scoped_loads GROUP BY unit),
+rt AS (
+  SELECT unit, count(*) AS trips, count(*) - sum(loaded) AS empty,
+         {_r('(count(*) - sum(loaded)) / count(*) * 100', 1)} AS empty_pct
+  FROM scoped_trips WHERE unit IS NOT NULL GROUP BY unit
+),
+d AS (
+  SELECT unit, km, {_r('l100', 2)} AS l100, tons, {_r('tons * 1000 / km', 2)} AS kg_km, coalesce(rt.trips, 0) AS trips,
+         coalesce(rt.empty, 0)::BIGINT AS empty, coalesce(rt.empty_pct, 0.0) AS empty_pct
+  FROM pu JOIN lt USING (unit) LEFT JOIN rt USING (unit) WHERE km > 0 AND l100 IS NOT NULL
+)"""
+
+MONTHLY_PROD = f"""um AS (
+  SELECT unit, month, sum(km) AS km, sum(litres) AS litres FROM scoped WHERE unit IS NOT NULL GROUP BY ALL HAVING sum(km) > 0
+),
+mp AS (
+  SELECT um.*, coalesce(l.tons, 0.0) AS tons,
+         CASE WHEN coalesce(l.tons, 0.0) > 0 AND litres > 0 THEN {_r('coalesce(l.tons, 0.0) * km / litres', 2)} END AS tonkm
+  FROM um LEFT JOIN (SELECT unit, month, sum(tons) AS tons FROM scoped_loads GROUP BY ALL) l USING (unit, month)
+)"""
+
+LOAD_PIVOT = _with(
+    TELEMETRY, SCOPED, TRIPS, LOADS, SCOPED_LOADS,
+    "totals AS (SELECT unit, sum(tons) AS total, row_number() OVER (ORDER BY sum(tons) DESC, unit) AS rank FROM scoped_loads GROUP BY unit)",
+    "cells AS (SELECT unit, month, sum(tons) AS tons FROM scoped_loads GROUP BY unit, month)",
+) + (
+    "SELECT t.unit, m.month, coalesce(c.tons, 0.0) AS tons, t.total, t.rank::INTEGER AS rank "
+    "FROM totals t CROSS JOIN (SELECT DISTINCT month FROM scoped_loads) m LEFT JOIN cells c ON c.unit = t.unit AND c.month = m.month"
+)
+LOAD_PRODUCTIVITY = _with(
+    TELEMETRY, SCOPED, TRIPS, LOADS, SCOPED_LOADS, SCOPED_TRIPS, DENSITY,
+    "med AS (SELECT median(l100) AS med_l100, median(kg_km) AS med_kg_km, count(*) AS n FROM d)",
+) + (
+    "SELECT unit, l100, kg_km, med_l100, med_kg_km, q AS quadrant, "
+    "(CASE q WHEN 'critical' THEN 1 WHEN 'high_consumption' THEN 2 WHEN 'underused' THEN 3 ELSE 4 END)::INTEGER AS priority, empty_pct "
+    "FROM (SELECT d.*, med.*, CASE WHEN l100 <= med_l100 AND kg_km >= med_kg_km THEN 'ideal' WHEN l100 <= med_l100 THEN 'underused' "
+    "WHEN kg_km >= med_kg_km THEN 'high_consumption' ELSE 'critical' END AS q FROM d, med WHERE n >= 2)"
+)
+PRODUCTIVITY_KPIS = _with(TELEMETRY, SCOPED, TRIPS, LOADS, SCOPED_LOADS, MONTHLY_PROD) + (
+    "SELECT avg(tonkm) AS mean_tonkm, max(tonkm) AS max_tonkm, "
+    "first(unit ORDER BY tonkm DESC, unit, month) FILTER (WHERE tonkm IS NOT NULL) AS max_unit, min(tonkm) AS min_tonkm, "
+    "first(unit ORDER BY tonkm, unit, month) FILTER (WHERE tonkm IS NOT NULL) AS min_unit, count(DISTINCT month) AS months FROM mp"
+)
+REPAIR_LISTING = _with(TELEMETRY, SCOPED, REPAIRS, SCOPED_REPAIRS) + (
+    "SELECT row_number() OVER (ORDER BY ts DESC NULLS LAST, order_id) AS position, order_id, unit, ts, amount, description "
+    "FROM scoped_repairs"
+)
+REPAIR_KPIS = _with(
+    TELEMETRY, SCOPED, REPAIRS, SCOPED_REPAIRS,
+    "spend AS (SELECT unit, sum(amount) AS spend, count(*) AS repairs FROM scoped_repairs GROUP BY unit)",
+) + (
+    "SELECT coalesce(sum(spend), 0.0) AS total_spend, coalesce(sum(repairs), 0)::BIGINT AS total_repairs, "
+    "first(unit ORDER BY spend DESC, unit) AS top_unit, max(spend) AS top_spend, "
+    "coalesce(sum(spend) / nullif(count(*), 0), 0.0) AS mean_spend, count(*) AS units FROM spend"
+)
+SOURCE_PROFILE = _with(TELEMETRY, SPEED, TRIPS, LOADS, SCORES, REPAIRS, PURCHASES) + " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, count(*) > 0 AS non_empty, count(*) AS n_rows, {units} AS units, "
+    f"min({t})::TIMESTAMP AS first_ts, max({t})::TIMESTAMP AS last_ts, {coords} AS has_coords, {total} AS total FROM {table}"
+    for feed, table, units, t, coords, total in (
+        ("ingest_telemetry", "telemetry", "count(DISTINCT unit)", "ts", "NULL::BOOLEAN", "NULL::DOUBLE"),
+        ("ingest_speed_events", "speed_events", "count(DISTINCT unit)", "ts", "coalesce(bool_or(lat IS NOT NULL), false)", "NULL::DOUBLE"),
+        ("ingest_trips", "trips", "count(DISTINCT unit)", "month", "NULL::BOOLEAN", "sum(tons)"),
+        ("ingest_loads", "loads", "count(DISTINCT unit)", "month", "NULL::BOOLEAN", "sum(tons)"),
+        ("ingest_driving_scores", "scores", "count(DISTINCT unit)", "month", "NULL::BOOLEAN", "NULL::DOUBLE"),
+        ("ingest_repairs", "repairs", "count(DISTINCT unit)", "ts", "NULL::BOOLEAN", "sum(amount)"),
+        ("ingest_fuel_purchases", "purchases", "NULL::BIGINT", "ts", "NULL::BOOLEAN", "NULL::DOUBLE"),
+    )
+)
+INGEST_FUNNEL = _with(TELEMETRY, SPEED, SCORES, REPAIRS, PURCHASES) + (
+    "SELECT feed, sheet, stage, n_rows FROM ("
+    "SELECT 'telemetry' AS feed, '' AS sheet, 'raw' AS stage, (SELECT count(*) FROM fuel_readings) AS n_rows "
+    "UNION ALL SELECT 'telemetry', '', 'kept', (SELECT count(*) FROM telemetry) "
+    "UNION ALL SELECT 'speed', '', unnest(['raw', 'valid_date', 'valid_speed', 'lat_in_range', 'over_limit', 'kept']), "
+    "unnest([count(*), count(ts), count(speed), "
+    "count(*) FILTER (WHERE (CASE WHEN abs(lat0) > 90 THEN lat0 / 100 ELSE lat0 END) BETWEEN -90 AND 90), "
+    "count(*) FILTER (WHERE speed > 88), count(*) FILTER (WHERE unit IS NOT NULL AND ts IS NOT NULL AND speed > 88)]) FROM speed_parsed "
+    "UNION ALL SELECT 'scores', model, unnest(['raw', 'valid_month', 'valid_unit', 'valid_score', 'kept']), "
+    "unnest([count(*), count(month), count(*) FILTER (WHERE length(unit) > 2), count(score), "
+    "count(*) FILTER (WHERE month IS NOT NULL AND score IS NOT NULL AND length(unit) > 2)]) FROM scores_parsed GROUP BY model "
+    "UNION ALL SELECT 'repairs', '', 'raw', (SELECT count(*) FROM repair_orders) "
+    "UNION ALL SELECT 'repairs', '', 'kept', (SELECT count(*) FROM repairs) "
+    "UNION ALL SELECT 'fuel', '', 'raw', (SELECT count(*) FROM fuel_card_log) "
+    "UNION ALL SELECT 'fuel', '', 'kept', (SELECT count(*) FROM purchases))"
+)
+SCOPE_FUNNEL = _with(TELEMETRY, SCOPED, SPEED, REPAIRS, SCOPED_REPAIRS) + (
+    "SELECT 'repairs' AS feed, unnest([1, 2, 3])::INTEGER AS step, unnest(['all', 'units', 'dates']) AS stage, "
+    "unnest([(SELECT count(*) FROM repairs), (SELECT count(*) FROM branded), (SELECT count(*) FROM scoped_repairs)]) AS n_rows, "
+    "(SELECT min(ts) FROM repairs) AS first_ts, (SELECT max(ts) FROM repairs) AS last_ts "
+    "UNION ALL SELECT 'speeding', unnest([1, 2, 3, 4]), unnest(['all', 'year', 'period', 'units']), "
+    "unnest([count(*), count(*) FILTER (WHERE year(ts) = y), count(*) FILTER (WHERE year(ts) = y), "
+    "count(*) FILTER (WHERE year(ts) = y AND unit IN (SELECT unit FROM scoped WHERE unit IS NOT NULL))]), min(ts), max(ts) "
+    "FROM speed_events, scope_year GROUP BY y"
+)
+SCOPE_FACETS = _with(TELEMETRY, SCOPED, SPEED, FLEET, GEO) + (
+    "SELECT DISTINCT 'year' AS facet, CAST(year(ts) AS VARCHAR) AS value FROM telemetry WHERE ts IS NOT NULL "
+    "UNION SELECT 'month', CAST(month(ts) AS VARCHAR) FROM telemetry, scope_year WHERE year(ts) = y "
+    "UNION SELECT 'brand', brand FROM telemetry, scope_year WHERE year(ts) = y AND brand IS NOT NULL "
+    "UNION SELECT 'unit', unit FROM telemetry, scope_year WHERE year(ts) = y AND unit IS NOT NULL "
+    "UNION SELECT 'geo_unit', unit FROM geo UNION SELECT 'geo_model', model FROM geo "
+    "UNION SELECT 'geo_max_excess', printf('%.1f', max(excess)) FROM geo HAVING count(*) > 0"
+)
+DETECT_SPEED_COLUMN = (
+    "WITH c AS (SELECT unnest(['remark', 'speed']) AS \"column\", unnest([0, 1]) AS pos, "
+    f"unnest([count({_speed_num('remark')}), count({_speed_num('speed')})]) AS parsed, "
+    f"unnest([count(*) FILTER (WHERE {_speed_num('remark')} BETWEEN 50 AND 200), "
+    f"count(*) FILTER (WHERE {_speed_num('speed')} BETWEEN 50 AND 200)]) AS in_range FROM speed_alerts) "
+    "SELECT \"column\", parsed, in_range, in_range / nullif(parsed, 0) AS share, "
+    "coalesce(pos = (SELECT min(pos) FROM c WHERE in_range / nullif(parsed, 0) > 0.5), false) AS chosen FROM c"
+)
+FLEET_MONTHLY_COST = _with(
+    TELEMETRY, SCOPED, PURCHASES,
+    f"m AS (SELECT month, sum(litres) AS litres, sum(km) AS km, {_r('sum(litres) / nullif(sum(km), 0) * 100', 2)} AS l100 FROM scoped GROUP BY month)",
+    "p AS (SELECT date_trunc('month', ts)::DATE AS pmonth, avg(amount::DECIMAL(38,9))::DOUBLE AS price FROM purchases GROUP BY 1)",
+) + (
+    "SELECT m.month, m.litres, m.km, m.l100, coalesce(p.price, 2300.0) AS price, p.pmonth AS price_month, "
+    "CASE WHEN p.pmonth = m.month THEN 'month' WHEN p.pmonth IS NOT NULL THEN 'earlier' ELSE 'fallback' END AS price_origin, "
+    "m.litres * coalesce(p.price, 2300.0) AS cost FROM m ASOF LEFT JOIN p ON m.month >= p.pmonth"
+)
+UNIT_VS_MODEL_MONTHLY = _with(
+    TELEMETRY, SCOPED, FLEET,
+    "sm AS (SELECT s.*, coalesce(f.model, 'HX-440') AS model FROM scoped s LEFT JOIN fleet f USING (unit))",
+    f"um AS (SELECT unit, month, any_value(model) AS model, {_r('sum(litres) / nullif(sum(km), 0) * 100', 2)} AS unit_l100 FROM sm WHERE unit IS NOT NULL GROUP BY unit, month)",
+    f"mm AS (SELECT model, month, {_r('sum(litres) / nullif(sum(km), 0) * 100', 2)} AS model_l100 FROM sm GROUP BY model, month)",
+) + "SELECT unit, month, model, unit_l100, model_l100, unit_l100 - model_l100 AS diff FROM um LEFT JOIN mm USING (model, month)"
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -613,4 +743,16 @@ def oracle_queries() -> dict[str, str]:
         "score_consumption_pairs": SCORE_CONSUMPTION_PAIRS,
         "score_consumption_fit": SCORE_CONSUMPTION_FIT,
         "missing_models": MISSING_MODELS,
+        "load_pivot": LOAD_PIVOT,
+        "load_productivity": LOAD_PRODUCTIVITY,
+        "productivity_kpis": PRODUCTIVITY_KPIS,
+        "repair_listing": REPAIR_LISTING,
+        "repair_kpis": REPAIR_KPIS,
+        "source_profile": SOURCE_PROFILE,
+        "ingest_funnel": INGEST_FUNNEL,
+        "scope_funnel": SCOPE_FUNNEL,
+        "scope_facets": SCOPE_FACETS,
+        "detect_speed_column": DETECT_SPEED_COLUMN,
+        "fleet_monthly_cost": FLEET_MONTHLY_COST,
+        "unit_vs_model_monthly": UNIT_VS_MODEL_MONTHLY,
     }

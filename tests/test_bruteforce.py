@@ -112,3 +112,74 @@ def test_monthly_index_history_equals_one_run_per_month(spark, sf):
         index = S.efficiency_ranking(S.unit_features(d.scoped, d.speed_events, d.scores, d.loads, d.fleet))
         expected = {r.unit: (r.model, r["index"], r["class"]) for r in index.collect()}
         assert by_month[month] == expected
+
+
+def test_price_scenarios_reprice_every_forecast_month(spark, sf, data_dir):
+    fc = jobs.consumption_forecast(spark, sf).collect()
+    price = jobs.fuel_price(spark, sf).collect()[0].price
+    scenarios = spark.read.parquet(str(data_dir / "sf0.01" / "price_scenarios.parquet")).collect()
+    got = {(r.month, r.scenario): r for r in jobs.price_scenario_costs(spark, sf).collect()}
+    assert len(got) == len(fc) * len(scenarios)
+    for f in fc:
+        for s in scenarios:
+            r = got[(f.month, s.scenario)]
+            sp = price * (1 + s.pct_change / 100)
+            assert r.scenario_price == pytest.approx(sp)
+            assert r.base_cost_m == pytest.approx(np.rint(f.litres * price / 1e6 * 100) / 100)
+            assert r.scenario_cost_m == pytest.approx(np.rint(f.litres * sp / 1e6 * 100) / 100)
+
+
+def test_forecast_bands_shape(spark, sf):
+    rows = sorted(jobs.forecast_bands(spark, sf).collect(), key=lambda r: (r.month, r.kind))
+    actual = [r for r in rows if r.kind == "actual"]
+    forecast = [r for r in rows if r.kind == "forecast"]
+    sigma = jobs.trend_fit(spark, sf).collect()[0].sigma
+    assert all(r.lower is None for r in actual[:-1])
+    for r in [actual[-1], *forecast]:
+        assert r.upper - r.l100 == pytest.approx(1.5 * sigma) and r.l100 - r.lower == pytest.approx(1.5 * sigma)
+    first = forecast[0]
+    assert first.change == pytest.approx(first.l100 - actual[-1].l100)
+    assert first.upper_1s - first.l100 == pytest.approx(sigma)
+    assert all(r.change is None and r.lower_1s is None for r in actual + forecast[1:])
+
+
+def _rank_ok(values, picked, q, n):
+    lo, hi = int(np.floor(q * n - 0.01 * n)), int(np.ceil(q * n + 0.01 * n))
+    ranks = [i + 1 for i, v in enumerate(sorted(values)) if v == picked]
+    return any(max(lo, 1) <= k <= max(hi, 1) for k in ranks)
+
+
+def test_approx_quantiles_within_rank_error(spark, sf):
+    features = jobs.unit_features(spark, sf).collect()
+    for r in jobs.approx_consumption_quantiles(spark, sf).collect():
+        vals = [f.l100 for f in features if f.model == r.model]
+        assert r.units == len(vals)
+        for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            assert _rank_ok(vals, v, q, len(vals))
+
+
+def test_approx_quadrants_agree_where_unambiguous(spark, sf):
+    exact = {r.unit: r for r in jobs.load_productivity(spark, sf).collect()}
+    approx = jobs.approx_load_quadrants(spark, sf).collect()
+    n = len(approx)
+    assert {r.unit for r in approx} == set(exact)
+    assert len({(r.med_l100, r.med_kg_km) for r in approx}) == 1
+    l100s = [r.l100 for r in approx]
+    kgs = [r.kg_km for r in approx]
+    assert _rank_ok(l100s, approx[0].med_l100, 0.5, n) and _rank_ok(kgs, approx[0].med_kg_km, 0.5, n)
+    for r in approx:
+        q = exact[r.unit]
+        if q.med_l100 == r.med_l100 and q.med_kg_km == r.med_kg_km:
+            assert (r.quadrant, r.priority) == (q.quadrant, q.priority)
+
+
+def test_unit_scorecard_joins(spark, sf):
+    card = {r.unit: r for r in jobs.unit_scorecard(spark, sf).collect()}
+    index = {r.unit: r for r in jobs.efficiency_ranking(spark, sf).collect()}
+    assert set(card) == set(index)
+    spend = {r.unit: r for r in jobs.repair_spend(spark, sf).collect()}
+    sev = {r.unit: r for r in jobs.speed_severity(spark, sf).collect()}
+    for unit, r in card.items():
+        assert r["index"] == index[unit]["index"]
+        assert r.spend == (spend[unit].spend if unit in spend else 0.0)
+        assert r.events == (sev[unit].events if unit in sev else 0)

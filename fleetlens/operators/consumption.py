@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.dates import whole_days
 from fleetlens.functions.numeric import exact_avg, ratio_l100, round_even
 from fleetlens.functions.ranking import number_small
-from fleetlens.operators.scope import DEFAULT_MODEL, assign_model, fleet_models
+from fleetlens.operators.scope import assign_model, fleet_models
 
 
 def monthly_consumption(scoped: DataFrame) -> DataFrame:
@@ -243,25 +243,6 @@ def consumption_extremes(scoped: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "DEFAULT_MODEL",
-    "consumption_extremes",
-    "consumption_pivot",
-    "consumption_ranking",
-    "fleet_kpis",
-    "model_monthly_consumption",
-    "model_performance",
-    "month_over_month",
-    "monthly_consumption",
-    "monthly_history",
-    "unit_mean_l100",
-    "unit_month_totals",
-    "unit_monthly",
-    "unit_summary",
-    "unit_totals",
-    "unit_vs_model_monthly",
-]
-
 
 def monthly_cost(monthly: DataFrame, purchases: DataFrame, fallback: float = 2300.0) -> DataFrame:
     """Each scoped month's fuel cost at that month's own diesel price.

@@ -105,7 +105,10 @@ def scope_telemetry(telemetry: DataFrame, scope: Scope = Scope(), frame: DataFra
 
 
 def scoped_units(scoped: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct non-NULL units of the scoped readings (per scope key)."""
+    """Distinct non-NULL units of the scoped readings (per scope key).
+
+    ``scoped`` may be the readings or any summary of them keyed by unit and month.
+    """
     return scoped.filter(F.col("unit").isNotNull()).select(*keys, "unit").distinct()
 
 

@@ -58,17 +58,37 @@ def _join_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str =
     return df.join(other, on=keys, how=how) if keys else df.crossJoin(F.broadcast(other))
 
 
-def common_month_productivity(scoped: DataFrame, loads: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def unit_month_summary(scoped: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The index's single pass over readings: one row per (scope, unit, month).
+
+    Holds totals of all readings and of readings with l100 > 0, the exact
+    (decimal) sum and count of those l100 values, so unit means stay exact
+    when months are combined. The NULL unit keeps its own rows, so months
+    with only unidentified readings still count as covered. Everything else
+    the index needs is derived from this table, whose size is bounded by
+    units times months, not by readings.
+    """
+    positive = F.col("l100") > 0
+    return scoped.groupBy(*keys, "unit", "month").agg(
+        F.sum(F.when(positive, F.col("km"))).alias("km_pos"),
+        F.sum(F.when(positive, F.col("litres"))).alias("litres_pos"),
+        F.sum(F.when(positive, F.col("l100").cast("decimal(38,9)"))).alias("l100_sum"),
+        F.count_if(positive).alias("n_pos"),
+    )
+
+
+def common_month_productivity(scoped: DataFrame, loads: DataFrame, keys: Sequence[str] = (), summary: DataFrame | None = None) -> DataFrame:
     """Per unit: tons, km and litres over the months where the fleet has both readings and loads."""
     keys = list(keys)
-    positive = scoped.filter(F.col("l100") > 0)
+    summary = summary if summary is not None else unit_month_summary(scoped, keys)
+    positive = summary.filter(F.col("n_pos") > 0)
     load_months = loads.select("month").distinct()
     common = positive.select(*keys, "month").distinct().join(load_months, on="month", how="inner")
     r = (
         positive.filter(F.col("unit").isNotNull())
         .join(common, on=keys + ["month"], how="left_semi")
         .groupBy(*keys, "unit")
-        .agg(F.sum("km").alias("km"), F.sum("litres").alias("litres"))
+        .agg(F.sum("km_pos").alias("km"), F.sum("litres_pos").alias("litres"))
     )
     t = loads.join(common, on="month", how="inner").groupBy(*keys, "unit").agg(F.sum("tons").alias("tons"))
     out = r.join(t, on=keys + ["unit"], how="left").withColumn("tons", F.coalesce(F.col("tons"), F.lit(0.0)))
@@ -83,23 +103,31 @@ def unit_features(
     fleet: DataFrame,
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """One feature row per scoped unit with positive consumption readings."""
+    """One feature row per scoped unit with positive consumption readings.
+
+    Readings are read once, into ``unit_month_summary``, which is
+    checkpointed (one action) so that its lineage is cut; the unit list and
+    month range that align events and scores come from that summary too.
+    """
     keys = list(keys)
+    # Bounded by units x months; written once to the shared checkpoint folder
+    # so every branch below reads it instead of re-reading the readings.
+    summary = unit_month_summary(scoped, keys).checkpoint(eager=True)
     base = (
-        scoped.filter(F.col("unit").isNotNull() & (F.col("l100") > 0))
+        summary.filter(F.col("unit").isNotNull() & (F.col("n_pos") > 0))
         .groupBy(*keys, "unit")
         .agg(
-            exact_avg("l100").alias("l100"),
-            F.sum("km").alias("km"),
-            F.sum("litres").alias("litres"),
-            F.count_distinct("month").cast("long").alias("months"),
+            (F.sum("l100_sum") / F.sum("n_pos").cast("decimal(38,0)")).cast("double").alias("l100"),
+            F.sum("km_pos").alias("km"),
+            F.sum("litres_pos").alias("litres"),
+            F.count("*").cast("long").alias("months"),
         )
     )
-    speeding = unit_speeding(align_speed_events(events, scoped, keys), tuple(keys)).select(
+    speeding = unit_speeding(align_speed_events(events, summary, keys), tuple(keys)).select(
         *keys, "unit", "events", "max_speed", "severity"
     )
-    driving = align_driving_scores(scores, scoped, keys).groupBy(*keys, "unit").agg(exact_avg("score").alias("score"))
-    shared = common_month_productivity(scoped, loads, keys).select(*keys, "unit", "tons", "tonkm")
+    driving = align_driving_scores(scores, summary, keys).groupBy(*keys, "unit").agg(exact_avg("score").alias("score"))
+    shared = common_month_productivity(scoped, loads, keys, summary).select(*keys, "unit", "tons", "tonkm")
     on = keys + ["unit"]
     f = base.join(speeding, on=on, how="left").join(driving, on=on, how="left").join(shared, on=on, how="left")
     f = assign_model(f, fleet)

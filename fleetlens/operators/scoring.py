@@ -102,17 +102,20 @@ def unit_features(
     loads: DataFrame,
     fleet: DataFrame,
     keys: Sequence[str] = (),
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """One feature row per scoped unit with positive consumption readings.
 
     Readings are read once, into ``unit_month_summary``, which is
-    checkpointed (one action) so that its lineage is cut; the unit list and
-    month range that align events and scores come from that summary too.
+    checkpointed (one action) so that its lineage is cut, unless the caller
+    passes that summary; the unit list and month range that align events and
+    scores come from it too.
     """
     keys = list(keys)
     # Bounded by units x months; written once to the shared checkpoint folder
     # so every branch below reads it instead of re-reading the readings.
-    summary = unit_month_summary(scoped, keys).checkpoint(eager=True)
+    if summary is None:
+        summary = unit_month_summary(scoped, keys).checkpoint(eager=True)
     base = (
         summary.filter(F.col("unit").isNotNull() & (F.col("n_pos") > 0))
         .groupBy(*keys, "unit")

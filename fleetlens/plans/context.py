@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import scope as SC
 from fleetlens.operators.loads import load_rows, trip_rows
+from fleetlens.operators.scoring import unit_month_summary
 from fleetlens.sources import ingest as I
 from fleetlens.sources.feeds import read_feed
 from fleetlens.sources.store import TableStore
@@ -145,13 +146,22 @@ class FleetData:
     def scoped(self) -> DataFrame:
         return SC.scope_telemetry(self.telemetry, self.effective_scope, self.frame)
 
+    @cached_property
+    def scope_summary(self) -> DataFrame:
+        """Scoped readings reduced to (unit, month), checkpointed once per job.
+
+        Index features and the alignment of events and scores all read this
+        bounded table, so a job passes over the readings only once for them.
+        """
+        return unit_month_summary(self.scoped).checkpoint(eager=True)
+
     @cached_property
     def aligned_events(self) -> DataFrame:
-        return SC.align_speed_events(self.speed_events, self.scoped)
+        return SC.align_speed_events(self.speed_events, self.scope_summary)
 
     @cached_property
     def aligned_scores(self) -> DataFrame:
-        return SC.align_driving_scores(self.scores, self.scoped)
+        return SC.align_driving_scores(self.scores, self.scope_summary)
 
     @cached_property
     def scoped_loads(self) -> DataFrame:

@@ -198,7 +198,7 @@ def _index(d: FleetData) -> DataFrame:
 
 
 def _features(d: FleetData) -> DataFrame:
-    return S.unit_features(d.scoped, d.speed_events, d.scores, d.loads, d.fleet)
+    return S.unit_features(d.scoped, d.speed_events, d.scores, d.loads, d.fleet, summary=d.scope_summary)
 
 
 def _severity(d: FleetData) -> DataFrame:
@@ -420,7 +420,7 @@ def unit_features(spark: SparkSession, root: str) -> DataFrame:
 def common_month_productivity(spark: SparkSession, root: str) -> DataFrame:
     """Ton-km per litre over the months the fleet has both readings and loads."""
     d = _data(spark, root)
-    return S.common_month_productivity(d.scoped, d.loads)
+    return S.common_month_productivity(d.scoped, d.loads, summary=d.scope_summary)
 
 
 def peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:

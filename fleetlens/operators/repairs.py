@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.ranking import number_distributed, number_small
+from fleetlens.functions.ranking import number_small, number_with_copies
 from fleetlens.operators.scope import assign_model
 
 
@@ -37,8 +37,10 @@ def repair_kpis(spend: DataFrame) -> DataFrame:
 def repair_listing(scoped_repairs: DataFrame) -> DataFrame:
     """Every scoped repair, newest first, undated last, ties by order id; numbered 1, 2, ...
 
-    Repairs grow with the fleet's history, so the numbering is distributed.
+    Repairs grow with the fleet's history, so the numbering is distributed,
+    and exact repeats of one order are collapsed before sorting and
+    expanded afterwards into consecutive positions.
     """
     order = [F.col("ts").desc_nulls_last(), F.col("order_id").asc()]
-    numbered = number_distributed(scoped_repairs, order, name="position")
+    numbered = number_with_copies(scoped_repairs, order, name="position")
     return numbered.select("position", "order_id", "unit", "ts", "amount", "description")

@@ -157,3 +157,19 @@ def test_csv_export_reads_like_parquet(spark, data_dir, tmp_path):
     from_csv = I.clean_telemetry(read_feed(spark, str(tmp_path), "fuel_readings", fmt="csv"))
     from_parquet = I.clean_telemetry(read_feed(spark, str(data_dir / "sf0.001"), "fuel_readings"))
     assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_numbering_with_copies_gives_consecutive_positions(spark):
+    import random
+
+    from fleetlens.functions.ranking import number_with_copies
+
+    random.seed(11)
+    # One heavily repeated row stands in for a group of copies holding a large share of all rows.
+    data = [(7, "hot")] * 2500 + [(i, random.choice(["a", "b", None])) for i in range(500)] + [(3, "b")] * 4
+    df = spark.createDataFrame(data, "id long, tag string")
+    got = number_with_copies(df, [F.col("id").desc(), F.col("tag").asc_nulls_first()], chunk=300).collect()
+    expected = sorted(data, key=lambda t: (-t[0], t[1] is not None, t[1] or ""))
+    assert sorted(r.position for r in got) == list(range(1, len(data) + 1))
+    by_position = {r.position: (r.id, r.tag) for r in got}
+    assert [by_position[i + 1] for i in range(len(data))] == expected

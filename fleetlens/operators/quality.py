@@ -117,14 +117,21 @@ def source_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def key_audit(raw_keys: Mapping[str, DataFrame], fleet: DataFrame) -> DataFrame:
+def key_audit(raw_keys: Mapping[str, DataFrame], fleet: DataFrame, prefixes: tuple[str, ...] | None = None) -> DataFrame:
     """Every distinct raw plate spelling per feed beside its cleaned key and code points.
 
     ``raw_keys`` maps a feed name to a one-column DataFrame of raw plates.
     Spellings are counted per feed first, so each is described once.
+    ``prefixes`` keeps only spellings whose cleaned key starts with one of them.
     """
     parts = [df.select(F.lit(feed).alias("feed"), df.columns[0]).toDF("feed", "raw") for feed, df in raw_keys.items()]
     spellings = _union(parts).filter(F.col("raw").isNotNull()).groupBy("feed", "raw").agg(F.count("*").alias("n_rows"))
+    if prefixes:
+        key = plate_key(F.col("raw"))
+        cond = F.lit(False)
+        for p in prefixes:
+            cond = cond | key.startswith(p)
+        spellings = spellings.filter(cond)
     plates = fleet.select(F.col("unit").alias("key"), F.lit(True).alias("in_fleet")).distinct()
     out = spellings.withColumn("key", plate_key(F.col("raw"))).join(plates, on="key", how="left")
     return out.select(

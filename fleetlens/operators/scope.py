@@ -168,9 +168,21 @@ def scope_repairs(repairs: DataFrame, telemetry: DataFrame, frame: DataFrame, sc
     return out.select(*repairs.columns)
 
 
-def geo_events(events: DataFrame, fleet: DataFrame, frame: DataFrame, min_excess: float = 0.0) -> DataFrame:
-    """Events of the scope period with usable coordinates inside the country box, with model."""
-    (lat_lo, lat_hi), (lon_lo, lon_hi) = MAP_BOX["lat"], MAP_BOX["lon"]
+def geo_events(
+    events: DataFrame,
+    fleet: DataFrame,
+    frame: DataFrame,
+    min_excess: float = 0.0,
+    box: dict[str, tuple[float, float]] | None = None,
+    units: tuple[str, ...] | None = None,
+    models: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Events of the scope period with usable coordinates inside the box (inclusive), with model.
+
+    ``units`` and ``models`` optionally narrow the map to some units or models.
+    """
+    box = box or MAP_BOX
+    (lat_lo, lat_hi), (lon_lo, lon_hi) = box["lat"], box["lon"]
     boxed = events.filter(
         F.col("lat").isNotNull()
         & F.col("lon").isNotNull()
@@ -178,8 +190,23 @@ def geo_events(events: DataFrame, fleet: DataFrame, frame: DataFrame, min_excess
         & F.col("lon").between(lon_lo, lon_hi)
         & (F.col("excess") >= min_excess)
     )
+    if units is not None:
+        boxed = boxed.filter(F.col("unit").isin(list(units)))
     dated = with_frame(boxed, frame).filter(in_period(F.col("ts")))
-    return assign_model(dated, fleet).select("unit", "model", "ts", "speed", "excess", "lat", "lon", "place")
+    out = assign_model(dated, fleet)
+    if models is not None:
+        out = out.filter(F.col("model").isin(list(models)))
+    return out.select("unit", "model", "ts", "speed", "excess", "lat", "lon", "place")
+
+
+def detail_listing(df: DataFrame, columns: list[str], order: list[Column], limit: int | None = None) -> DataFrame:
+    """Row-level drill-down: chosen columns numbered in ``order`` (distributed), optionally the first rows only."""
+    from fleetlens.functions.ranking import number_with_copies
+
+    numbered = number_with_copies(df.select(*columns), order, name="position")
+    if limit is not None:
+        numbered = numbered.filter(F.col("position") <= limit)
+    return numbered.select("position", *columns)
 
 
 def grade_events(geo: DataFrame) -> DataFrame:

@@ -318,9 +318,13 @@ def score_consumption_pairs(scoped: DataFrame, aligned_scores: DataFrame, fleet:
     return pairs.crossJoin(F.broadcast(n)).filter(F.col("_n") >= minimum).select("unit", "model", "score", "l100")
 
 
-def score_consumption_fit(pairs: DataFrame, minimum: int = 3) -> DataFrame:
-    """Least-squares line of l100 on driving score across units, Pearson r and score range."""
-    k = pairs.agg(
+def score_consumption_fit(pairs: DataFrame, minimum: int = 3, by: Sequence[str] = ()) -> DataFrame:
+    """Least-squares line of l100 on driving score across units, Pearson r and score range.
+
+    ``by`` fits one line per group (for example per model) in the same job.
+    """
+    by = list(by)
+    aggs = [
         F.count("*").alias("n"),
         F.covar_pop("score", "l100").alias("_cov"),
         F.var_pop("score").alias("_vx"),
@@ -330,10 +334,12 @@ def score_consumption_fit(pairs: DataFrame, minimum: int = 3) -> DataFrame:
         F.avg("l100").alias("_my"),
         F.min("score").alias("score_min"),
         F.max("score").alias("score_max"),
-    ).filter(F.col("n") >= minimum)
+    ]
+    k = (pairs.groupBy(*by).agg(*aggs) if by else pairs.agg(*aggs)).filter(F.col("n") >= minimum)
     slope = F.when(F.col("_vx") > 0, F.col("_cov") / F.col("_vx"))
     r = F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_cov") / (F.col("_sx") * F.col("_sy")))
     return k.select(
+        *by,
         F.col("n").cast("long").alias("n"),
         slope.alias("slope"),
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),

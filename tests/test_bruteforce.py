@@ -183,3 +183,34 @@ def test_unit_scorecard_joins(spark, sf):
         assert r["index"] == index[unit]["index"]
         assert r.spend == (spend[unit].spend if unit in spend else 0.0)
         assert r.events == (sev[unit].events if unit in sev else 0)
+
+
+def test_score_fit_per_model_matches_numpy(spark, sf):
+    pairs = jobs.score_consumption_pairs(spark, sf)
+    got = {r.model: r for r in S.score_consumption_fit(pairs, by=("model",)).collect()}
+    rows = pairs.collect()
+    for model in {r.model for r in rows}:
+        x = np.array([r.score for r in rows if r.model == model])
+        y = np.array([r.l100 for r in rows if r.model == model])
+        if len(x) < 3:
+            assert model not in got
+            continue
+        slope, intercept = np.polyfit(x, y, 1)
+        assert got[model].slope == pytest.approx(slope, rel=1e-6)
+        assert got[model].intercept == pytest.approx(intercept, rel=1e-6)
+        assert got[model].r == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
+
+
+def test_geo_filters_and_detail_listing(spark, sf):
+    from fleetlens.operators.scope import detail_listing, geo_events
+
+    d = FleetData(spark, sf, store=report_store(spark, sf))
+    all_geo = d.geo.collect()
+    some = sorted({r.unit for r in all_geo})[:3]
+    narrowed = geo_events(d.speed_events, d.fleet, d.frame, units=tuple(some), models=("RT-610",)).collect()
+    assert sorted(narrowed) == sorted(r for r in all_geo if r.unit in some and r.model == "RT-610")
+    listing = detail_listing(d.geo, ["unit", "ts", "excess"], [F.col("excess").desc(), F.col("unit"), F.col("ts")], limit=5).collect()
+    top = sorted(all_geo, key=lambda r: (-r.excess, r.unit, r.ts))[:5]
+    assert [(r.position, r.unit, r.excess) for r in sorted(listing, key=lambda r: r.position)] == [
+        (i + 1, r.unit, r.excess) for i, r in enumerate(top)
+    ]

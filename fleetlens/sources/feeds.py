@@ -38,9 +38,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "price_scenarios": T.StructType([T.StructField("scenario", S), T.StructField("pct_change", T.DoubleType())]),
 }
 
-# Feeds read by position rather than by name.
-POSITIONAL_FEEDS = ("fuel_card_log",)
-
 RAW_FEEDS = ("fuel_readings", "speed_alerts", "route_sheets", "score_sheets", "repair_orders", "fuel_card_log")
 
 

@@ -29,7 +29,6 @@ DONE_STATUS = "FINALIZADA"
 PRICE_FUEL_TYPE = "G3"
 PRICE_AS_OF = dt.date(2025, 12, 15)
 
-TELEMETRY_COLUMNS = ("unit", "ts", "km", "litres", "l100", "brand", "company")
 SPEED_COLUMNS = ("unit", "ts", "speed", "excess", "lat", "lon", "place", "kind", "vendor_grade")
 
 

@@ -24,7 +24,7 @@ from fleetlens.sources.feeds import RAW_FEEDS, feed_path
 from fleetlens.sources.store import TableStore, shared_folder
 
 # Bumped whenever a cleaning rule changes, so older warehouses are not reused.
-CLEANING_VERSION = "2"
+CLEANING_VERSION = "3"
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:

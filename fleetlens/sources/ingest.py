@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions import dates as D
 from fleetlens.functions import text as X
 from fleetlens.functions.numeric import round_even
+from fleetlens.functions.rows import keep_rows
 from fleetlens.sources.feeds import positional
 
 # Companies whose readings belong to the fleet (matched in upper case, as substrings).
@@ -121,11 +122,8 @@ def parse_speed_alerts(raw: DataFrame) -> DataFrame:
 
 def speeding_events(parsed: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
     """Events with a unit and a time whose speed is strictly over the limit, with their excess."""
-    return (
-        parsed.filter(F.col("unit").isNotNull() & F.col("ts").isNotNull() & (F.col("speed") > limit))
-        .withColumn("excess", round_even(F.col("speed") - F.lit(limit), 1))
-        .select(*SPEED_COLUMNS)
-    )
+    kept = keep_rows(parsed, lambda c: c("unit").isNotNull() & c("ts").isNotNull() & (c("speed") > limit))
+    return kept.withColumn("excess", round_even(F.col("speed") - F.lit(limit), 1)).select(*SPEED_COLUMNS)
 
 
 def clean_speed_events(raw: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
@@ -134,8 +132,9 @@ def clean_speed_events(raw: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
 
 
 def _done_and_dated(raw: DataFrame, done_status: str) -> DataFrame:
-    ts = D.parse_timestamp(F.col("trip_date"), D.TRIP_LAYOUTS)
-    return raw.filter(F.upper(F.col("status")) == done_status).withColumn("_ts", ts).filter(F.col("_ts").isNotNull())
+    done = raw.filter(F.upper(F.col("status")) == done_status)
+    dated = D.with_timestamp(done, "trip_date", "_ts", D.TRIP_LAYOUTS)
+    return keep_rows(dated, lambda c: c("_ts").isNotNull())
 
 
 def clean_trips(raw: DataFrame, done_status: str = DONE_STATUS) -> DataFrame:
@@ -165,7 +164,7 @@ def attribute_loads(raw: DataFrame, known_units: DataFrame, done_status: str = D
     to the unit list.
     """
     trips = _done_and_dated(raw, done_status).withColumn("_kg", X.plain_number_or_zero(F.col("delivered_kg")))
-    trips = trips.filter(F.col("_kg") > 0).select(
+    trips = keep_rows(trips, lambda c: c("_kg") > 0).select(
         F.coalesce(F.col("units"), F.lit("")).alias("cell"),
         D.month_start(F.col("_ts")).alias("month"),
         (F.col("_kg") / 1000.0).alias("tons"),
@@ -201,7 +200,8 @@ def parse_score_sheets(raw: DataFrame) -> DataFrame:
 
 
 def valid_score(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("month").isNotNull() & F.col("score").isNotNull() & (F.length(F.col("unit")) > 2))
+    """Score rows with a month, a score and a plate longer than 2 characters."""
+    return keep_rows(df, lambda c: c("month").isNotNull() & c("score").isNotNull() & (F.length(c("unit")) > 2))
 
 
 def clean_driving_scores(raw: DataFrame) -> DataFrame:
@@ -220,7 +220,7 @@ def clean_repairs(raw: DataFrame) -> DataFrame:
         D.month_start(ts).alias("month"),
         F.col("detail").alias("description"),
     )
-    return typed.filter((F.length(F.col("unit")) > 2) & (F.col("amount") > 0))
+    return keep_rows(typed, lambda c: (F.length(c("unit")) > 2) & (c("amount") > 0))
 
 
 def clean_fuel_purchases(raw: DataFrame, fuel_type: str = PRICE_FUEL_TYPE, as_of: dt.date = PRICE_AS_OF) -> DataFrame:
@@ -236,11 +236,12 @@ def clean_fuel_purchases(raw: DataFrame, fuel_type: str = PRICE_FUEL_TYPE, as_of
         F.upper(X.strip(F.col("_type"))).alias("fuel_type"),
         X.money(F.col("_price")).alias("amount"),
     )
-    return typed.filter(
-        (F.col("fuel_type") == fuel_type.upper())
-        & F.col("ts").isNotNull()
-        & (F.col("ts") <= F.lit(cutoff).cast("timestamp_ntz"))
-        & (F.col("amount") > 0)
+    return keep_rows(
+        typed,
+        lambda c: (c("fuel_type") == fuel_type.upper())
+        & c("ts").isNotNull()
+        & (c("ts") <= F.lit(cutoff).cast("timestamp_ntz"))
+        & (c("amount") > 0),
     )
 
 

@@ -27,9 +27,20 @@ from fleetlens.plans.warehouse import report_store, row_counts, warehouse_path,
 from fleetlens.sources.store import TableStore
 
 
+# Report inputs per (Spark application, warehouse). A warehouse is named after
+# the fingerprint of the raw files, so new or changed feeds get a new entry;
+# jobs of one session share the lazy plans, the resolved scope year and the
+# checkpointed scope summary.
+_REPORT_DATA: dict[tuple[str, str], FleetData] = {}
+
+
 def _data(spark: SparkSession, root: str) -> FleetData:
     """Report input: the cleaned tables of the current raw feeds."""
-    return FleetData(spark, root, store=report_store(spark, root))
+    store = report_store(spark, root)
+    key = (spark.sparkContext.applicationId, store.warehouse)
+    if key not in _REPORT_DATA:
+        _REPORT_DATA[key] = FleetData(spark, root, store=store)
+    return _REPORT_DATA[key]
 
 
 def _raw(spark: SparkSession, root: str) -> FleetData:

@@ -173,3 +173,12 @@ def test_numbering_with_copies_gives_consecutive_positions(spark):
     assert sorted(r.position for r in got) == list(range(1, len(data) + 1))
     by_position = {r.position: (r.id, r.tag) for r in got}
     assert [by_position[i + 1] for i in range(len(data))] == expected
+
+
+def test_keep_rows_drops_rows_whose_condition_is_false_or_null(spark):
+    from fleetlens.functions.rows import keep_rows
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, None), (4, "d")], "x int, s string")
+    kept = keep_rows(df, lambda c: (c("x") > 1) & c("s").isNotNull())
+    assert kept.columns == ["x", "s"]
+    assert sorted(tuple(r) for r in kept.collect()) == [(4, "d")]

@@ -143,3 +143,29 @@ def test_monthly_cost_uses_each_months_price(spark):
     }
     none = monthly_cost(monthly, purchases.limit(0)).collect()
     assert {r.price_origin for r in none} == {"fallback"} and all(r.price == 2300.0 for r in none)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf):
+    def snapshot():
+        return (
+            sorted(tuple(r) for r in jobs.efficiency_ranking(spark, sf).collect()),
+            sorted(tuple(r) for r in jobs.unit_monthly(spark, sf).collect()),
+            sorted(tuple(r) for r in jobs.speeding_hotspots(spark, sf).collect()),
+        )
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # Rounded and categorical outputs are identical; raw doubles agree to rounding error.
+    assert [r[:6] for r in few[0]] == [r[:6] for r in many[0]]
+    for a, b in zip(few[0], many[0]):
+        assert a[6:] == pytest.approx(b[6:], rel=1e-12)
+    assert few[2] == many[2]
+    for a, b in zip(few[1], many[1]):
+        assert a[:2] == b[:2] and a[8:] == b[8:]
+        assert a[2:8] == pytest.approx(b[2:8], rel=1e-12)

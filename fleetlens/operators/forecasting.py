@@ -137,10 +137,11 @@ def deviation_alert(last_scoped: DataFrame, history: DataFrame, by: Sequence[str
 def price_scenarios(forecast_rows: DataFrame, price: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Every forecast month repriced under each scenario; costs in millions, rounded to 2 decimals.
 
-    Both sides are small by construction (a horizon of at most 12 months and
-    a what-if table), so their product is bounded.
+    The forecast has at most 12 months per series and the price one row, so
+    the product grows only with the scenario table; the planner chooses how
+    to join it from that table's size.
     """
-    j = forecast_rows.crossJoin(F.broadcast(price.select("price"))).crossJoin(F.broadcast(scenarios))
+    j = forecast_rows.crossJoin(F.broadcast(price.select("price"))).crossJoin(scenarios)
     sp = F.col("price") * (F.lit(1.0) + F.col("pct_change") / 100.0)
     base = F.col("litres") * F.col("price") / 1e6
     alt = F.col("litres") * sp / 1e6

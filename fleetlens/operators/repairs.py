@@ -44,3 +44,27 @@ def repair_listing(scoped_repairs: DataFrame) -> DataFrame:
     order = [F.col("ts").desc_nulls_last(), F.col("order_id").asc()]
     numbered = number_with_copies(scoped_repairs, order, name="position")
     return numbered.select("position", "order_id", "unit", "ts", "amount", "description")
+
+
+def repair_cost_per_km(scoped_repairs: DataFrame, unit_km: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Repair spend per 1,000 km driven in scope, per unit, beside its model's figure.
+
+    ``unit_km`` holds each unit's scoped km. Units without distance have no
+    rate; the model figure divides the model's total spend by its total km.
+    """
+    spend = scoped_repairs.groupBy("unit").agg(F.sum("amount").alias("spend"), F.count("*").alias("repairs"))
+    u = assign_model(unit_km.join(spend, on="unit", how="left"), fleet)
+    u = u.withColumn("spend", F.coalesce(F.col("spend"), F.lit(0.0))).withColumn(
+        "repairs", F.coalesce(F.col("repairs"), F.lit(0)).cast("long")
+    )
+    per_model = u.groupBy("model").agg(F.sum("spend").alias("_ms"), F.sum("km").alias("_mk"))
+    u = u.join(per_model, on="model", how="left")
+    return u.select(
+        "unit",
+        "model",
+        "km",
+        "spend",
+        "repairs",
+        F.try_divide(F.col("spend") * 1000.0, F.col("km")).alias("cost_per_1000km"),
+        F.try_divide(F.col("_ms") * 1000.0, F.col("_mk")).alias("model_cost_per_1000km"),
+    )

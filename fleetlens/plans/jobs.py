@@ -524,6 +524,13 @@ def repair_kpis(spark: SparkSession, root: str) -> DataFrame:
     return R.repair_kpis(R.repair_spend(d.scoped_repairs, d.fleet))
 
 
+def unit_repair_cost_per_km(spark: SparkSession, root: str) -> DataFrame:
+    """Repair spend per 1,000 km per unit in scope, beside its model's figure."""
+    d = _data(spark, root)
+    km = C.unit_totals(d.scoped).select("unit", "km")
+    return R.repair_cost_per_km(d.scoped_repairs, km, d.fleet)
+
+
 def repair_listing(spark: SparkSession, root: str) -> DataFrame:
     """Every scoped repair, newest first, numbered."""
     return R.repair_listing(_data(spark, root).scoped_repairs)

@@ -214,3 +214,18 @@ def test_geo_filters_and_detail_listing(spark, sf):
     assert [(r.position, r.unit, r.excess) for r in sorted(listing, key=lambda r: r.position)] == [
         (i + 1, r.unit, r.excess) for i, r in enumerate(top)
     ]
+
+
+def test_repair_cost_per_km_matches_plain_totals(spark, sf):
+    got = {r.unit: r for r in jobs.unit_repair_cost_per_km(spark, sf).collect()}
+    km = {r.unit: r.km for r in jobs.unit_summary(spark, sf).collect()}
+    spend = {r.unit: (r.spend, r.repairs, r.model) for r in jobs.repair_spend(spark, sf).collect()}
+    assert set(got) == set(km)
+    for unit, r in got.items():
+        s, n, _ = spend.get(unit, (0.0, 0, None))
+        assert (r.spend, r.repairs) == (pytest.approx(s), n)
+        assert r.cost_per_1000km == pytest.approx(s * 1000 / km[unit])
+    for model in {r.model for r in got.values()}:
+        rows = [r for r in got.values() if r.model == model]
+        expected = sum(r.spend for r in rows) * 1000 / sum(r.km for r in rows)
+        assert all(r.model_cost_per_1000km == pytest.approx(expected) for r in rows)

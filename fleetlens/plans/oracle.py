@@ -689,6 +689,88 @@ UNIT_VS_MODEL_MONTHLY = _with(
 ) + "SELECT unit, month, model, unit_l100, model_l100, unit_l100 - model_l100 AS diff FROM um LEFT JOIN mm USING (model, month)"
 
 
+def _normal_fit(source: str, y: str, prefix: str) -> str:
+    """Least-squares coefficients of y on 1, t, t^2 from ``source`` by the normal equations (Cramer's rule).
+
+    Degree 2 with 3 or more points, degree 1 with 2; written on raw powers of t,
+    independently of the orthogonal-polynomial form the jobs use.
+    """
+    s = (
+        f"(SELECT count(*)::DOUBLE AS n, sum(t::DOUBLE) AS a1, sum(power(t::DOUBLE, 2)) AS a2, sum(power(t::DOUBLE, 3)) AS a3, "
+        f"sum(power(t::DOUBLE, 4)) AS a4, sum({y}) AS b0, sum(t * {y}) AS b1, sum(power(t::DOUBLE, 2) * {y}) AS b2 FROM {source})"
+    )
+
+    def det(a, b, c, d, e, f, g, h, i):
+        return f"(({a}) * (({e}) * ({i}) - ({f}) * ({h})) - ({b}) * (({d}) * ({i}) - ({f}) * ({g})) + ({c}) * (({d}) * ({h}) - ({e}) * ({g})))"
+
+    d = det("n", "a1", "a2", "a1", "a2", "a3", "a2", "a3", "a4")
+    c0 = det("b0", "a1", "a2", "b1", "a2", "a3", "b2", "a3", "a4")
+    c1 = det("n", "b0", "a2", "a1", "b1", "a3", "a2", "b2", "a4")
+    c2 = det("n", "a1", "b0", "a1", "a2", "b1", "a2", "a3", "b2")
+    lin1 = "(n * b1 - a1 * b0) / (n * a2 - a1 * a1)"
+    return (
+        f"SELECT n, CASE WHEN n >= 3 THEN {c0} / {d} ELSE (b0 - ({lin1}) * a1) / n END AS {prefix}_c0, "
+        f"CASE WHEN n >= 3 THEN {c1} / {d} ELSE {lin1} END AS {prefix}_c1, "
+        f"CASE WHEN n >= 3 THEN {c2} / {d} ELSE 0.0 END AS {prefix}_c2 FROM {s} WHERE n >= 2"
+    )
+
+
+HIST = f"""hist AS (
+  SELECT month, (row_number() OVER (ORDER BY month) - 1)::INTEGER AS t, litres, km, {_r('litres / km * 100', 2)} AS l100
+  FROM (SELECT date_trunc('month', ts)::DATE AS month, sum(litres) AS litres, sum(km) AS km
+        FROM telemetry WHERE ts IS NOT NULL AND km > 0 GROUP BY 1)
+)"""
+
+FIT = f"""fit_l AS ({_normal_fit('hist', 'l100', 'l100')}),
+fit_v AS ({_normal_fit('hist', 'litres', 'litres')}),
+fit AS (SELECT fit_l.n, l100_c0, l100_c1, l100_c2, litres_c0, litres_c1, litres_c2 FROM fit_l, fit_v),
+resid AS (
+  SELECT stddev_pop(l100 - (l100_c0 + l100_c1 * t + l100_c2 * t * t)) AS sigma,
+         sum(power(l100 - (l100_c0 + l100_c1 * t + l100_c2 * t * t), 2)) AS ssres,
+         sum(power(l100 - (SELECT avg(l100) FROM hist), 2)) AS sstot, max(l100) > min(l100) AS varies
+  FROM hist, fit
+)"""
+
+FORECAST = """fc AS (
+  SELECT step::INTEGER AS step, (last.month + to_months(step))::DATE AS month,
+         least(greatest(l100_c0 + l100_c1 * (n - 1 + step) + l100_c2 * power(n - 1 + step, 2), 0.0), 100.0) AS l100,
+         greatest(litres_c0 + litres_c1 * (n - 1 + step) + litres_c2 * power(n - 1 + step, 2), 0.0) AS litres,
+         price
+  FROM fit, price, (SELECT max(month) AS month FROM hist) last,
+       (SELECT unnest(range(1, greatest(3, 12 - month((SELECT max(month) FROM hist))) + 1)) AS step) steps
+)"""
+
+TREND_FIT = _with(TELEMETRY, HIST, FIT) + (
+    "SELECT n::INTEGER AS n_months, (CASE WHEN n >= 3 THEN 2 ELSE 1 END)::INTEGER AS degree, l100_c0, l100_c1, l100_c2, "
+    "litres_c0, litres_c1, litres_c2, CASE WHEN varies THEN 1 - ssres / sstot END AS r2, sigma FROM fit, resid"
+)
+CONSUMPTION_FORECAST = _with(TELEMETRY, PURCHASES, HIST, FIT, FORECAST) + "SELECT step, month, l100, litres, litres * price AS cost FROM fc"
+PRICE_SCENARIO_COSTS = _with(TELEMETRY, PURCHASES, HIST, FIT, FORECAST) + (
+    "SELECT month, scenario, pct_change, price * (1 + pct_change / 100) AS scenario_price, "
+    f"{_r('litres * price / 1e6', 2)} AS base_cost_m, {_r('litres * price * (1 + pct_change / 100) / 1e6', 2)} AS scenario_cost_m, "
+    f"{_r('litres * price * (1 + pct_change / 100) / 1e6 - litres * price / 1e6', 2)} AS diff_m FROM fc, price_scenarios"
+)
+FORECAST_BANDS = _with(TELEMETRY, PURCHASES, HIST, FIT, FORECAST) + (
+    "SELECT h.month, 'actual' AS kind, h.l100, CASE WHEN h.month = (SELECT max(month) FROM hist) THEN h.l100 - 1.5 * sigma END AS lower, "
+    "CASE WHEN h.month = (SELECT max(month) FROM hist) THEN h.l100 + 1.5 * sigma END AS upper, NULL::DOUBLE AS lower_1s, "
+    "NULL::DOUBLE AS upper_1s, NULL::DOUBLE AS change FROM hist h, resid "
+    "UNION ALL SELECT f.month, 'forecast', f.l100, f.l100 - 1.5 * sigma, f.l100 + 1.5 * sigma, "
+    "CASE WHEN step = 1 THEN f.l100 - sigma END, CASE WHEN step = 1 THEN f.l100 + sigma END, "
+    "CASE WHEN step = 1 THEN f.l100 - (SELECT l100 FROM hist ORDER BY month DESC LIMIT 1) END FROM fc f, resid"
+)
+DEVIATION_ALERT = _with(
+    TELEMETRY, SCOPED, HIST, FIT,
+    f"ev AS (SELECT month AS eval_month, {_r('sum(litres) / nullif(sum(km), 0) * 100', 2)} AS actual FROM scoped GROUP BY month ORDER BY month DESC LIMIT 1)",
+    "earlier AS (SELECT hist.* FROM hist, ev WHERE hist.month < ev.eval_month)",
+    f"refit AS ({_normal_fit('earlier', 'l100', 'e')})",
+) + (
+    "SELECT eval_month, actual, p AS predicted, actual - p AS deviation, CASE WHEN p = 0 THEN 0.0 ELSE (actual - p) / p * 100 END AS pct, "
+    "1.5 * sigma AS threshold, abs(actual - p) > 1.5 * sigma AS alert, CASE WHEN actual - p > 0 THEN 'above' ELSE 'below' END AS direction "
+    "FROM (SELECT ev.*, least(greatest(e_c0 + e_c1 * refit.n + e_c2 * refit.n * refit.n, 0.0), 100.0) AS p, sigma "
+    "FROM ev, refit, resid WHERE refit.n >= 3)"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -755,4 +837,9 @@ def oracle_queries() -> dict[str, str]:
         "detect_speed_column": DETECT_SPEED_COLUMN,
         "fleet_monthly_cost": FLEET_MONTHLY_COST,
         "unit_vs_model_monthly": UNIT_VS_MODEL_MONTHLY,
+        "trend_fit": TREND_FIT,
+        "consumption_forecast": CONSUMPTION_FORECAST,
+        "price_scenario_costs": PRICE_SCENARIO_COSTS,
+        "forecast_bands": FORECAST_BANDS,
+        "deviation_alert": DEVIATION_ALERT,
     }

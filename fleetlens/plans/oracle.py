@@ -689,7 +689,7 @@ UNIT_VS_MODEL_MONTHLY = _with(
 ) + "SELECT unit, month, model, unit_l100, model_l100, unit_l100 - model_l100 AS diff FROM um LEFT JOIN mm USING (model, month)"
 
 
-def _normal_fit(source: str, y: str, prefix: str) -> str:
+def _normal_fit(source: str, y: str, prefix: str, by: str | None = None) -> str:
     """Least-squares coefficients of y on 1, t, t^2 from ``source`` by the normal equations (Cramer's rule).
 
     Degree 2 with 3 or more points, degree 1 with 2; written on raw powers of t,
@@ -697,7 +697,8 @@ def _normal_fit(source: str, y: str, prefix: str) -> str:
     """
     s = (
         f"(SELECT count(*)::DOUBLE AS n, sum(t::DOUBLE) AS a1, sum(power(t::DOUBLE, 2)) AS a2, sum(power(t::DOUBLE, 3)) AS a3, "
-        f"sum(power(t::DOUBLE, 4)) AS a4, sum({y}) AS b0, sum(t * {y}) AS b1, sum(power(t::DOUBLE, 2) * {y}) AS b2 FROM {source})"
+        f"sum(power(t::DOUBLE, 4)) AS a4, sum({y}) AS b0, sum(t * {y}) AS b1, sum(power(t::DOUBLE, 2) * {y}) AS b2"
+        + (f", {by} FROM {source} GROUP BY {by})" if by else f" FROM {source})")
     )
 
     def det(a, b, c, d, e, f, g, h, i):
@@ -709,7 +710,7 @@ def _normal_fit(source: str, y: str, prefix: str) -> str:
     c2 = det("n", "a1", "b0", "a1", "a2", "b1", "a2", "a3", "b2")
     lin1 = "(n * b1 - a1 * b0) / (n * a2 - a1 * a1)"
     return (
-        f"SELECT n, CASE WHEN n >= 3 THEN {c0} / {d} ELSE (b0 - ({lin1}) * a1) / n END AS {prefix}_c0, "
+        f"SELECT {by + ', ' if by else ''}n, CASE WHEN n >= 3 THEN {c0} / {d} ELSE (b0 - ({lin1}) * a1) / n END AS {prefix}_c0, "
         f"CASE WHEN n >= 3 THEN {c1} / {d} ELSE {lin1} END AS {prefix}_c1, "
         f"CASE WHEN n >= 3 THEN {c2} / {d} ELSE 0.0 END AS {prefix}_c2 FROM {s} WHERE n >= 2"
     )
@@ -771,6 +772,50 @@ DEVIATION_ALERT = _with(
 )
 
 
+def _grouped_forecast(key: str, readings: str) -> str:
+    return _with(
+        TELEMETRY, PURCHASES, FLEET,
+        f"r AS ({readings})",
+        "gh AS (SELECT " + key + ", month, (row_number() OVER (PARTITION BY " + key + " ORDER BY month) - 1)::INTEGER AS t, litres, "
+        + _r("litres / km * 100", 2) + " AS l100 FROM (SELECT " + key + ", date_trunc('month', ts)::DATE AS month, sum(litres) AS litres, "
+        "sum(km) AS km FROM r WHERE ts IS NOT NULL AND km > 0 GROUP BY ALL))",
+        f"fl AS ({_normal_fit('gh', 'l100', 'l100', key)})",
+        f"fv AS ({_normal_fit('gh', 'litres', 'litres', key)})",
+        "last AS (SELECT " + key + ", max(month) AS month FROM gh GROUP BY " + key + ")",
+    ) + (
+        "SELECT " + key + ", step::INTEGER AS step, (last.month + to_months(step))::DATE AS month, "
+        "least(greatest(l100_c0 + l100_c1 * (fl.n - 1 + step) + l100_c2 * power(fl.n - 1 + step, 2), 0.0), 100.0) AS l100, "
+        "greatest(litres_c0 + litres_c1 * (fl.n - 1 + step) + litres_c2 * power(fl.n - 1 + step, 2), 0.0) AS litres, "
+        "greatest(litres_c0 + litres_c1 * (fl.n - 1 + step) + litres_c2 * power(fl.n - 1 + step, 2), 0.0) * price AS cost "
+        "FROM fl JOIN fv USING (" + key + ") JOIN last USING (" + key + "), price, "
+        "LATERAL (SELECT unnest(range(1, greatest(3, 12 - month(last.month)) + 1)) AS step)"
+    )
+
+
+UNIT_FORECASTS = _grouped_forecast("unit", "SELECT * FROM telemetry WHERE unit IS NOT NULL")
+MODEL_FORECASTS = _grouped_forecast(
+    "model", "SELECT telemetry.*, coalesce(f.model, 'HX-440') AS model FROM telemetry LEFT JOIN fleet f USING (unit)"
+)
+UNIT_DEVIATION_ALERTS = _with(
+    TELEMETRY, SCOPED,
+    "gh AS (SELECT unit, month, (row_number() OVER (PARTITION BY unit ORDER BY month) - 1)::INTEGER AS t, "
+    + _r("litres / km * 100", 2) + " AS l100 FROM (SELECT unit, date_trunc('month', ts)::DATE AS month, sum(litres) AS litres, "
+    "sum(km) AS km FROM telemetry WHERE unit IS NOT NULL AND ts IS NOT NULL AND km > 0 GROUP BY ALL))",
+    f"fl AS ({_normal_fit('gh', 'l100', 'l100', 'unit')})",
+    "sig AS (SELECT unit, stddev_pop(l100 - (l100_c0 + l100_c1 * t + l100_c2 * t * t)) AS sigma FROM gh JOIN fl USING (unit) GROUP BY unit)",
+    "ev AS (SELECT unit, arg_max(month, month) AS eval_month, arg_max(l100, month) AS actual FROM ("
+    + "SELECT unit, month, " + _r("sum(litres) / nullif(sum(km), 0) * 100", 2) + " AS l100 FROM scoped WHERE unit IS NOT NULL GROUP BY ALL) "
+    "GROUP BY unit)",
+    "earlier AS (SELECT gh.* FROM gh JOIN ev USING (unit) WHERE gh.month < ev.eval_month)",
+    f"refit AS ({_normal_fit('earlier', 'l100', 'e', 'unit')})",
+) + (
+    "SELECT unit, eval_month, actual, p AS predicted, actual - p AS deviation, CASE WHEN p = 0 THEN 0.0 ELSE (actual - p) / p * 100 END AS pct, "
+    "1.5 * sigma AS threshold, abs(actual - p) > 1.5 * sigma AS alert, CASE WHEN actual - p > 0 THEN 'above' ELSE 'below' END AS direction "
+    "FROM (SELECT ev.*, least(greatest(e_c0 + e_c1 * refit.n + e_c2 * refit.n * refit.n, 0.0), 100.0) AS p, sigma "
+    "FROM ev JOIN refit USING (unit) JOIN sig USING (unit) WHERE refit.n >= 3 AND ev.actual IS NOT NULL)"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -842,4 +887,7 @@ def oracle_queries() -> dict[str, str]:
         "price_scenario_costs": PRICE_SCENARIO_COSTS,
         "forecast_bands": FORECAST_BANDS,
         "deviation_alert": DEVIATION_ALERT,
+        "unit_forecasts": UNIT_FORECASTS,
+        "model_forecasts": MODEL_FORECASTS,
+        "unit_deviation_alerts": UNIT_DEVIATION_ALERTS,
     }

@@ -816,6 +816,46 @@ UNIT_DEVIATION_ALERTS = _with(
 )
 
 
+TELEMETRY_STREAM_MONTHLY = _with(TELEMETRY) + (
+    "SELECT unit, date_trunc('month', ts)::DATE AS month, count(*) AS readings, sum(litres) AS litres, sum(km) AS km, "
+    f"{_r('sum(litres) / nullif(sum(km), 0) * 100', 2)} AS l100 FROM telemetry WHERE unit IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"
+)
+SPEEDING_STREAM_EVENTS = INGEST_SPEED_EVENTS
+REFRESH_ALL_FEEDS = _with(TELEMETRY, SPEED, TRIPS, LOADS, SCORES, REPAIRS, PURCHASES) + " UNION ALL ".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS n_rows FROM {table}"
+    for name, table in (
+        ("ingest_telemetry", "telemetry"),
+        ("ingest_speed_events", "speed_events"),
+        ("ingest_trips", "trips"),
+        ("ingest_loads", "loads"),
+        ("ingest_driving_scores", "scores"),
+        ("ingest_repairs", "repairs"),
+        ("ingest_fuel_purchases", "purchases"),
+        ("fuel_price", "price"),
+    )
+)
+UNIT_SCORECARD = _with(
+    *_CHAIN, UNIT_TOTALS, REPAIRS, SCOPED_REPAIRS, SCOPED_TRIPS,
+    "spend AS (SELECT unit, sum(amount) AS spend, count(*) AS repairs FROM scoped_repairs GROUP BY unit)",
+    f"sev AS (SELECT unit, count(*) AS events, {_r('sum(excess)', 1)} AS severity FROM aligned_events GROUP BY unit)",
+    f"rate AS (SELECT unit, {_r('(count(*) - sum(loaded)) / count(*) * 100', 1)} AS empty_pct FROM scoped_trips WHERE unit IS NOT NULL GROUP BY unit)",
+) + (
+    "SELECT i.unit, i.model, i.idx AS index, CASE WHEN i.idx >= 105 THEN 'efficient' WHEN i.idx >= 95 THEN 'normal' "
+    "WHEN i.idx >= 85 THEN 'attention' ELSE 'critical' END AS class, u.l100, coalesce(sev.events, 0) AS events, "
+    "coalesce(sev.severity, 0.0) AS severity, coalesce(spend.spend, 0.0) AS spend, coalesce(spend.repairs, 0) AS repairs, rate.empty_pct "
+    "FROM indexed i LEFT JOIN unit_totals u USING (unit) LEFT JOIN sev USING (unit) LEFT JOIN spend USING (unit) LEFT JOIN rate USING (unit)"
+)
+UNIT_REPAIR_COST_PER_KM = _with(
+    TELEMETRY, SCOPED, UNIT_TOTALS, REPAIRS, SCOPED_REPAIRS, FLEET,
+    "u AS (SELECT ut.unit, coalesce(f.model, 'HX-440') AS model, ut.km, coalesce(s.spend, 0.0) AS spend, coalesce(s.repairs, 0) AS repairs "
+    "FROM unit_totals ut LEFT JOIN (SELECT unit, sum(amount) AS spend, count(*) AS repairs FROM scoped_repairs GROUP BY unit) s USING (unit) "
+    "LEFT JOIN fleet f USING (unit))",
+) + (
+    "SELECT unit, u.model, km, spend, repairs, spend * 1000 / nullif(km, 0) AS cost_per_1000km, "
+    "m.ms * 1000 / nullif(m.mk, 0) AS model_cost_per_1000km FROM u JOIN (SELECT model, sum(spend) AS ms, sum(km) AS mk FROM u GROUP BY model) m USING (model)"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -890,4 +930,9 @@ def oracle_queries() -> dict[str, str]:
         "unit_forecasts": UNIT_FORECASTS,
         "model_forecasts": MODEL_FORECASTS,
         "unit_deviation_alerts": UNIT_DEVIATION_ALERTS,
+        "telemetry_stream_monthly": TELEMETRY_STREAM_MONTHLY,
+        "speeding_stream_events": SPEEDING_STREAM_EVENTS,
+        "refresh_all_feeds": REFRESH_ALL_FEEDS,
+        "unit_scorecard": UNIT_SCORECARD,
+        "unit_repair_cost_per_km": UNIT_REPAIR_COST_PER_KM,
     }

@@ -11,6 +11,7 @@ import pytest
 from fleetlens.plans import jobs
 from fleetlens.plans.oracle import oracle_queries
 from fleetlens.sources.feeds import RAW_FEEDS
+from fleetlens.streaming import feeds as streams
 
 TABLES = RAW_FEEDS + ("fleet_units", "price_scenarios")
 
@@ -54,7 +55,8 @@ def _close(a, b):
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     path = str(data_dir / folder)
-    got = _sorted(getattr(jobs, name)(spark, path).collect())
+    job = getattr(jobs, name, None) or getattr(streams, name)
+    got = _sorted(job(spark, path).collect())
     expected = _sorted(_duck(path, oracle_queries()[name]))
     assert _close(got, expected), f"{name}: {len(got)} rows vs {len(expected)} expected; first diff " + str(
         next(((a, b) for a, b in zip(got, expected) if a != b), None)

@@ -856,6 +856,47 @@ UNIT_REPAIR_COST_PER_KM = _with(
 )
 
 
+MONTHLY_INDEX_HISTORY = _with(
+    TELEMETRY, SCOPED, SPEED, SCORES, TRIPS, LOADS, FLEET,
+    "sk AS (SELECT month AS sm, * FROM scoped)",
+    "ev_k AS (SELECT u.sm, e.unit, count(*) AS events, max(e.speed) AS max_speed, sum(e.excess) AS severity FROM speed_events e "
+    "JOIN (SELECT DISTINCT sm, unit FROM sk WHERE unit IS NOT NULL) u ON e.unit = u.unit AND date_trunc('month', e.ts) = u.sm GROUP BY 1, 2)",
+    "sc_k AS (SELECT m.sm, s.unit, avg(s.score::DECIMAL(38,9))::DOUBLE AS score FROM scores s JOIN (SELECT DISTINCT sm FROM sk) m ON s.month = m.sm GROUP BY 1, 2)",
+    "common_k AS (SELECT DISTINCT sm, month FROM sk WHERE l100 > 0 AND month IN (SELECT month FROM loads))",
+    "cmp_k AS (SELECT r.sm, r.unit, coalesce(t.tons, 0.0) AS tons, CASE WHEN coalesce(t.tons, 0.0) > 0 AND r.litres > 0 "
+    "THEN coalesce(t.tons, 0.0) * r.km / r.litres END AS tonkm FROM "
+    "(SELECT sm, unit, sum(km) AS km, sum(litres) AS litres FROM sk WHERE unit IS NOT NULL AND l100 > 0 AND (sm, month) IN (SELECT sm, month FROM common_k) GROUP BY 1, 2) r "
+    "LEFT JOIN (SELECT c.sm, l.unit, sum(l.tons) AS tons FROM loads l JOIN common_k c ON l.month = c.month GROUP BY 1, 2) t USING (sm, unit))",
+    "features AS (SELECT b.sm, b.unit, coalesce(f.model, 'HX-440') AS model, b.l100, b.km, coalesce(ev.severity, 0.0) AS severity, "
+    "coalesce(cmp.tons, 0.0) AS tons, cmp.tonkm, sc.score FROM "
+    "(SELECT sm, unit, avg(l100::DECIMAL(38,9))::DOUBLE AS l100, sum(km) AS km FROM sk WHERE unit IS NOT NULL AND l100 > 0 GROUP BY 1, 2) b "
+    "LEFT JOIN ev_k ev USING (sm, unit) LEFT JOIN sc_k sc USING (sm, unit) LEFT JOIN cmp_k cmp USING (sm, unit) LEFT JOIN fleet f USING (unit))",
+    f"""peer AS (
+  SELECT sm, model, count(*) FILTER (WHERE tonkm > 0) AS pool_n,
+         {_stats('tonkm', 'tk', 'tonkm > 0')},
+         {_stats('l100', 'rest', 'NOT coalesce(tonkm > 0, false)')},
+         {_stats('l100', 'fuel')}, {_stats('km', 'dist')}, {_stats('ln(1 + severity)', 'sev')}, {_stats('score', 'drv')}
+  FROM features GROUP BY sm, model
+)""",
+    "flag AS (SELECT sm, coalesce(bool_or(score IS NOT NULL AND tons > 0), false) AS scored_load FROM features GROUP BY sm)",
+    f"""scored AS (
+  SELECT f.sm, f.unit, f.model, f.score IS NOT NULL AS has_score,
+         CASE WHEN pool_n >= 2 AND coalesce(tonkm > 0, false) THEN {_peer('tonkm', 'tk', True, 0.10)}
+              WHEN pool_n >= 2 THEN {_peer('l100', 'rest', False, 0.05)}
+              ELSE {_peer('l100', 'fuel', False, 0.05)} END AS consumption_score,
+         CASE WHEN f.score IS NOT NULL THEN {_peer('f.score', 'drv', True, 0.05)} ELSE 1.0 END AS driving_score,
+         {_peer('km', 'dist', True, 0.05)} AS distance_score,
+         {_peer('ln(1 + severity)', 'sev', False, 0.30)} AS speed_score,
+         scored_load
+  FROM features f JOIN peer USING (sm, model) JOIN flag USING (sm)
+)""",
+    f"indexed AS (SELECT *, coalesce({_r(_WEIGHTED, 1)}, 100.0) AS idx FROM scored)",
+) + (
+    "SELECT sm AS month, unit, model, idx AS index, CASE WHEN idx >= 105 THEN 'efficient' WHEN idx >= 95 THEN 'normal' "
+    "WHEN idx >= 85 THEN 'attention' ELSE 'critical' END AS class FROM indexed"
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -935,4 +976,5 @@ def oracle_queries() -> dict[str, str]:
         "refresh_all_feeds": REFRESH_ALL_FEEDS,
         "unit_scorecard": UNIT_SCORECARD,
         "unit_repair_cost_per_km": UNIT_REPAIR_COST_PER_KM,
+        "monthly_index_history": MONTHLY_INDEX_HISTORY,
     }

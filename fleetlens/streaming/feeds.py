@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import month_start
@@ -70,43 +71,61 @@ def with_ratio(monthly: DataFrame) -> DataFrame:
     )
 
 
-def run_telemetry_monthly(spark: SparkSession, source: str, home: str, files_per_batch: int | None = None) -> DataFrame:
-    """Process every file available under ``source`` and return the current monthly table."""
+def _trigger(writer, every: str | None):
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
+def start_telemetry_monthly(
+    spark: SparkSession, source: str, home: str, files_per_batch: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Start the monthly telemetry stream; ``every`` (e.g. ``"1 minute"``) keeps it running.
+
+    Without ``every`` the query processes what is available and stops.
+    """
     store = TableStore(spark, f"{home}/tables")
     stream = I.clean_telemetry(read_stream(spark, source, "fuel_readings", files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store.write("telemetry_monthly", batch)
 
-    query = (
-        monthly_state(stream)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = monthly_state(stream).writeStream.outputMode("complete").option("checkpointLocation", f"{home}/checkpoint")
+    return _trigger(writer.foreachBatch(publish), every).start()
+
+
+def read_telemetry_monthly(spark: SparkSession, home: str) -> DataFrame:
+    """The current monthly table published by the stream under ``home``."""
+    store = TableStore(spark, f"{home}/tables")
     if store.latest("telemetry_monthly") is None:
         empty = spark.createDataFrame([], "unit string, month date, readings bigint, litres double, km double")
         return with_ratio(empty)
     return with_ratio(store.read("telemetry_monthly"))
 
 
-def run_speeding_events(spark: SparkSession, source: str, home: str, files_per_batch: int | None = None) -> DataFrame:
-    """Append the cleaned events of every file available under ``source``; return the table."""
-    table = f"{home}/table"
+def run_telemetry_monthly(spark: SparkSession, source: str, home: str, files_per_batch: int | None = None) -> DataFrame:
+    """Process every file available under ``source`` and return the current monthly table."""
+    start_telemetry_monthly(spark, source, home, files_per_batch).awaitTermination()
+    return read_telemetry_monthly(spark, home)
+
+
+def start_speeding_events(
+    spark: SparkSession, source: str, home: str, files_per_batch: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Start the speeding append stream; ``every`` keeps it running, otherwise it catches up and stops."""
     stream = I.clean_speed_events(read_stream(spark, source, "speed_alerts", files_per_batch))
-    query = (
+    writer = (
         stream.writeStream.outputMode("append")
         .format("parquet")
-        .option("path", table)
+        .option("path", f"{home}/table")
         .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return spark.read.schema(stream.schema).parquet(table)
+    return _trigger(writer, every).start()
+
+
+def run_speeding_events(spark: SparkSession, source: str, home: str, files_per_batch: int | None = None) -> DataFrame:
+    """Append the cleaned events of every file available under ``source``; return the table."""
+    start_speeding_events(spark, source, home, files_per_batch).awaitTermination()
+    schema = I.clean_speed_events(read_stream(spark, source, "speed_alerts")).schema
+    return spark.read.schema(schema).parquet(f"{home}/table")
 
 
 def telemetry_stream_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -101,3 +101,23 @@ def test_refresh_rejects_a_feed_without_readings(spark, data_dir):
     with pytest.raises(RuntimeError):
         write_cleaned(spark, root, store)
     assert store.latest("ingest_trips") is None
+
+
+def test_continuous_stream_picks_up_new_files(spark, data_dir):
+    src = str(data_dir / "sf0.001" / "speed_alerts.parquet")
+    paths = _split(src, tempfile.mkdtemp(prefix="parts-", dir="/tmp"), 2)
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    home = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    import shutil
+
+    shutil.copy(paths[0], landing)
+    query = feeds.start_speeding_events(spark, landing, home, every="1 second")
+    try:
+        query.processAllAvailable()
+        shutil.copy(paths[1], landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{home}/table")
+    batch = I.clean_speed_events(read_feed(spark, str(data_dir / "sf0.001"), "speed_alerts"))
+    assert got.count() == batch.count()

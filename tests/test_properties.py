@@ -169,3 +169,40 @@ def test_results_do_not_depend_on_partitioning(spark, sf):
     for a, b in zip(few[1], many[1]):
         assert a[:2] == b[:2] and a[8:] == b[8:]
         assert a[2:8] == pytest.approx(b[2:8], rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    "scope",
+    [
+        dict(year=2024, months=(3, 5)),
+        dict(year=2025, brands=("MERIDIA", "KORVAN")),
+        dict(year=2024, months=(12, 12), units=("RZ324VP", "AB081XI")),
+    ],
+)
+def test_explicit_scopes_match_a_plain_filter(spark, data_dir, scope):
+    import duckdb
+
+    from fleetlens.operators.scope import Scope
+    from fleetlens.plans.context import FleetData
+    from fleetlens.plans.warehouse import report_store
+
+    root = str(data_dir / "sf0.01")
+    store = report_store(spark, root)
+    d = FleetData(spark, root, scope=Scope(**scope), store=store)
+    def key(t):
+        return (t[0] is None, t[0] or "", t[1], t[2])
+
+    got = sorted(((r.unit, r.ts, r.km) for r in d.scoped.collect()), key=key)
+    tel = store.read("ingest_telemetry").toPandas()
+    con = duckdb.connect()
+    con.register("tel", tel)
+    lo, hi = scope.get("months", (1, 12))
+    cond = [f"year(ts) = {scope['year']}", f"month(ts) BETWEEN {lo} AND {hi}"]
+    if "brands" in scope:
+        cond.append("brand IN (" + ", ".join(f"'{b}'" for b in scope["brands"]) + ")")
+    else:
+        cond.append("brand IS NOT NULL")
+    if "units" in scope:
+        cond.append("unit IN (" + ", ".join(f"'{u}'" for u in scope["units"]) + ")")
+    expected = sorted(con.execute(f"SELECT unit, ts, km FROM tel WHERE {' AND '.join(cond)}").fetchall(), key=key)
+    assert got == expected and got

@@ -128,14 +128,18 @@ class FleetData:
     def effective_scope(self) -> SC.Scope:
         """The scope with its year fixed.
 
-        On the typed warehouse the latest year is looked up first (one
-        scalar from a scan of the ``ts`` column alone), so the year becomes a
+        On the typed warehouse the latest year is looked up first, from the
+        one-row bounds table written with the readings (or, for a warehouse
+        without it, a scan of the ``ts`` column alone), so the year becomes a
         literal range that Parquet filter pushdown uses to skip row groups of
         other years. On raw exports the year stays a lazy one-row join.
         """
         if self.scope.year is not None or self.store is None:
             return self.scope
-        latest = self.telemetry.agg(F.max("ts")).first()[0]
+        if self.store.latest("telemetry_bounds") is not None:
+            latest = self.store.read("telemetry_bounds").first()["last_ts"]
+        else:
+            latest = self.telemetry.agg(F.max("ts")).first()[0]
         return self.scope if latest is None else dataclasses.replace(self.scope, year=latest.year)
 
     @cached_property

@@ -23,8 +23,10 @@ from fleetlens.sources import ingest as I
 from fleetlens.sources.feeds import RAW_FEEDS, feed_path
 from fleetlens.sources.store import TableStore, shared_folder
 
-# Bumped whenever a cleaning rule changes, so older warehouses are not reused.
-CLEANING_VERSION = "3"
+# Bumped whenever a cleaning rule or the warehouse layout changes, so older warehouses are not reused.
+CLEANING_VERSION = "4"
+# One-row table with the readings' row count and first and last reading time.
+BOUNDS_TABLE = "telemetry_bounds"
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
@@ -70,8 +72,12 @@ def write_cleaned(spark: SparkSession, root: str, store: TableStore) -> dict[str
     """
     raw = FleetData(spark, root)
     written = {"ingest_telemetry": store.replace("ingest_telemetry", clustered(raw.telemetry))}
-    if written["ingest_telemetry"].isEmpty():
+    bounds = written["ingest_telemetry"].agg(
+        F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    if bounds.first()["n_rows"] == 0:
         raise RuntimeError("the readings table came out empty; the previous tables stay published")
+    store.replace(BOUNDS_TABLE, bounds)
     raw.telemetry = written["ingest_telemetry"]
     pending = {name: clustered(df) for name, df in raw.cleaned().items() if name not in written}
     with ThreadPoolExecutor(max_workers=len(pending)) as pool:
@@ -85,7 +91,7 @@ def write_cleaned(spark: SparkSession, root: str, store: TableStore) -> dict[str
 def report_store(spark: SparkSession, root: str) -> TableStore:
     """The warehouse of the current raw feeds, cleaning them first if it is not complete."""
     store = TableStore(spark, warehouse_path(spark, root))
-    if any(store.latest(t) is None for t in CLEANED_TABLES):
+    if any(store.latest(t) is None for t in CLEANED_TABLES + (BOUNDS_TABLE,)):
         write_cleaned(spark, root, store)
     return store
 

@@ -121,3 +121,24 @@ def test_continuous_stream_picks_up_new_files(spark, data_dir):
     got = spark.read.parquet(f"{home}/table")
     batch = I.clean_speed_events(read_feed(spark, str(data_dir / "sf0.001"), "speed_alerts"))
     assert got.count() == batch.count()
+
+
+def test_interrupted_load_is_never_read_and_rerun_is_identical(spark, data_dir):
+    from fleetlens.plans.warehouse import write_cleaned
+
+    root = str(data_dir / "sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    first = {name: rows(df) for name, df in write_cleaned(spark, root, store).items()}
+    # A load folder whose job stopped before committing: files but no completion marker.
+    spark.range(3).write.parquet(f"{store.warehouse}/ingest_trips/load=99999999999999999999-stopped")
+    import pathlib
+
+    (pathlib.Path(store.warehouse.replace("file:", "")) / "ingest_trips/load=99999999999999999999-stopped/_SUCCESS").unlink()
+    fresh = TableStore(spark, store.warehouse)
+    assert "stopped" not in fresh.complete_loads("ingest_trips")[-1]
+    again = {name: rows(df) for name, df in write_cleaned(spark, root, fresh).items()}
+    assert again == first
+    assert len(fresh.complete_loads("ingest_trips")) == 2

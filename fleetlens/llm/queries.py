@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from fleetlens.llm.decontaminate import benchmark_passages
 from fleetlens.llm.exact_copies import exact_copies, squeezed
 from fleetlens.llm.packing import pack, token_pieces
+from fleetlens.llm.pseudonyms import with_pseudonyms
+from fleetlens.llm.repeated_bytes import without_repeated_bytes
+from fleetlens.llm.repeated_lines import without_repeated_lines
 from fleetlens.llm.simhash import near_copies
+from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokens import tokenizer_file
 from fleetlens.llm.toxicity import learn_grammar, score_toxicity
+from fleetlens.llm.warc import read_records, write_archives
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +63,39 @@ def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the copy that stays, the number of copies and the text's digest."""
     found = exact_copies(_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.sha2(squeezed("text"), 256).alias("text_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back from them."""
+    found = read_records(*write_archives(_table(spark, root, "pages")))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_line_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier document has, and where these stood."""
+    found = without_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "text", F.size("removed_spans").alias("n_spans"), "removed_spans")
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of all documents, written to coded files and read back from them."""
+    docs = _table(spark, root, "documents")
+    found = read_token_files(*write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with pseudonyms for personal numbers, dates and addresses.
+
+    The key is the session's ``fleetlens.pseudonym.key``; results agree between runs that
+    share it.
+    """
+    key = spark.conf.get("fleetlens.pseudonym.key", "unset")
+    return with_pseudonyms(_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def repeated_byte_spans(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in 400-byte strings that occur elsewhere too."""
+    found = without_repeated_bytes(_table(spark, root, "documents").select("doc_id", "text"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

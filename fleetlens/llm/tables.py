@@ -130,3 +130,15 @@ def add_columns(
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names=schema.names)
 
     return df.mapInArrow(run, schema)
+
+
+def attach(docs: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with the columns of ``found`` (one row per id), NULL where it has none.
+
+    Only rows whose id may be in ``found`` are shuffled.
+    """
+    found = stored(found)
+    new = [F.lit(None).cast(f.dataType).alias(f.name) for f in found.schema if f.name != id_col]
+    checked = may_hold(docs, key_filter(found, id_col), id_col, flag="_maybe")
+    joined = checked.where("_maybe").join(found, id_col, "left").drop("_maybe")
+    return checked.where("NOT _maybe").drop("_maybe").select("*", *new).unionByName(joined)

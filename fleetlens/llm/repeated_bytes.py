@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.suffix_runs import front_coded, merged
-from fleetlens.llm.tables import FILTER_BITS, add_columns, as_bytes, attach, filter_bytes, holds, slot_filter, small_batches, stored
+from fleetlens.llm.tables import FILTER_BITS, add_columns, as_bytes, attach, filter_bytes, holds, key_filter, may_hold, slot_filter, small_batches, stored
 
 WINDOW = 400
 _CHOICE = 300  # positions of a window that may be its anchor
 _SUFFIX = WINDOW - _CHOICE + 1  # bytes from the anchor on that every window has
-_BLOCK = 64  # windows checked together
+_BLOCKS = (64, 8)  # windows checked together, first and where that does not settle them
 _SLOTS = (1 << FILTER_BITS) - 1
 
 
@@ -39,8 +39,12 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     n_windows = np.maximum(ends - starts - WINDOW + 1, 0)
     if not n_windows.sum():
         return np.empty((0, 4), np.int64)
-    eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(np.r_[data, np.zeros(7, np.uint8)], 8)).view(np.uint64).ravel()
-    hashes = eight * np.uint64(0x9E3779B97F4A7C15)
+    padded, words = np.concatenate([data, np.zeros(16, np.uint8)]), len(data) // 8 + 1
+    hashes = np.empty(8 * words, np.uint64)  # of the eight bytes from each position on
+    for k in range(8):
+        hashes[k::8] = padded[k : k + 8 * words].view(np.uint64)
+    hashes = hashes[: len(data)]
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     lowest, width = hashes, 1
@@ -132,25 +136,54 @@ def _slot(string: bytes) -> int:
     return xxhash.xxh3_64_intdigest(string) & _SLOTS
 
 
-def _blocks(text: bytes, ends: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[int, int, int, int, int, int, int, bytes]]:
-    """Blocks of windows around candidate anchors, cut at fixed distances from the anchor.
+#: (document, first window, last window, anchor, document start, document end)
+Place = tuple[int, int, int, int, int, int]
+#: A place's windows with the start and end of all their bytes, a seed that tells blocks and cuts at
+#: a document's ends apart, and the digest of the bytes that the block's windows have in common.
+Block = tuple[Place, int, int, int, bytes]
 
-    (document, first own window, last own window, start and end of the bytes of all windows
-    of the block, seed that tells blocks and cuts at a document's ends apart, document start,
-    digest of the bytes that the windows have in common).
-    """
+
+def _candidates(text: bytes, ends: np.ndarray, suffixes: np.ndarray) -> list[Place]:
+    """The windows of anchors whose suffix may be repeated."""
     starts = np.r_[0, ends[:-1]]
     found = anchors(np.frombuffer(text, np.uint8), ends)
     slots = np.array([_slot(text[a : a + _SUFFIX]) for a in found[:, 3].tolist()], np.int64)
-    found = found[holds(candidates, slots)]
-    limits = np.stack([starts[found[:, 0]], ends[found[:, 0]]], 1).tolist()
-    for (doc, first, last, anchor), (low, high) in zip(found.tolist(), limits, strict=True):
-        for block in range((anchor - last) // _BLOCK, (anchor - first) // _BLOCK + 1):
-            right = anchor - block * _BLOCK  # last window of the block
-            left = right - _BLOCK + 1
-            start, end = max(left, low), min(right + WINDOW, high)
-            seed = block << 20 | (start - left) << 10 | (right + WINDOW - end)
-            yield doc, max(first, left), min(last, right), start, end, seed, low, xxhash.xxh3_128_digest(text[right : left + WINDOW], block)
+    found = found[holds(suffixes, slots)]
+    return list(map(tuple, np.c_[found, starts[found[:, 0]], ends[found[:, 0]]].tolist()))
+
+
+def _cut(text: bytes, place: Place, width: int) -> Iterator[Block]:
+    """The place's windows in blocks of ``width``, cut at fixed distances from the anchor."""
+    doc, first, last, anchor, low, high = place
+    for block in range((anchor - last) // width, (anchor - first) // width + 1):
+        right = anchor - block * width  # last window of the block
+        left = right - width + 1
+        start, end = max(left, low), min(right + WINDOW, high)
+        seed = width << 40 | block << 20 | (start - left) << 10 | (right + WINDOW - end)
+        core = xxhash.xxh3_128_digest(text[right : left + WINDOW], width << 20 | block)
+        yield (doc, max(first, left), min(last, right), anchor, low, high), start, end, seed, core
+
+
+def _refined(text: bytes, ends: np.ndarray, suffixes: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[Block], list[tuple[int, int, int, int]]]:
+    """The blocks of the first width that ``levels`` does not cover, and strings to compare.
+
+    For each width, ``levels`` has filters of the cores that are repeated and of those that stand
+    in different surroundings. A block whose core occurs once has no repeated window. One with
+    the same surroundings everywhere is compared as a whole: (document, start, end, seed). The
+    others are cut finer, at last into single windows. What is done with a window depends on
+    its bytes alone, so equal windows always take the same way.
+    """
+    places, strings = _candidates(text, ends, suffixes), []
+    for level, width in enumerate(_BLOCKS):
+        blocks = [b for place in places for b in _cut(text, place, width)]
+        if level == len(levels):
+            return blocks, strings
+        slots = np.frombuffer(b"".join(b[-1] for b in blocks), "<i8").reshape(-1, 2)[:, 1] & _SLOTS
+        again, mixed = (holds(bits, slots).tolist() for bits in levels[level])
+        strings += [(b[0][0], *b[1:4]) for b, x, y in zip(blocks, again, mixed, strict=True) if x and not y]
+        places = [b[0] for b, x, y in zip(blocks, again, mixed, strict=True) if x and y]
+    strings += [(doc, w, w + WINDOW, 0) for doc, first, last, *_ in places for w in range(first, last + 1)]
+    return [], strings
 
 
 def _batches(docs: DataFrame, text_at: int, schema: str, rows: Callable[[bytes, np.ndarray, pa.Array], list[pa.Array]]) -> DataFrame:
@@ -172,43 +205,43 @@ def _repeated_strings(docs: DataFrame) -> DataFrame:
 
     Together they cover all bytes that some repeated window covers.
     """
-    spark = docs.sparkSession
-    candidates = spark.sparkContext.broadcast(_repeated_suffixes(docs, 1))
+    share = docs.sparkSession.sparkContext.broadcast
+    suffixes, levels = share(_repeated_suffixes(docs, 1)), []
+    slot = F.col("low").bitwiseAND(F.lit(_SLOTS)).alias("slot")
 
-    def shared(text: bytes, ends: np.ndarray, _: pa.Array) -> list[pa.Array]:
-        rows = [(core, xxhash.xxh3_64_intdigest(text[a:b], seed) >> 1) for *_, a, b, seed, _, core in _blocks(text, ends, candidates.value)]
-        return [*_halves([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.int64())]
+    def cores(text: bytes, ends: np.ndarray, _: pa.Array) -> list[pa.Array]:
+        blocks, _ = _refined(text, ends, suffixes.value, [x.value for x in levels])
+        whole = [xxhash.xxh3_64_intdigest(text[start:end], seed) >> 1 for _, start, end, seed, _ in blocks]
+        return [*_halves([b[-1] for b in blocks]), pa.array(whole, pa.int64())]
 
-    cores = _batches(docs, 1, "high bigint, low bigint, whole bigint", shared).groupBy("high", "low")
-    cores = stored(cores.agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1").select("low", "mixed"))
-    slot = F.col("low").bitwiseAND(F.lit(_SLOTS)).alias("slot")
-    again = spark.sparkContext.broadcast(filter_bytes(slot_filter(cores.select(slot))))
-    mixed = spark.sparkContext.broadcast(filter_bytes(slot_filter(cores.where("mixed").select(slot))))
+    for _ in _BLOCKS:
+        counted = _batches(docs, 1, "high bigint, low bigint, whole bigint", cores).groupBy("high", "low")
+        counted = counted.agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
+        counted = stored(counted.where("n > 1").select("low", "mixed"))
+        levels.append(share(tuple(filter_bytes(slot_filter(x.select(slot))) for x in (counted, counted.where("mixed")))))
 
     def strings(text: bytes, ends: np.ndarray, ids: pa.Array) -> list[pa.Array]:
-        """One string for a block whose every occurrence looks the same, else all its windows."""
-        blocks = list(_blocks(text, ends, candidates.value))
-        slots = np.frombuffer(b"".join(b[-1] for b in blocks), "<i8").reshape(-1, 2)[:, 1] & _SLOTS
-        doc_of, places, digests = [], [], []
-        for k, one_by_one in zip(*(x[holds(again.value, slots)].tolist() for x in (np.arange(len(slots)), holds(mixed.value, slots))), strict=True):
-            doc, first, last, start, end, seed, low, _ = blocks[k]
-            if one_by_one:
-                doc_of += [doc] * (last - first + 1)
-                places += [(w - low, WINDOW) for w in range(first, last + 1)]
-                digests += [xxhash.xxh3_128_digest(text[w : w + WINDOW]) for w in range(first, last + 1)]
-            else:
-                doc_of.append(doc)
-                places.append((start - low, end - start))
-                digests.append(xxhash.xxh3_128_digest(text[start:end], seed + 1))
-        start, length = np.array(places, np.int64).reshape(-1, 2).T
-        return [ids.take(pa.array(doc_of, pa.int64())), pa.array(np.ascontiguousarray(start)), pa.array(np.ascontiguousarray(length)), *_halves(digests)]
+        starts = np.r_[0, ends[:-1]]
+        _, found = _refined(text, ends, suffixes.value, [x.value for x in levels])
+        doc, start, end, _ = np.array(found, np.int64).reshape(-1, 4).T
+        digests = [xxhash.xxh3_128_digest(text[a:b], seed) for _, a, b, seed in found]
+        return [ids.take(pa.array(doc)), pa.array(start - starts[doc]), pa.array(end - start), *_halves(digests)]
 
     id_type = docs.schema[0].dataType.simpleString()
     found = stored(_batches(docs, 1, f"id {id_type}, start bigint, length bigint, high bigint, low bigint", strings))
     repeated = stored(found.groupBy("high", "low").count().where("count > 1").drop("count"))
+    found = may_hold(found, key_filter(repeated, "high", "low"), "high", "low", flag="maybe").where("maybe")
     return found.join(repeated, ["high", "low"]).select("id", "start", "length")
 
 
+def joined_spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Rows (start, end) of the ranges with those that touch or overlap joined."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate((starts + lengths)[order])
+    new = np.flatnonzero(np.r_[True, starts[1:] > reach[:-1]])
+    return np.stack([starts[new], np.r_[reach[new[1:] - 1], reach[-1:]]], 1)
+
+
 def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``kept`` (binary), ``n_bytes`` and ``removed_spans``.
 
@@ -224,18 +257,15 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text_at, strings_at = marked.columns.index(text_col), marked.columns.index("_strings")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        kept, sizes, removed = [], [], []
-        for text, found in zip(as_bytes(batch.column(text_at)), batch.column(strings_at).to_pylist(), strict=True):
-            spans: list[dict] = []
-            for start, end in sorted((s["start"], s["start"] + s["length"]) for s in found or ()):
-                if spans and start <= spans[-1]["past_last"]:
-                    spans[-1]["past_last"] = max(end, spans[-1]["past_last"])
-                else:
-                    spans.append({"first": start, "past_last": end})
-            cuts = zip([0, *(s["past_last"] for s in spans)], [*(s["first"] for s in spans), None], strict=True)
-            kept.append(b"".join(text[a:b] for a, b in cuts))
+        kept, sizes, removed = as_bytes(batch.column(text_at)), [], []
+        for k, found in enumerate(batch.column(strings_at)):
+            text, spans = kept[k], np.empty((0, 2), np.int64)
+            if found.is_valid:
+                spans = joined_spans(*(found.values.field(i).to_numpy() for i in range(2)))
+                cuts = zip([0, *spans[:, 1].tolist()], [*spans[:, 0].tolist(), None], strict=True)
+                kept[k] = b"".join(text[a:b] for a, b in cuts)
             sizes.append(len(text))
-            removed.append(spans)
+            removed.append([{"first": a, "past_last": b} for a, b in spans.tolist()])
         kind = pa.list_(pa.struct([("first", pa.int64()), ("past_last", pa.int64())]))
         return [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, kind)]
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 
-import re
+import numpy as np
 
-#: A space inside a run of white space, where cutting the text at spaces could change its tokens.
-_SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
+#: White space that a tokenizer may join, so that a cut inside it could change the tokens.
+_LONG_RUN = re.compile(r"\s\s(?:\s|\Z)")
+#: ASCII letters in lower case and white space as spaces, which word-level vocabularies do anyway.
+_PLAIN = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _CACHED_WORDS = 500_000
 
 
@@ -18,9 +21,9 @@ class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does on whole texts.
 
     Byte-level and word-level vocabularies split a text into words before merging, and a
-    word's ids do not depend on its neighbours. For those kinds a text is cut at spaces, each
-    part keeps the space before it, and the ids of parts are remembered. Other kinds, and
-    texts where a cut could fall inside a run of white space, are encoded whole.
+    word's ids do not depend on its neighbours. For those kinds a text is cut before spaces and
+    line ends, and the ids of parts are remembered. Other kinds, and texts where a cut could
+    fall inside a run of white space, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -40,23 +43,46 @@ class Encoder:
             and steps[0].get("invert") is True and r"[^\s\p{L}\p{N}]+" in steps[0]["pattern"].get("Regex", "")
         )
         self._ids: dict[str, bytes] = {}
+        self._mark = "\n" if self._by_bytes else " \x1f "  # between parts that are encoded in one go
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _cuts(self, text: str) -> bool:
-        return self._by_words or (self._by_bytes and not _SPACE_IN_RUN.search(text))
+    def _encode_parts(self, parts: list[str], at_once: int = 200) -> list[bytes]:
+        """The ids of each part; parts that hold no mark are joined by it, encoded, and split again."""
+        mark = self._tokenizer.encode(self._mark, add_special_tokens=False).ids
+        out: dict[str, bytes] = {}
+        plain = [p for p in parts if self._mark.strip(" ") not in p] if len(mark) == 1 else []
+        groups = [plain[k : k + at_once] for k in range(0, len(plain), at_once)]
+        for group, found in zip(groups, self._tokenizer.encode_batch_fast([self._mark.join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            cuts = np.flatnonzero(ids == mark[0])
+            if len(cuts) == len(group) - 1:
+                data, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
+                out.update(zip(group, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends, strict=False)), strict=True))
+        rest = [p for p in parts if p not in out]
+        out.update(zip(rest, self._encode(rest), strict=True))
+        return [out[p] for p in parts]
+
+    def _parts(self, text: str) -> list[str]:
+        """The text in parts that can be encoded apart."""
+        if self._by_words:
+            return ["", *text.encode(errors="replace").translate(_PLAIN).decode().split(" ")]
+        if self._by_bytes and not _LONG_RUN.search(text):
+            return text.replace("\n", " \n").split(" ")
+        return [text]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens; their strings are ordinary text."""
-        parts = [t.split(" ") if self._cuts(t) else [t] for t in texts]
+        parts = [self._parts(t) for t in texts]
         heads = self._encode([p[0] for p in parts])
         seen: set[str] = set()
         for p in parts:
             seen.update(p[1:])
         new = list(seen.difference(self._ids))
-        self._ids.update(zip(new, self._encode([" " + p for p in new]), strict=True))
+        spaced = [p if p[:1] == "\n" else " " + p for p in new]
+        self._ids.update(zip(new, self._encode_parts(spaced), strict=True))
         get = self._ids.__getitem__
         out = [head + b"".join(map(get, p[1:])) for head, p in zip(heads, parts, strict=True)]
         if len(self._ids) > _CACHED_WORDS:

@@ -30,10 +30,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sketch = {"_size": F.octet_length(body), "_head": F.xxhash64(F.substring(body, 1, head_chars))}
     sizes = docs.select(*[c.alias(n) for n, c in sketch.items()]).groupBy("_size", "_head").count()
     candidates = key_filter(sizes.where("count > 1"), "_size", "_head")
-    checked = may_hold(docs.withColumns(sketch), candidates, "_size", "_head", flag="_maybe").drop("_size", "_head")
+    checked = may_hold(docs.withColumns(sketch), candidates, "_size", "_head", flag="__maybe").drop("_size", "_head")
 
-    alone = checked.where(~F.col("_maybe")).drop("_maybe").withColumns({"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long")})
-    hashed = checked.where("_maybe").drop("_maybe").withColumn("_digest", F.sha2(body, 256))
+    alone = checked.where(~F.col("__maybe")).drop("__maybe").withColumns({"keep_id": F.col(id_col), "group_size": F.lit(1).cast("long")})
+    hashed = checked.where("__maybe").drop("__maybe").withColumn("_digest", F.sha2(body, 256))
     groups = hashed.groupBy("_digest").agg(F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     groups = stored(groups.where("group_size > 1"))
     grouped = hashed.join(groups, "_digest", "left").drop("_digest")

@@ -82,9 +82,9 @@ def without(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
     Only rows whose id may be among the dropped are shuffled.
     """
     dropped = stored(dropped.select(id_col))
-    checked = may_hold(docs, key_filter(dropped, id_col), id_col, flag="_maybe")
-    rest = checked.where("_maybe").join(dropped, id_col, "left_anti")
-    return checked.where("NOT _maybe").select(*docs.columns).union(rest.select(*docs.columns))
+    checked = may_hold(docs, key_filter(dropped, id_col), id_col, flag="__maybe")
+    rest = checked.where("__maybe").join(dropped, id_col, "left_anti")
+    return checked.where("NOT __maybe").select(*docs.columns).union(rest.select(*docs.columns))
 
 
 def filter_bytes(keys: DataFrame) -> np.ndarray:
@@ -139,6 +139,6 @@ def attach(docs: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
     """
     found = stored(found)
     new = [F.lit(None).cast(f.dataType).alias(f.name) for f in found.schema if f.name != id_col]
-    checked = may_hold(docs, key_filter(found, id_col), id_col, flag="_maybe")
-    joined = checked.where("_maybe").join(found, id_col, "left").drop("_maybe")
-    return checked.where("NOT _maybe").drop("_maybe").select("*", *new).unionByName(joined)
+    checked = may_hold(docs, key_filter(found, id_col), id_col, flag="__maybe")
+    joined = checked.where("__maybe").join(found, id_col, "left").drop("__maybe")
+    return checked.where("NOT __maybe").drop("__maybe").select("*", *new).unionByName(joined)

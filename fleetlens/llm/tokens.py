@@ -43,6 +43,7 @@ class Encoder:
             and steps[0].get("invert") is True and r"[^\s\p{L}\p{N}]+" in steps[0]["pattern"].get("Regex", "")
         )
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # what was remembered before _ids was last full
         self._mark = "\n" if self._by_bytes else " \x1f "  # between parts that are encoded in one go
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -80,13 +81,16 @@ class Encoder:
         seen: set[str] = set()
         for p in parts:
             seen.update(p[1:])
-        new = list(seen.difference(self._ids))
+        new = seen.difference(self._ids)
+        kept = new.intersection(self._older)
+        self._ids.update((p, self._older[p]) for p in kept)
+        new = list(new - kept)
         spaced = [p if p[:1] == "\n" else " " + p for p in new]
         self._ids.update(zip(new, self._encode_parts(spaced), strict=True))
         get = self._ids.__getitem__
         out = [head + b"".join(map(get, p[1:])) for head, p in zip(heads, parts, strict=True)]
         if len(self._ids) > _CACHED_WORDS:
-            self._ids = {p: self._ids[p] for p in seen}
+            self._older, self._ids = self._ids, {}
         return out
 
 

@@ -74,11 +74,11 @@ def write_archives(
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     large = pages.where(F.octet_length("payload") >= min_revisit)
     firsts = stored(large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    checked = may_hold(pages, key_filter(firsts, "digest"), "digest", flag="_maybe")
+    checked = may_hold(pages, key_filter(firsts, "digest"), "digest", flag="__maybe")
     first = F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")
     columns = ["page_id", "url", "payload", "digest"]
-    again = checked.where("_maybe").join(firsts, "digest", "left").select(*columns, first)
-    rows = checked.where("NOT _maybe").select(*columns, F.lit(None).cast(pages.schema["page_id"].dataType).alias("refers_to")).union(again)
+    again = checked.where("__maybe").join(firsts, "digest", "left").select(*columns, first)
+    rows = checked.where("NOT __maybe").select(*columns, F.lit(None).cast(pages.schema["page_id"].dataType).alias("refers_to")).union(again)
     schema = T.StructType([pages.schema["page_id"], *T.StructType.fromDDL(_INDEX).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

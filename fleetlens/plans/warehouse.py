@@ -30,7 +30,7 @@ BOUNDS_TABLE = "telemetry_bounds"
 
 
 def source_fingerprint(spark: SparkSession, root: str) -> str:
-    """Hash of the size and modification time of every raw feed under ``root``."""
+    """Hash of the names, sizes and modification times of the files of every raw feed under ``root``."""
     sc = spark.sparkContext
     jvm = sc._jvm
     conf = sc._jsc.hadoopConfiguration()
@@ -39,9 +39,12 @@ def source_fingerprint(spark: SparkSession, root: str) -> str:
         path = jvm.org.apache.hadoop.fs.Path(feed_path(root, name))
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            status = fs.getFileStatus(path)
-            size = fs.getContentSummary(path).getLength()
-            parts.append(f"{name}:{size}:{status.getModificationTime()}")
+            files = fs.listFiles(path, True)
+            found = []
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+            parts.append(f"{name}:{sorted(found)}")
         else:
             parts.append(f"{name}:absent")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
@@ -71,12 +74,12 @@ def write_cleaned(spark: SparkSession, root: str, store: TableStore) -> dict[str
     table as read back from its new load.
     """
     raw = FleetData(spark, root)
+    if raw.telemetry.isEmpty():
+        raise RuntimeError("the readings table came out empty; the previous tables stay published")
     written = {"ingest_telemetry": store.replace("ingest_telemetry", clustered(raw.telemetry))}
     bounds = written["ingest_telemetry"].agg(
         F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    if bounds.first()["n_rows"] == 0:
-        raise RuntimeError("the readings table came out empty; the previous tables stay published")
     store.replace(BOUNDS_TABLE, bounds)
     raw.telemetry = written["ingest_telemetry"]
     pending = {name: clustered(df) for name, df in raw.cleaned().items() if name not in written}

@@ -33,12 +33,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-# Newest complete load seen per (warehouse, table) in this process. A complete
-# load never changes, so a cached path stays valid; newer loads written by
-# this process replace their entry.
-_LATEST: dict[tuple[str, str], str] = {}
-
-
 class TableStore:
     """Read and replace whole tables under one warehouse folder."""
 
@@ -66,13 +60,9 @@ class TableStore:
         return sorted(loads, key=lambda p: p.rsplit("/", 1)[-1])
 
     def latest(self, table: str) -> str | None:
-        key = (self.warehouse, table)
-        if key not in _LATEST:
-            loads = self.complete_loads(table)
-            if not loads:
-                return None
-            _LATEST[key] = loads[-1]
-        return _LATEST[key]
+        """Path of the newest complete load, listed anew so that other processes' loads are seen."""
+        loads = self.complete_loads(table)
+        return loads[-1] if loads else None
 
     def read(self, table: str) -> DataFrame:
         path = self.latest(table)
@@ -85,7 +75,6 @@ class TableStore:
         load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.warehouse}/{table}/{LOAD_PREFIX}{load_id}"
         df.write.mode("errorifexists").parquet(path)
-        _LATEST[(self.warehouse, table)] = path
         return path
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:

@@ -40,8 +40,12 @@ def _stream_home(spark: SparkSession, source: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, source: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a feed's Parquet files from ``source`` (a file or a folder of files)."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[feed])
+    """Stream a feed's Parquet files from ``source`` (a file or a folder of files).
+
+    Files count whatever their age: Spark would otherwise skip those a week older than the
+    newest. The stream's list of files seen therefore grows with the landing folder.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[feed]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm

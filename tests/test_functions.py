@@ -11,7 +11,6 @@ from fleetlens.functions import dates as D
 from fleetlens.functions import text as X
 from fleetlens.functions.numeric import round_even
 from fleetlens.functions.peer import with_peer_score
-from fleetlens.functions.ranking import number_distributed
 
 
 def one_col(spark, values, name="v"):
@@ -110,16 +109,30 @@ def test_peer_score_members_only(spark):
     assert got["c"] is None and got["a"] < 1.0 < got["b"]
 
 
-def test_distributed_numbering_matches_a_sort(spark):
-    import random
+@pytest.mark.parametrize("partitions", [4, 200])
+def test_numbering_of_a_large_table_matches_a_sort(spark, partitions):
+    """Rows beyond what a range sample holds, with columns that are not sort keys."""
+    from fleetlens.functions.ranking import number_with_copies
 
-    random.seed(7)
-    data = [(i, random.choice([None, *range(50)])) for i in range(2000)]
-    df = spark.createDataFrame(data, "id long, v int")
-    numbered = number_distributed(df, [F.col("v").desc_nulls_last(), F.col("id").asc()], partitions=5)
-    got = [(r.position, r.id) for r in numbered.collect()]
-    expected = sorted(data, key=lambda t: (t[1] is None, -(t[1] or 0), t[0]))
-    assert sorted(got) == [(i + 1, t[0]) for i, t in enumerate(expected)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        df = spark.range(300_000).select(F.col("id"), F.pmod(F.xxhash64("id"), F.lit(5000)).alias("day"), F.repeat(F.lit("x"), 20).alias("note"))
+        numbered = number_with_copies(df, [F.col("day").desc(), F.col("id").asc()])
+        rows = numbered.select("position", "day", "id").toPandas().sort_values("position")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert rows.position.tolist() == list(range(1, 300_001))
+    assert rows.id.tolist() == rows.sort_values(["day", "id"], ascending=[False, True]).id.tolist()
+
+
+def test_equal_speeding_totals_rank_by_unit(spark):
+    from fleetlens.operators.speeding import unit_speeding
+
+    parts = [0.1, 0.2, 0.3, 7.7, 1e-3]
+    rows = [("B", 90.0, x) for x in parts] + [("A", 90.0, x) for x in reversed(parts)]
+    got = unit_speeding(spark.createDataFrame(rows, "unit string, speed double, excess double").coalesce(1)).collect()
+    assert len({r.severity for r in got}) == 1
 
 
 def test_header_rules_map_spanish_exports():

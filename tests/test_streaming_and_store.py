@@ -78,6 +78,24 @@ def test_speeding_stream_appends_each_row_once(spark, data_dir):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_streams_count_files_that_land_with_an_old_date(spark, data_dir):
+    import os
+    import shutil
+    import time
+
+    for feed, run in (("speed_alerts", feeds.run_speeding_events), ("fuel_readings", feeds.run_telemetry_monthly)):
+        src = str(data_dir / "sf0.001" / f"{feed}.parquet")
+        new, old = _split(src, tempfile.mkdtemp(prefix="parts-", dir="/tmp"), 2)
+        landing, home = (tempfile.mkdtemp(prefix=x, dir="/tmp") for x in ("landing-", "stream-"))
+        shutil.copy(new, landing)
+        run(spark, landing, home)
+        copy = shutil.copy(old, landing)
+        os.utime(copy, (time.time() - 21 * 86400,) * 2)
+        got = run(spark, landing, home)
+        whole = run(spark, src, tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+        assert got.count() == whole.count() and got.exceptAll(whole.select(got.columns)).isEmpty(), feed
+
+
 def test_store_publishes_whole_loads(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="wh-", dir=shared_folder(spark).replace("file:", "")))
     first = spark.range(5).withColumnRenamed("id", "x")
@@ -98,8 +116,10 @@ def test_refresh_rejects_a_feed_without_readings(spark, data_dir):
         spark.read.parquet(str(data_dir / "sf0.001" / f"{name}.parquet")).write.parquet(f"{root}/{name}.parquet")
     spark.read.parquet(str(data_dir / "sf0.001" / "fuel_readings.parquet")).limit(0).write.parquet(f"{root}/fuel_readings.parquet")
     store = TableStore(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    store.replace("ingest_telemetry", spark.range(3))
     with pytest.raises(RuntimeError):
         write_cleaned(spark, root, store)
+    assert store.read("ingest_telemetry").count() == 3
     assert store.latest("ingest_trips") is None
 
 

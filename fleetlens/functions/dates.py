@@ -48,6 +48,8 @@ ISO_DATE = Layout(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 1, 2, 3)
 MONTH_FIRST = Layout(r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", 3, 1, 2)
 # m/d/yyyy, month first, for score sheets that fail the day-first reading.
 MONTH_FIRST_LOOSE = Layout(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2)
+# d/m/yyyy without a time.
+DAY_FIRST_DATE = Layout(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1)
 # yyyy-mm, a month.
 YEAR_MONTH = Layout(r"^([0-9]{4})-([0-9]{2})$", 1, 2)
 
@@ -57,7 +59,7 @@ SPEED_LAYOUTS = (DAY_FIRST_TIMED, ISO)
 TRIP_LAYOUTS = (ISO, MONTH_FIRST)
 REPAIR_LAYOUTS = (DAY_FIRST_HM, ISO_DATE)
 FUEL_LAYOUTS = (DAY_FIRST,)
-SCORE_MONTH_LAYOUTS = (YEAR_MONTH, ISO_DATE, DAY_FIRST, MONTH_FIRST_LOOSE)
+SCORE_MONTH_LAYOUTS = (YEAR_MONTH, ISO_DATE, DAY_FIRST_DATE, MONTH_FIRST_LOOSE)
 
 
 def date_text(c: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numeric import exact_avg, round_even, tonkm
+from fleetlens.functions.numeric import exact_avg, exact_sum, round_even, tonkm
 from fleetlens.functions.ranking import number_small
 
 # Fleet empty-trip rating thresholds, in percent of trips.
@@ -182,7 +182,7 @@ def load_pivot(loads: DataFrame) -> DataFrame:
     list); it is attached to every unit as one small array and exploded.
     """
     months = loads.agg(F.array_sort(F.collect_set("month")).alias("_months"))
-    units = loads.groupBy("unit").agg(F.sum("tons").alias("total"))
+    units = loads.groupBy("unit").agg(exact_sum(F.col("tons")).alias("total"))
     units = number_small(units, [F.col("total").desc(), F.col("unit").asc()])
     grid = units.crossJoin(F.broadcast(months)).select("unit", "total", "rank", F.explode("_months").alias("month"))
     cells = loads.groupBy("unit", "month").agg(F.sum("tons").alias("tons"))

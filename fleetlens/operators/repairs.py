@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.numeric import exact_sum
 from fleetlens.functions.ranking import number_small, number_with_copies
 from fleetlens.operators.scope import assign_model
 
 
 def repair_spend(scoped_repairs: DataFrame, fleet: DataFrame) -> DataFrame:
     """Spend and repair count per unit, with model; highest spender first."""
-    per_unit = scoped_repairs.groupBy("unit").agg(F.sum("amount").alias("spend"), F.count("*").alias("repairs"))
+    per_unit = scoped_repairs.groupBy("unit").agg(exact_sum(F.col("amount")).alias("spend"), F.count("*").alias("repairs"))
     per_unit = number_small(assign_model(per_unit, fleet), [F.col("spend").desc(), F.col("unit").asc()])
     return per_unit.select("rank", "unit", "model", "spend", F.col("repairs").cast("long").alias("repairs"))
 

@@ -125,10 +125,11 @@ def align_speed_events(events: DataFrame, scoped: DataFrame, keys: Sequence[str]
     keys = list(keys)
     ev = events.withColumn("_month", month_start(F.col("ts")))
     months = scoped_months(scoped, keys).withColumnRenamed("month", "_month")
+    # The calendar bounds the month list, so it is broadcast and no month becomes a hot key.
     # Month first: each calendar month maps to the few scopes that cover it,
     # then the (scope, unit) pairs keep only the scoped units.
     return (
-        ev.join(months, on="_month", how="inner")
+        ev.join(F.broadcast(months), on="_month", how="inner")
         .join(scoped_units(scoped, keys), on=keys + ["unit"], how="inner")
         .drop("_month")
     )

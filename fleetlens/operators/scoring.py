@@ -277,16 +277,16 @@ def index_podium(index: DataFrame, k: int = 5) -> DataFrame:
     fleet = number_small(fleet, order).withColumn("board", F.lit("fleet"))
     size = index.agg(F.count("*").alias("_size"))
     fleet = fleet.crossJoin(F.broadcast(size))
-    w = Window.partitionBy("model")
+    sizes = index.groupBy(F.col("model").alias("board")).agg(F.count("*").alias("_size"))
     models = index.select(
         F.col("model").alias("board"),
-        F.row_number().over(w.orderBy(*order)).cast("int").alias("rank"),
-        F.count("*").over(w).alias("_size"),
+        F.row_number().over(Window.partitionBy("model").orderBy(*order)).cast("int").alias("rank"),
         "unit",
         "index",
         "class",
     )
-    boards = fleet.select("board", "rank", "_size", "unit", "index", "class").unionByName(models)
+    models = models.filter(F.col("rank") <= k).join(sizes, on="board")
+    boards = fleet.select("board", "rank", "_size", "unit", "index", "class").unionByName(models.select("board", "rank", "_size", "unit", "index", "class"))
     return boards.filter((F.col("rank") <= k) & (F.col("_size") >= k)).drop("_size")
 
 

@@ -14,7 +14,7 @@ import numpy as np
 _LONG_RUN = re.compile(r"\s\s(?:\s|\Z)")
 #: ASCII letters in lower case and white space as spaces, which word-level vocabularies do anyway.
 _PLAIN = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 400_000
 
 
 class Encoder:

@@ -62,6 +62,35 @@ def fit(history: DataFrame, keys: Sequence[str], targets: Sequence[str], t: str
     return out.withColumn("n", F.col("n").cast("int"))
 
 
+def fit_each_prefix(history: DataFrame, keys: Sequence[str], y: str, t: str = "t") -> DataFrame:
+    """Add to every row the fit of its group's rows up to and including it, as ``fit`` gives it.
+
+    The sums that a fit needs follow from running sums of y, t*y and t^2*y, so
+    all refits of a series take one pass over it. Needs ``t = 0..n-1`` without gaps.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(t)
+    at = F.col(t).cast("double")
+    sums = history.withColumns(
+        {
+            "n": F.col(t) + 1,
+            "_s0": F.sum(y).over(so_far),
+            "_s1": F.sum(at * F.col(y)).over(so_far),
+            "_s2": F.sum(at * at * F.col(y)).over(so_far),
+        }
+    )
+    n = F.col("n").cast("double")
+    c, k = (n - 1.0) / 2.0, (n * n - 1.0) / 12.0
+    s0, s1, s2 = F.col("_s0"), F.col("_s1"), F.col("_s2")
+    spp = n * (n * n - 1.0) * (n * n - 4.0) / 180.0
+    return sums.withColumns(
+        {
+            f"{y}_b0": s0 / n,
+            f"{y}_b1": F.coalesce(F.try_divide(s1 - c * s0, n * k), F.lit(0.0)),
+            f"{y}_b2": F.coalesce(F.try_divide(s2 - 2.0 * c * s1 + (c * c - k) * s0, spp), F.lit(0.0)),
+        }
+    ).drop("_s0", "_s1", "_s2")
+
+
 def predict(y: str, at: Column) -> Column:
     """Value of target y's fitted polynomial at position ``at``; needs the columns of ``fit``."""
     nd = F.col("n").cast("double")

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import trend
@@ -31,6 +31,9 @@ ALERT_SIGMAS = 1.5
 MIN_HORIZON = 3
 # Bounds of a plausible l100 forecast.
 L100_BOUNDS = (0.0, 100.0)
+# Months ahead that the backtest checks, and the fewest known months it forecasts from.
+BACKTEST_STEPS = 3
+BACKTEST_MIN_MONTHS = 3
 
 TREND_COLUMNS = (
     "n_months", "degree", "l100_c0", "l100_c1", "l100_c2", "litres_c0", "litres_c1", "litres_c2", "r2", "sigma",
@@ -154,3 +157,25 @@ def price_scenarios(forecast_rows: DataFrame, price: DataFrame, scenarios: DataF
         round_even(alt, 2).alias("scenario_cost_m"),
         round_even(alt - base, 2).alias("diff_m"),
     )
+
+
+def backtest(history: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Errors of past l100 forecasts per series and step, beside those of repeating the last known month.
+
+    Every month from the third on is taken as the last one known; the trend is
+    refitted to the months up to it and compared with the calendar months that follow.
+    """
+    by = list(by)
+    ahead = Window.partitionBy(*by).orderBy("t")
+    later = F.array(*[F.lead(F.struct("month", "l100"), k).over(ahead) for k in range(1, BACKTEST_STEPS + 1)])
+    known = trend.fit_each_prefix(history.withColumn("_later", later), by, "l100").filter(F.col("n") >= BACKTEST_MIN_MONTHS)
+    tests = known.withColumn("_next", F.explode("_later")).withColumn("step", F.months_between("_next.month", "month").cast("int"))
+    tests = tests.filter(F.col("step").between(1, BACKTEST_STEPS))
+    actual = F.col("_next.l100")
+    error = clip(trend.predict("l100", F.col("n") - 1 + F.col("step")), *L100_BOUNDS) - actual
+    return tests.groupBy(*by, "step").agg(
+        F.count("*").alias("tests"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("l100") - actual)).alias("naive_mae"),
+    )

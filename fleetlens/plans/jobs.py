@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import consumption as C
 from fleetlens.operators import forecasting as FC
+from fleetlens.operators import fuel_analysis as FA
 from fleetlens.operators import loads as L
 from fleetlens.operators import quality as Q
 from fleetlens.operators import repairs as R
@@ -582,3 +583,45 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     d = _raw(spark, root)
     return Q.duplicate_rows_report({name: d.raw(name) for name in RAW_FEEDS})
 
+
+# Fuel analysis -----------------------------------------------------------------------------
+
+
+def fuel_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Diesel bought on cards against litres burned, per unit and month; written as a table.
+
+    Diesel purchases without a readable date or volume are set aside in a table of their own.
+    """
+    d = _data(spark, root)
+    purchases = publish(spark, root, "diesel_purchases", FA.diesel_purchases(d.raw("fuel_card_log")))
+    publish(spark, root, "unreadable_diesel_purchases", purchases.filter("NOT usable"))
+    return publish(spark, root, "fuel_reconciliation", FA.fuel_reconciliation(purchases, d.telemetry))
+
+
+def repair_fuel_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Consumption in the 30 days before and after each repair."""
+    d = _data(spark, root)
+    return FA.repair_fuel_effect(d.repairs, d.telemetry)
+
+
+def speeding_fuel_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Extra fuel and cost of each unit's speeding days."""
+    d = _data(spark, root)
+    return FA.speeding_fuel_cost(d.speed_events, d.telemetry, d.price)
+
+
+def yearly_fuel_change(spark: SparkSession, root: str) -> DataFrame:
+    """Why each unit's fuel use changed since the year before."""
+    return FA.yearly_fuel_change(_data(spark, root).telemetry)
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of past consumption forecasts of the fleet, each model and each unit."""
+    d = _data(spark, root)
+    series = {
+        "fleet": d.telemetry.withColumn("name", F.lit("fleet")),
+        "model": SC.assign_model(d.telemetry, d.fleet).withColumn("name", F.col("model")),
+        "unit": d.telemetry.filter(F.col("unit").isNotNull()).withColumn("name", F.col("unit")),
+    }
+    found = [FC.backtest(C.monthly_history(rows, ("name",)), ("name",)).select(F.lit(level).alias("level"), "*") for level, rows in series.items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])

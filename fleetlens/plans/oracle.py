@@ -897,6 +897,76 @@ MONTHLY_INDEX_HISTORY = _with(
 )
 
 
+FUEL_RECONCILIATION = _with(TELEMETRY).rstrip() + f""", receipts AS (
+  SELECT DISTINCT receipt_id, {_key('plate')} AS unit, {_ts('purchase_date', _DAY_FIRST, 3, 2, 1, 5, 6, 8)} AS ts,
+         {_money('volume')} AS volume, coalesce({_money('total')}, 0.0) AS total
+  FROM fuel_card_log WHERE upper(trim(fuel_type)) IN ('G2', 'G3')
+),
+moves AS (
+  SELECT unit, ts, volume AS bought, total AS spent, 0.0 AS burned FROM receipts WHERE ts IS NOT NULL AND volume > 0
+  UNION ALL SELECT unit, ts, 0.0, 0.0, litres FROM telemetry WHERE ts IS NOT NULL
+),
+m AS (SELECT unit, date_trunc('month', ts)::DATE AS month, sum(bought) AS bought, sum(spent) AS spent, sum(burned) AS burned FROM moves GROUP BY ALL)
+SELECT *, bought - burned AS gap,
+       (SELECT sum(e.bought - e.burned) FROM m e WHERE e.unit IS NOT DISTINCT FROM m.unit AND e.month <= m.month) AS running_gap
+FROM m"""
+REPAIR_FUEL_EFFECT = _with(TELEMETRY, REPAIRS) + """, one AS (SELECT DISTINCT order_id, unit, ts::DATE AS day, amount FROM repairs WHERE ts IS NOT NULL),
+sums AS (
+  SELECT order_id, one.unit, day, amount,
+         coalesce(sum(km) FILTER (t.ts::DATE < day), 0.0) AS bk, sum(litres) FILTER (t.ts::DATE < day) AS bl,
+         coalesce(sum(km) FILTER (t.ts::DATE > day), 0.0) AS ak, sum(litres) FILTER (t.ts::DATE > day) AS al
+  FROM one LEFT JOIN telemetry t ON t.unit = one.unit AND abs(date_diff('day', day, t.ts::DATE)) BETWEEN 1 AND 30
+  GROUP BY ALL
+)
+SELECT order_id, unit, day, amount, bk, bl / nullif(bk, 0) * 100, ak, al / nullif(ak, 0) * 100,
+       al / nullif(ak, 0) * 100 - bl / nullif(bk, 0) * 100
+FROM sums"""
+SPEEDING_FUEL_COST = _with(TELEMETRY, SPEED, PURCHASES) + """, marked AS (
+  SELECT *, EXISTS (SELECT 1 FROM speed_events e WHERE e.unit = t.unit AND e.ts::DATE = t.ts::DATE) AS fast
+  FROM telemetry t WHERE unit IS NOT NULL AND ts IS NOT NULL
+),
+u AS (
+  SELECT unit, count(DISTINCT ts::DATE) FILTER (fast) AS fast_days, count(DISTINCT ts::DATE) FILTER (NOT fast) AS other_days,
+         sum(km) FILTER (fast) AS fk, sum(litres) FILTER (fast) / nullif(sum(km) FILTER (fast), 0) * 100 AS fl,
+         sum(km) FILTER (NOT fast) AS ok, sum(litres) FILTER (NOT fast) / nullif(sum(km) FILTER (NOT fast), 0) * 100 AS ol
+  FROM marked GROUP BY unit
+)
+SELECT unit, fast_days, other_days, fk, fl, ol, (fl - ol) * fk / 100, (fl - ol) * fk / 100 * price FROM u, price WHERE fk > 0 AND ok > 0"""
+YEARLY_FUEL_CHANGE = _with(TELEMETRY) + """, d AS (SELECT unit, year(ts) AS y, month(ts) AS m, km, litres FROM telemetry WHERE ts IS NOT NULL),
+latest AS (SELECT max(y) AS y FROM d),
+u AS (
+  SELECT unit, coalesce(sum(km) FILTER (y < (FROM latest)), 0.0) AS kb, coalesce(sum(km) FILTER (y = (FROM latest)), 0.0) AS kn,
+         coalesce(sum(litres) FILTER (y < (FROM latest)), 0.0) AS lb, coalesce(sum(litres) FILTER (y = (FROM latest)), 0.0) AS ln
+  FROM d
+  WHERE y >= (FROM latest) - 1 AND m IN (SELECT m FROM d WHERE y = (FROM latest)) AND m IN (SELECT m FROM d WHERE y = (FROM latest) - 1)
+  GROUP BY unit
+)
+SELECT unit, kb, kn, lb, ln, ln - lb, CASE WHEN kb > 0 AND kn > 0 THEN (kn - kb) * lb / kb ELSE 0 END,
+       CASE WHEN kb > 0 AND kn > 0 THEN ln - kn * lb / kb ELSE 0 END, CASE WHEN kb > 0 AND kn > 0 THEN 0 ELSE ln - lb END
+FROM u"""
+FORECAST_BACKTEST = _with(
+    TELEMETRY, FLEET,
+    """series AS (
+  SELECT 'fleet' AS level, 'fleet' AS name, * FROM telemetry
+  UNION ALL SELECT 'model', coalesce(f.model, 'HX-440'), t.* FROM telemetry t LEFT JOIN fleet f USING (unit)
+  UNION ALL SELECT 'unit', unit, * FROM telemetry WHERE unit IS NOT NULL
+)""",
+    f"""months AS (
+  SELECT level, name, month, row_number() OVER (PARTITION BY level, name ORDER BY month) - 1 AS t, {_r('litres / km * 100', 2)} AS l100
+  FROM (SELECT level, name, date_trunc('month', ts)::DATE AS month, sum(litres) AS litres, sum(km) AS km
+        FROM series WHERE ts IS NOT NULL AND km > 0 GROUP BY ALL)
+)""",
+    "known AS (SELECT a.level, a.name, a.month, a.l100 AS last_l100, b.t, b.l100 FROM months a JOIN months b ON a.level = b.level AND a.name = b.name AND b.t <= a.t WHERE a.t >= 2)",
+    f"refits AS ({_normal_fit('known', 'l100', 'l100', 'level, name, month, last_l100')})",
+    """tests AS (
+  SELECT r.level, r.name, step::INTEGER AS step, last_l100 - m.l100 AS naive,
+         least(greatest(l100_c0 + l100_c1 * (n - 1 + step) + l100_c2 * power(n - 1 + step, 2), 0.0), 100.0) - m.l100 AS error
+  FROM refits r, range(1, 4) s(step), months m
+  WHERE m.level = r.level AND m.name = r.name AND m.month = r.month + to_months(step::INTEGER)
+)""",
+) + "SELECT level, name, step, count(*), avg(abs(error)), avg(error), avg(abs(naive)) FROM tests GROUP BY ALL"
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL over the raw feeds."""
     return {
@@ -977,4 +1047,9 @@ def oracle_queries() -> dict[str, str]:
         "unit_scorecard": UNIT_SCORECARD,
         "unit_repair_cost_per_km": UNIT_REPAIR_COST_PER_KM,
         "monthly_index_history": MONTHLY_INDEX_HISTORY,
+        "fuel_reconciliation": FUEL_RECONCILIATION,
+        "repair_fuel_effect": REPAIR_FUEL_EFFECT,
+        "speeding_fuel_cost": SPEEDING_FUEL_COST,
+        "yearly_fuel_change": YEARLY_FUEL_CHANGE,
+        "forecast_backtest": FORECAST_BACKTEST,
     }

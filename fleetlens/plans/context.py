@@ -14,7 +14,7 @@ typed, compact Parquet many times pays off.
 from __future__ import annotations
 
 import dataclasses
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ from fleetlens.operators import scope as SC
 from fleetlens.operators.loads import load_rows, trip_rows
 from fleetlens.operators.scoring import unit_month_summary
 from fleetlens.sources import ingest as I
-from fleetlens.sources.feeds import read_feed
+from fleetlens.sources.exports import read_layouts
+from fleetlens.sources.feeds import feed_path, read_feed
 from fleetlens.sources.store import TableStore
 
 # Cleaned tables and the ingest job that writes each.
@@ -56,6 +57,14 @@ class FleetData:
     def raw(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.root, name, self.fmt)
 
+    def layouts(self, name: str) -> list[DataFrame]:
+        """The raw feed, apart for each header layout of its CSV exports, without the columns these lack."""
+        return read_layouts(self.spark, feed_path(self.root, name, self.fmt), name) if self.fmt == "csv" else [self.raw(name)]
+
+    @cached_property
+    def _trip_sheets(self) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(I.with_status, self.layouts("route_sheets")))
+
     def _stored_or(self, table: str, build) -> DataFrame:
         """The stored cleaned table when a store is attached, else the plan that cleans the raw feed."""
         return self.store.read(table) if self.store is not None else build()
@@ -64,7 +73,7 @@ class FleetData:
 
     @cached_property
     def telemetry(self) -> DataFrame:
-        return self._stored_or("ingest_telemetry", lambda: I.clean_telemetry(self.raw("fuel_readings")))
+        return self._stored_or("ingest_telemetry", lambda: reduce(DataFrame.unionByName, map(I.clean_telemetry, self.layouts("fuel_readings"))))
 
     @cached_property
     def speed_parsed(self) -> DataFrame:
@@ -76,11 +85,11 @@ class FleetData:
 
     @cached_property
     def trips(self) -> DataFrame:
-        return self._stored_or("ingest_trips", lambda: I.clean_trips(self.raw("route_sheets")))
+        return self._stored_or("ingest_trips", lambda: I.clean_trips(self._trip_sheets))
 
     @cached_property
     def loads(self) -> DataFrame:
-        return self._stored_or("ingest_loads", lambda: I.attribute_loads(self.raw("route_sheets"), self.telemetry))
+        return self._stored_or("ingest_loads", lambda: I.attribute_loads(self._trip_sheets, self.telemetry))
 
     @cached_property
     def scores_parsed(self) -> DataFrame:

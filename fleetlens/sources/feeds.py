@@ -10,7 +10,10 @@ its headers change between exports.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S = T.StringType()
@@ -48,20 +51,19 @@ def feed_path(root: str, name: str, fmt: str = "parquet") -> str:
 def read_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw feed with its fixed schema (positional feeds keep the file's own).
 
-    CSV exports are read as text with their own header line, whose names
-    are mapped onto the fixed ones by the keyword rules of
-    ``fleetlens.sources.headers``.
+    For CSV exports, columns that some or all files lack are NULL. To clean
+    such rows by what their own export offers, use
+    ``fleetlens.sources.exports.read_layouts``.
     """
     path = feed_path(root, name, fmt)
     if fmt == "csv":
-        from fleetlens.sources.headers import FEED_RULES, map_headers
+        from fleetlens.sources.exports import read_layouts
 
-        raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-        if name in FEED_RULES:
-            return map_headers(raw, name)
-        if name in RAW_SCHEMAS:
-            return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
-        return raw
+        found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read_layouts(spark, path, name))
+        if name not in RAW_SCHEMAS:
+            return found
+        fields = RAW_SCHEMAS[name].fields
+        return found.select(*[(found[f.name] if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
     reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])

@@ -15,9 +15,6 @@ data is never read here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from fleetlens.sources.feeds import RAW_SCHEMAS
 
 Rule = list[tuple[tuple[str, str], ...]]
@@ -91,40 +88,35 @@ def _matches(header: str, rule: Rule) -> bool:
 
 def resolve_headers(headers: list[str], feed: str) -> dict[str, str]:
     """Map each fixed column name of ``feed`` to the header that provides it."""
+    return {name: headers[at] for name, at in resolve_positions(headers, feed).items()}
+
+
+def resolve_positions(headers: list[str], feed: str) -> dict[str, int]:
+    """Map each fixed column name of ``feed`` to the position of its header; absent columns have none.
+
+    Positions tell repeated headers apart. A header that is a fixed name itself stands for it.
+    """
     rules, header_first, required = FEED_RULES[feed]
     norm = [h.strip().upper() for h in headers]
     canonical = set(RAW_SCHEMAS[feed].fieldNames())
-    found: dict[str, str] = {}
-    for h, n in zip(headers, norm):
-        if h in canonical and h not in found:
-            found[h] = h
+    found: dict[str, int] = {}
+    for i, h in enumerate(headers):
+        if h in canonical:
+            found.setdefault(h, i)
+    others = [(i, n) for i, n in enumerate(norm) if headers[i] not in canonical]
     if header_first:
-        for h, n in zip(headers, norm):
-            if h in canonical:
-                continue
+        for i, n in others:
             target = next((t for t, rule in rules.items() if _matches(n, rule)), None)
-            if target is not None and target not in found:
-                found[target] = h
+            if target is not None:
+                found.setdefault(target, i)
     else:
         for target, rule in rules.items():
-            if target not in found:
-                h = next((h for h, n in zip(headers, norm) if h not in canonical and _matches(n, rule)), None)
-                if h is not None:
-                    found[target] = h
-    if feed == "score_sheets" and "month" not in found and headers:
-        found["month"] = headers[0]
+            at = next((i for i, n in others if _matches(n, rule)), None)
+            if at is not None:
+                found.setdefault(target, at)
+    if feed == "score_sheets" and headers:
+        found.setdefault("month", 0)
     missing = [c for c in required if c not in found]
     if missing:
         raise ValueError(f"{feed}: no header found for {', '.join(missing)} among {headers}")
     return found
-
-
-def map_headers(df: DataFrame, feed: str) -> DataFrame:
-    """Rename an export's columns to the feed's fixed names; absent optional columns are NULL."""
-    found = resolve_headers(df.columns, feed)
-    cols = []
-    for field in RAW_SCHEMAS[feed].fields:
-        src = found.get(field.name)
-        value = df[src].cast(field.dataType) if src is not None else F.lit(None).cast(field.dataType)
-        cols.append(value.alias(field.name))
-    return df.select(*cols)

@@ -47,21 +47,23 @@ def clean_telemetry(raw: DataFrame, companies: Sequence[str] = OPERATING_COMPANI
     unit is the cleaned plate; ts the reading time (day-first or ISO, else
     NULL, which never drops a row); km, litres and l100 use the export's
     number rule, where anything unreadable is 0. When the export has no
-    l100 column it is derived from litres and km. ``keep`` carries extra raw
-    columns through (such as the export time).
+    l100 column it is derived from litres and km (NULL at zero km); without a
+    company column every row stays. ``keep`` carries extra raw columns through
+    (such as the export time).
 
     Normalised texts are computed in a first projection and parsed in the
     next, so each text function runs once per row.
     """
     has_l100 = "l100" in raw.columns
-    staged = raw.filter(company_filter(F.col("company"))).select(
+    if "company" in raw.columns:
+        raw = raw.filter(company_filter(F.col("company"), companies))
+    staged = raw.select(
         "plate",
         "reading_date",
         X.export_number_text(F.col("distance")).alias("_km"),
         X.export_number_text(F.col("litres")).alias("_litres"),
         (X.export_number_text(F.col("l100")) if has_l100 else F.lit(None).cast("string")).alias("_l100"),
-        "brand",
-        "company",
+        *[F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in ("brand", "company")],
         *keep,
     )
     staged = D.with_timestamp(staged, "reading_date", "ts", D.TELEMETRY_LAYOUTS)
@@ -131,8 +133,13 @@ def clean_speed_events(raw: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
     return speeding_events(parse_speed_alerts(raw), limit)
 
 
+def with_status(raw: DataFrame, done_status: str = DONE_STATUS) -> DataFrame:
+    """Trips of an export without a status column count as finished."""
+    return raw if "status" in raw.columns else raw.withColumn("status", F.lit(done_status))
+
+
 def _done_and_dated(raw: DataFrame, done_status: str) -> DataFrame:
-    done = raw.filter(F.upper(F.col("status")) == done_status)
+    done = with_status(raw, done_status).filter(F.upper(F.col("status")) == done_status)
     dated = D.with_timestamp(done, "trip_date", "_ts", D.TRIP_LAYOUTS)
     return keep_rows(dated, lambda c: c("_ts").isNotNull())
 
@@ -141,7 +148,8 @@ def clean_trips(raw: DataFrame, done_status: str = DONE_STATUS) -> DataFrame:
     """One row per finished, dated trip: first listed plate, month, tons and a loaded flag.
 
     The status must equal the done status after upper-casing only, so a
-    padded status does not count as finished.
+    padded status does not count as finished. Without a status column every
+    dated trip stays.
     """
     tons = X.plain_number_or_zero(F.col("delivered_kg")) / 1000.0
     return _done_and_dated(raw, done_status).select(
@@ -282,9 +290,9 @@ def detect_speed_column(
     """
     candidates = [c for c in raw.columns if c not in set(known)]
     aggs = []
-    for c in candidates:
-        v = X.number_comma_aware(F.col(c).cast("string"))
-        aggs += [F.count(v).alias(f"p_{c}"), F.count_if(v.between(lo, hi)).alias(f"r_{c}")]
+    for i, c in enumerate(candidates):
+        v = X.number_comma_aware(raw[f"`{c}`"].cast("string"))
+        aggs += [F.count(v).alias(f"p_{i}"), F.count_if(v.between(lo, hi)).alias(f"r_{i}")]
     counts = raw.agg(*aggs)
     rows = F.explode(
         F.array(
@@ -292,8 +300,8 @@ def detect_speed_column(
                 F.struct(
                     F.lit(i).alias("pos"),
                     F.lit(c).alias("column"),
-                    F.col(f"p_{c}").alias("parsed"),
-                    F.col(f"r_{c}").alias("in_range"),
+                    F.col(f"p_{i}").alias("parsed"),
+                    F.col(f"r_{i}").alias("in_range"),
                 )
                 for i, c in enumerate(candidates)
             ]
@@ -311,3 +319,16 @@ def detect_speed_column(
         "share",
         F.coalesce(F.col("pos") == first, F.lit(False)).alias("chosen"),
     )
+
+
+def clean_unlabelled_alerts(raw: DataFrame, limit: float = SPEED_LIMIT) -> DataFrame:
+    """Speeding events of a feed whose speed column has an unknown header.
+
+    The values decide which column holds speeds (``detect_speed_column``, one
+    pass over the feed whose result is a row per column). Without such a column
+    there are no events.
+    """
+    chosen = detect_speed_column(raw).filter("chosen").first()
+    speed = raw[f"`{chosen['column']}`"].cast("string") if chosen else F.lit(None).cast("string")
+    known = ("unit", "event_time", "latitude", "longitude", "location", "event_type", "severity")
+    return clean_speed_events(raw.select(*known, speed.alias("speed")), limit)

@@ -195,3 +195,33 @@ def test_keep_rows_drops_rows_whose_condition_is_false_or_null(spark):
     kept = keep_rows(df, lambda c: (c("x") > 1) & c("s").isNotNull())
     assert kept.columns == ["x", "s"]
     assert sorted(tuple(r) for r in kept.collect()) == [(4, "d")]
+
+
+def test_exports_of_several_layouts_are_read_by_header(spark, tmp_path):
+    from fleetlens.plans.context import FleetData
+
+    # Made-up exports: swapped columns, a repeated header, no ratio, no company, line breaks and quotes.
+    folder = tmp_path / "fuel_readings.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text('Dominio,Fecha,Litros,KM,L/100,Empresa,Marca\nAB1,01/02/2025,30,100,31,NORTEVIA,"A ""x"",\n b "\nAB9,01/02/2025,1,1,1,Other,M\n')
+    (folder / "b.csv").write_text("KM,Litros,Litros,Patente,FECHA,Empresa\n200,50,7,ab-2,2025-02-03,Transcal SA\n0,5,7,ab-2,,Transcal SA\n")
+    (folder / "c.csv").write_text("﻿patente,fecha,km,litros,consumo c/100\nAB3,05/02/2025,10,4,40\n")
+    got = {tuple(r)[:1] + tuple(r)[2:] for r in FleetData(spark, str(tmp_path), fmt="csv").telemetry.collect()}
+    assert got == {
+        ("AB1", 100.0, 30.0, 31.0, 'A "x",\n b ', "NORTEVIA"),
+        ("AB2", 200.0, 50.0, 25.0, None, "Transcal SA"),
+        ("AB2", 0.0, 5.0, None, None, "Transcal SA"),
+        ("AB3", 10.0, 4.0, 40.0, None, None),
+    }
+
+
+def test_speed_column_with_unknown_header_is_found_by_its_values(spark):
+    from fleetlens.sources import ingest as I
+
+    # Made-up alerts.
+    alerts = spark.createDataFrame(
+        [("AB1", "01/02/2025 10:00", "1", "2", "x", "k", "g", "7", "120"), ("AB1", "01/02/2025 11:00", "1", "2", "x", "k", "g", None, "60,5")],
+        ["unit", "event_time", "latitude", "longitude", "location", "event_type", "severity", "remark", "dato.9"],
+    )
+    assert [r.speed for r in I.clean_unlabelled_alerts(alerts).collect()] == [120.0]
+    assert I.clean_unlabelled_alerts(alerts.drop("dato.9")).count() == 0

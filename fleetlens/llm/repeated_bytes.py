@@ -11,11 +11,12 @@ around these follows; it compares digests of whole strings, for groups of any si
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,13 +144,35 @@ Place = tuple[int, int, int, int, int, int]
 Block = tuple[Place, int, int, int, bytes]
 
 
-def _candidates(text: bytes, ends: np.ndarray, suffixes: np.ndarray) -> list[Place]:
-    """The windows of anchors whose suffix may be repeated."""
-    starts = np.r_[0, ends[:-1]]
-    found = anchors(np.frombuffer(text, np.uint8), ends)
-    slots = np.array([_slot(text[a : a + _SUFFIX]) for a in found[:, 3].tolist()], np.int64)
-    found = found[holds(suffixes, slots)]
-    return list(map(tuple, np.c_[found, starts[found[:, 0]], ends[found[:, 0]]].tolist()))
+def _with_candidates(docs: DataFrame, suffixes: Broadcast) -> DataFrame:
+    """(id, text, places) of the documents in which an anchor's suffix may be repeated.
+
+    ``places`` has 64-bit integers: first window, last window and anchor, counted from the text's
+    start. Written once, so that later passes neither look for anchors nor read other documents.
+    """
+    id_type = docs.schema[0].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            text, ends = _joined(batch.column(1))
+            found = anchors(np.frombuffer(text, np.uint8), ends)
+            slots = np.array([_slot(text[a : a + _SUFFIX]) for a in found[:, 3].tolist()], np.int64)
+            found = found[holds(suffixes.value, slots)]
+            found = found[np.argsort(found[:, 0], kind="stable")]
+            kept, first = np.unique(found[:, 0], return_index=True)
+            places = found[:, 1:] - np.r_[0, ends[:-1]][found[:, 0], None]
+            packed = [places[i:j].tobytes() for i, j in pairwise([*first, len(places)])]
+            rows = batch.take(pa.array(kept, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(packed, pa.binary())], names=["id", "text", "places"])
+
+    return stored(docs.mapInArrow(run, f"id {id_type}, text string, places binary"))
+
+
+def _places(packed: list[bytes], ends: np.ndarray) -> list[Place]:
+    """The places of concatenated documents, from each one's own."""
+    doc, starts = np.repeat(np.arange(len(packed)), [len(p) // 24 for p in packed]), np.r_[0, ends[:-1]]
+    found = np.frombuffer(b"".join(packed), np.int64).reshape(-1, 3) + starts[doc, None]
+    return list(map(tuple, np.c_[doc, found, starts[doc], ends[doc]].tolist()))
 
 
 def _cut(text: bytes, place: Place, width: int) -> Iterator[Block]:
@@ -164,7 +187,7 @@ def _cut(text: bytes, place: Place, width: int) -> Iterator[Block]:
         yield (doc, max(first, left), min(last, right), anchor, low, high), start, end, seed, core
 
 
-def _refined(text: bytes, ends: np.ndarray, suffixes: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[Block], list[tuple[int, int, int, int]]]:
+def _refined(text: bytes, places: list[Place], levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[Block], list[tuple[int, int, int, int]]]:
     """The blocks of the first width that ``levels`` does not cover, and strings to compare.
 
     For each width, ``levels`` has filters of the cores that are repeated and of those that stand
@@ -173,7 +196,7 @@ def _refined(text: bytes, ends: np.ndarray, suffixes: np.ndarray, levels: list[t
     others are cut finer, at last into single windows. What is done with a window depends on
     its bytes alone, so equal windows always take the same way.
     """
-    places, strings = _candidates(text, ends, suffixes), []
+    strings: list[tuple[int, int, int, int]] = []
     for level, width in enumerate(_BLOCKS):
         blocks = [b for place in places for b in _cut(text, place, width)]
         if level == len(levels):
@@ -186,12 +209,15 @@ def _refined(text: bytes, ends: np.ndarray, suffixes: np.ndarray, levels: list[t
     return [], strings
 
 
-def _batches(docs: DataFrame, text_at: int, schema: str, rows: Callable[[bytes, np.ndarray, pa.Array], list[pa.Array]]) -> DataFrame:
+def _batches(docs: DataFrame, schema: str, rows: Callable[[bytes, np.ndarray, list[Place], pa.Array], list[pa.Array]]) -> DataFrame:
+    """What ``rows`` makes of (texts, their ends, places, ids), for the documents with candidates."""
     names = T.StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            yield pa.RecordBatch.from_arrays(rows(*_joined(batch.column(text_at)), batch.column(0)), names=names)
+            text, ends = _joined(batch.column(1))
+            places = _places(batch.column(2).to_pylist(), ends)
+            yield pa.RecordBatch.from_arrays(rows(text, ends, places, batch.column(0)), names=names)
 
     return docs.mapInArrow(run, schema)
 
@@ -206,29 +232,29 @@ def _repeated_strings(docs: DataFrame) -> DataFrame:
     Together they cover all bytes that some repeated window covers.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    suffixes, levels = share(_repeated_suffixes(docs, 1)), []
+    docs, levels = _with_candidates(docs, share(_repeated_suffixes(docs, 1))), []
     slot = F.col("low").bitwiseAND(F.lit(_SLOTS)).alias("slot")
 
-    def cores(text: bytes, ends: np.ndarray, _: pa.Array) -> list[pa.Array]:
-        blocks, _ = _refined(text, ends, suffixes.value, [x.value for x in levels])
+    def cores(text: bytes, ends: np.ndarray, places: list[Place], ids: pa.Array) -> list[pa.Array]:
+        blocks, _ = _refined(text, places, [x.value for x in levels])
         whole = [xxhash.xxh3_64_intdigest(text[start:end], seed) >> 1 for _, start, end, seed, _ in blocks]
         return [*_halves([b[-1] for b in blocks]), pa.array(whole, pa.int64())]
 
     for _ in _BLOCKS:
-        counted = _batches(docs, 1, "high bigint, low bigint, whole bigint", cores).groupBy("high", "low")
+        counted = _batches(docs, "high bigint, low bigint, whole bigint", cores).groupBy("high", "low")
         counted = counted.agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("mixed"))
         counted = stored(counted.where("n > 1").select("low", "mixed"))
         levels.append(share(tuple(filter_bytes(slot_filter(x.select(slot))) for x in (counted, counted.where("mixed")))))
 
-    def strings(text: bytes, ends: np.ndarray, ids: pa.Array) -> list[pa.Array]:
+    def strings(text: bytes, ends: np.ndarray, places: list[Place], ids: pa.Array) -> list[pa.Array]:
         starts = np.r_[0, ends[:-1]]
-        _, found = _refined(text, ends, suffixes.value, [x.value for x in levels])
+        _, found = _refined(text, places, [x.value for x in levels])
         doc, start, end, _ = np.array(found, np.int64).reshape(-1, 4).T
         digests = [xxhash.xxh3_128_digest(text[a:b], seed) for _, a, b, seed in found]
         return [ids.take(pa.array(doc)), pa.array(start - starts[doc]), pa.array(end - start), *_halves(digests)]
 
     id_type = docs.schema[0].dataType.simpleString()
-    found = stored(_batches(docs, 1, f"id {id_type}, start bigint, length bigint, high bigint, low bigint", strings))
+    found = stored(_batches(docs, f"id {id_type}, start bigint, length bigint, high bigint, low bigint", strings))
     repeated = stored(found.groupBy("high", "low").count().where("count > 1").drop("count"))
     found = may_hold(found, key_filter(repeated, "high", "low"), "high", "low", flag="maybe").where("maybe")
     return found.join(repeated, ["high", "low"]).select("id", "start", "length")

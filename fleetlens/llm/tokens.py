@@ -9,21 +9,32 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: White space that a tokenizer may join, so that a cut inside it could change the tokens.
-_LONG_RUN = re.compile(r"\s\s(?:\s|\Z)")
+#: White space that a tokenizer may join, so that a cut inside it could change the tokens (RE2).
+_LONG_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}([\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
 #: ASCII letters in lower case and white space as spaces, which word-level vocabularies do anyway.
 _PLAIN = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Western letters, then ASCII punctuation: what every pre-tokenizer here takes as one piece each.
+_WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)"
 _CACHED_WORDS = 400_000
 
 
+def _byte_characters() -> dict[int, int]:
+    """The characters that byte-level vocabularies write for bytes: printable ones for themselves."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in shown)}
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer does on whole texts.
 
     Byte-level and word-level vocabularies split a text into words before merging, and a
     word's ids do not depend on its neighbours. For those kinds a text is cut before spaces and
-    line ends, and the ids of parts are remembered. Other kinds, and texts where a cut could
-    fall inside a run of white space, are encoded whole.
+    line ends, each different part of a batch is encoded once, and its ids are remembered.
+    Plain words go straight to the vocabulary's merges. Other kinds, and texts where a cut
+    could fall inside a run of white space, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -32,6 +43,7 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         with open(path, encoding="utf-8") as file:
             config = json.load(file)
         split = config.get("pre_tokenizer") or {}
@@ -42,55 +54,81 @@ class Encoder:
             len(steps) == 2 and plain_bytes and steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed"
             and steps[0].get("invert") is True and r"[^\s\p{L}\p{N}]+" in steps[0]["pattern"].get("Regex", "")
         )
+        self._word = re.compile((r"(\n?)( ?" if self._by_bytes else " (") + _WORD)
+        self._characters = _byte_characters()
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # what was remembered before _ids was last full
-        self._mark = "\n" if self._by_bytes else " \x1f "  # between parts that are encoded in one go
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _encode_parts(self, parts: list[str], at_once: int = 200) -> list[bytes]:
-        """The ids of each part; parts that hold no mark are joined by it, encoded, and split again."""
-        mark = self._tokenizer.encode(self._mark, add_special_tokens=False).ids
-        out: dict[str, bytes] = {}
-        plain = [p for p in parts if self._mark.strip(" ") not in p] if len(mark) == 1 else []
-        groups = [plain[k : k + at_once] for k in range(0, len(plain), at_once)]
-        for group, found in zip(groups, self._tokenizer.encode_batch_fast([self._mark.join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, "<u4")
-            cuts = np.flatnonzero(ids == mark[0])
-            if len(cuts) == len(group) - 1:
-                data, ends = ids.tobytes(), [*(4 * cuts).tolist(), 4 * len(ids)]
-                out.update(zip(group, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends, strict=False)), strict=True))
-        rest = [p for p in parts if p not in out]
-        out.update(zip(rest, self._encode(rest), strict=True))
-        return [out[p] for p in parts]
-
-    def _parts(self, text: str) -> list[str]:
-        """The text in parts that can be encoded apart."""
-        if self._by_words:
-            return ["", *text.encode(errors="replace").translate(_PLAIN).decode().split(" ")]
-        if self._by_bytes and not _LONG_RUN.search(text):
-            return text.replace("\n", " \n").split(" ")
-        return [text]
+    def _merged(self, piece: str) -> list[int]:
+        """The ids of one piece of the pre-tokenizer."""
+        if piece.isascii():  # printable, but for a leading space or line end
+            shown = piece.replace(" ", "Ġ").replace("\n", "Ċ")
+        else:
+            shown = piece.encode().decode("latin-1").translate(self._characters)
+        return [token.id for token in self._model.tokenize(shown)]
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part; only parts that are not plain words need the pre-tokenizer."""
+        out, rest = [], []
+        for at, part in enumerate(parts):
+            ids: list[int] = []
+            if word := self._word.fullmatch(part):
+                for piece in word.groups():
+                    if piece:
+                        ids += self._merged(piece.lower() if self._by_words else piece)
+            else:
+                rest.append(at)
+            out.append(array("I", ids).tobytes())
+        for at, found in zip(rest, self._encode([parts[at] for at in rest]), strict=True):
+            out[at] = found
+        return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens; their strings are ordinary text."""
-        parts = [self._parts(t) for t in texts]
-        heads = self._encode([p[0] for p in parts])
-        seen: set[str] = set()
-        for p in parts:
-            seen.update(p[1:])
-        new = seen.difference(self._ids)
-        kept = new.intersection(self._older)
-        self._ids.update((p, self._older[p]) for p in kept)
-        new = list(new - kept)
-        spaced = [p if p[:1] == "\n" else " " + p for p in new]
-        self._ids.update(zip(new, self._encode_parts(spaced), strict=True))
-        get = self._ids.__getitem__
-        out = [head + b"".join(map(get, p[1:])) for head, p in zip(heads, parts, strict=True)]
+    def _remembered(self, words: list[str]) -> list[bytes]:
+        """The ids of words that follow a space or begin with a line end."""
         if len(self._ids) > _CACHED_WORDS:
             self._older, self._ids = self._ids, {}
+        new = [w for w in words if w not in self._ids]
+        self._ids.update((w, self._older[w]) for w in new if w in self._older)
+        new = [w for w in new if w not in self._ids]
+        self._ids.update(zip(new, self._encode_parts([w if w[:1] == "\n" else " " + w for w in new]), strict=True))
+        return [self._ids[w] for w in words]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, without special tokens; their strings are ordinary text."""
+        if not texts or not (self._by_bytes or self._by_words):
+            return self._encode(texts)
+        column = pa.array(texts, pa.large_string())
+        whole: list[int] = []
+        if self._by_words:
+            _, offsets, data = column.buffers()
+            plain = pa.py_buffer(data.to_pybytes().translate(_PLAIN)) if data else data
+            # A space before the first word puts it on a par with all others.
+            column = pc.replace_substring_regex(pa.LargeStringArray.from_buffers(len(column), offsets, plain), r"\A", " ")
+        else:
+            unsafe = pc.match_substring_regex(column, _LONG_RUN)
+            whole = np.flatnonzero(unsafe.to_numpy(zero_copy_only=False)).tolist()
+            column = pc.replace_substring(pc.if_else(unsafe, "", column), "\n", " \n")
+        parts = pc.split_pattern(column, " ")
+        firsts = parts.offsets.to_numpy()
+        words = parts.values.dictionary_encode()
+        which = words.indices.to_numpy()
+        known = self._remembered(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+
+        size = np.array([len(x) // 4 for x in known])
+        count = size[which]
+        count[firsts[:-1]] = 0  # the first part of a text follows no space
+        ends = np.cumsum(count)
+        places = np.repeat((np.cumsum(size) - size)[which] - (ends - count), count) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(known), "<u4")[places].tobytes()
+        cuts = (4 * np.concatenate([[0], ends])[firsts]).tolist()
+        heads = self._encode_parts(parts.values.take(pa.array(firsts[:-1])).to_pylist())
+        out = [head + ids[a:b] for head, a, b in zip(heads, cuts, cuts[1:], strict=False)]
+        for at, found in zip(whole, self._encode([texts[at] for at in whole]), strict=True):
+            out[at] = found
         return out
 
 

@@ -17,12 +17,21 @@ _DAYS = (17, 4297)  # 1900-01-01 to 2099-12-31 has 17 * 4297 days
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w.-]+\.[A-Za-z]{2,}"
 _IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 _DATE = r"(?<![\d/-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\d/-])"
-_PHONE = r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})(?:[ -]?\d{2,4}){2,3}(?!\d)"
+_AMERICAN = r"(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+_GROUPED = r"(?:\d(?:[ .-]?\d\d){4}|(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3})"
+_PHONE = rf"(?<![\w+])\+(?:1[ .-]?{_AMERICAN}|\d{{1,3}}[ .-]?(?:\(0\)[ .-]?)?{_GROUPED}|\d{{8,15}})(?!\d)"
+# Without a country code: North American numbers, whose first and fourth digit are 2 to 9, and those with a leading 0.
+_NATIONAL = (
+    r"(?<![\w+])(?<!\d[.,/-])(?:(?:1[ .-]?)?(?:\([2-9]\d\d\)|[2-9]\d\d)[ .-]?[2-9]\d\d[ .-]?\d{4}"
+    r"|0[1-9](?:[ .-]?\d\d){4}|(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})[ /-]?\d{3,4}[ -]?\d{3,4})(?!\w)"
+)
+# What stays of a phone number: its country code, or the 0 or 1 that is dialled before a national number.
+_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?|1|\(?0)"
 _SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _CARD = r"(?<![\w.])(?:\d{12,18}\d|\d{4}(?:[ -]\d{4}){3})(?![\w])"
 _ACCESS = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 _SECRET = r"(?<![0-9a-zA-Z])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*\d)[0-9a-f]{16,64}(?![0-9a-zA-Z])"
-_ALL = "|".join([_EMAIL, _IP, _DATE, _PHONE, _SSN, _CARD, _ACCESS, _SECRET])
+_ALL = "|".join([_EMAIL, _IP, _DATE, _PHONE, _SSN, _CARD, _ACCESS, _SECRET, _NATIONAL])
 
 
 def _hash(*parts: str) -> str:
@@ -71,7 +80,7 @@ def _replacement(key: str) -> str:
     """SQL for the pseudonym of match ``m``."""
     number = "regexp_replace(m, '[^0-9]', '')"
     local = _let("d", "regexp_replace(t, '[^0-9]', '')", _in_place("t", _digits(key, "phone", "d")))
-    phone = f"concat(regexp_extract(m, r'^\\+\\d+', 0), {_let('t', "regexp_replace(m, r'^\\+\\d+', '')", local)})"
+    phone = f"concat(regexp_extract(m, r'{_CODE}', 0), {_let('t', f"regexp_replace(m, r'{_CODE}', '')", local)})"
     ssn = _let("d", number, _in_place("m", _digits(key, "national", "d")))
 
     # The check digit keeps its distance from the right one, so valid numbers stay valid.
@@ -88,15 +97,16 @@ def _replacement(key: str) -> str:
 
     secret = f"sha2(concat_ws('|', {key}, 'secret', m), 256)"
     email = f"concat(translate(substr(sha2(concat_ws('|', {key}, 'email', lower(m)), 256), 1, 12), '0123456789', 'ghijklmnop'), substr(m, instr(m, '@')))"
-    cases = [("m like '%@%'", email), (r"m like '%.%.%.%'", ip), (f"m rlike r'^(?:{_DATE})$'", date), ("m like '+%'", phone)]
-    cases += [(r"m rlike r'^\d{3}-\d{2}-\d{4}$'", ssn), (r"m rlike r'^[\d -]+$'", card), ("m like 'AKIA%'", f"concat('AKIA', upper(substr({secret}, 1, 16)))")]
+    cases = [("m like '%@%'", email), (f"m rlike r'^(?:{_IP})$'", ip), (f"m rlike r'^(?:{_DATE})$'", date)]
+    cases += [(r"m rlike r'^\d{3}-\d{2}-\d{4}$'", ssn), (f"m rlike r'^(?:{_CARD})$'", card), ("m like 'AKIA%'", f"concat('AKIA', upper(substr({secret}, 1, 16)))")]
+    cases += [("NOT m rlike '[a-z]'", phone)]
     return "case " + " ".join(f"when {test} then {value}" for test, value in cases) + f" else substr({secret}, 1, length(m)) end"
 
 
 def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal values in the text replaced, and their number in ``n_replaced``.
 
-    Covers phone, card, account and national numbers, IPv4 addresses, dates from 1900 to 2099,
+    Covers phone numbers with a country code, North American ones and those with a leading 0, card, account and national numbers, IPv4 addresses, dates from 1900 to 2099,
     the names in e-mail addresses, access keys and hexadecimal secrets. Numbers and dates are
     checked first: an octet over 255 or a 31st of February is left as it is. NULL texts stay
     NULL with no replacements. An input column named ``n_replaced`` is replaced.

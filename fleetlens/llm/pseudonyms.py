@@ -76,6 +76,18 @@ def _luhn(body: str) -> str:
     return f"((10 - aggregate(sequence(1, length({body})), 0L, (s, i) -> s + cast({doubled} as bigint)) % 10) % 10)"
 
 
+def _date_form(match: str) -> str:
+    """SQL for the format in which ``match`` is a date, day-first before month-first, or NULL."""
+    forms = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")
+    return f"get(filter(array{forms}, f -> try_to_timestamp({match}, f) is not null), 0)"
+
+
+def _day(key: str, day: str) -> str:
+    """SQL for a day, counted from 1900-01-01, permuted among those to 2099-12-31."""
+    pair = _feistel(key, "date", f"{day} div {_DAYS[1]}", f"{day} % {_DAYS[1]}", str(_DAYS[0]), str(_DAYS[1]))
+    return _let("p", pair, f"cast(p.l * {_DAYS[1]} + p.r as int)")
+
+
 def _replacement(key: str) -> str:
     """SQL for the pseudonym of match ``m``."""
     number = "regexp_replace(m, '[^0-9]', '')"
@@ -90,10 +102,10 @@ def _replacement(key: str) -> str:
     address = _feistel(key, "address", "o[0] * 256 + o[1]", "o[2] * 256 + o[3]", "65536", "65536")
     ip = _let("o", r"transform(split(m, '\\.'), x -> cast(x as bigint))", _let("p", address, "concat_ws('.', p.l div 256, p.l % 256, p.r div 256, p.r % 256)"))
 
-    form = "if(m like '%/%', 'dd/MM/yyyy', 'yyyy-MM-dd')"
-    day = f"datediff(cast(try_to_timestamp(m, {form}) as date), date'1900-01-01')"
-    moved = _let("p", _feistel(key, "date", f"n div {_DAYS[1]}", f"n % {_DAYS[1]}", str(_DAYS[0]), str(_DAYS[1])), f"cast(p.l * {_DAYS[1]} + p.r as int)")
-    date = _let("n", day, f"if(n is null, m, date_format(date_add(date'1900-01-01', {moved}), {form}))")
+    # A date that can only be month-first gets one that can only be month-first, so that different dates stay apart.
+    first = "date'1900-01-01'"
+    again = f"aggregate(sequence(1, 64), {_day(key, 'n')}, (x, j) -> if(f != 'MM/dd/yyyy' or day(date_add({first}, x)) > 12, x, {_day(key, 'x')}))"
+    date = _let("f", _date_form("m"), f"if(f is null, m, {_let('n', f'datediff(to_date(m, f), {first})', f'date_format(date_add({first}, {again}), f)')})")
 
     secret = f"sha2(concat_ws('|', {key}, 'secret', m), 256)"
     email = f"concat(translate(substr(sha2(concat_ws('|', {key}, 'email', lower(m)), 256), 1, 12), '0123456789', 'ghijklmnop'), substr(m, instr(m, '@')))"
@@ -108,7 +120,8 @@ def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
 
     Covers phone numbers with a country code, North American ones and those with a leading 0, card, account and national numbers, IPv4 addresses, dates from 1900 to 2099,
     the names in e-mail addresses, access keys and hexadecimal secrets. Numbers and dates are
-    checked first: an octet over 255 or a 31st of February is left as it is. NULL texts stay
+    checked first: an octet over 255 or a 31st of February is left as it is. Dates with slashes
+    are read day-first, or month-first where that is no date. NULL texts stay
     NULL with no replacements. An input column named ``n_replaced`` is replaced.
     """
     secret = "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -121,5 +134,5 @@ def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     pseudonyms = F.expr(f"transform(_found, m -> {_replacement(secret)})")
     between = F.split(text, _ALL, -1)
     joined = F.array_join(F.zip_with(between, pseudonyms, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    size = F.size("_found")
-    return marked.withColumns({text_col: F.when(size > 0, joined).otherwise(text), "n_replaced": size}).drop("_found")
+    replaced = F.expr(f"size(filter(_found, m -> not m rlike r'^(?:{_DATE})$' or {_date_form('m')} is not null))")
+    return marked.withColumns({text_col: F.when(F.size("_found") > 0, joined).otherwise(text), "n_replaced": replaced}).drop("_found")

@@ -128,7 +128,7 @@ def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     pattern = F.lit(_ALL)
     text = F.col(text_col)
     # Few texts hold such a value; the cheap test spares the others the full pattern.
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, pattern, F.lit(0)))
+    found = F.when(text.rlike("[0-9@]|AKIA"), F.regexp_extract_all(text, pattern, F.lit(0)))
     found = F.coalesce(found, F.array().cast("array<string>"))
     marked = docs.drop("n_replaced").withColumn("_found", found)
     pseudonyms = F.expr(f"transform(_found, m -> {_replacement(secret)})")

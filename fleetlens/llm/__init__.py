@@ -13,6 +13,9 @@ pseudonyms          replaces personal numbers and dates within their format
 token_files         stores token ids as canonical Huffman codes
 repeated_bytes      removes long byte strings that occur elsewhere
 exact_copies        groups texts that are equal but for white space
+alignment           aligns the token ids of two tokenizers
+licenses            finds licence and rights notices
+whitening           turns embeddings into uncorrelated components
 ==================  ==========================================================
 
 ``queries`` applies every operator to the tables of a corpus folder.

@@ -1,8 +1,8 @@
 """Every operator of this package, applied to the tables of a corpus folder.
 
-Each function takes a session and a folder with ``documents``, ``benchmark``, ``pages`` and
-``labels`` as Parquet, reads whole tables, and returns one row per document, piece or page
-with digests of what the operator made, for comparison between runs.
+Each function takes a session and a folder with ``documents``, ``benchmark``, ``pages``,
+``labels`` and ``embeddings`` as Parquet, reads whole tables, and returns one row per document,
+piece, page or component with digests of what the operator made, for comparison between runs.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.alignment import link_figures
 from fleetlens.llm.decontaminate import benchmark_passages
 from fleetlens.llm.exact_copies import exact_copies, squeezed
+from fleetlens.llm.licenses import license_notices
 from fleetlens.llm.packing import pack, token_pieces
 from fleetlens.llm.pseudonyms import with_pseudonyms
 from fleetlens.llm.repeated_bytes import without_repeated_bytes
@@ -21,6 +23,7 @@ from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokens import tokenizer_file
 from fleetlens.llm.toxicity import learn_grammar, score_toxicity
 from fleetlens.llm.warc import read_records, write_archives
+from fleetlens.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -99,3 +102,33 @@ def repeated_byte_spans(spark: SparkSession, root: str) -> DataFrame:
     found = without_repeated_bytes(_table(spark, root, "documents").select("doc_id", "text"))
     removed = F.col("n_bytes") - F.octet_length("kept")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, against the whole corpus."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = link_figures(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licences and rights notices in every document, with the places of three common phrases."""
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    found = license_notices(_table(spark, root, "documents").select("doc_id", "text"), phrases)
+    starts = F.transform("phrase_places", lambda p: p["first"])
+    base = F.transform("phrase_places", lambda p: p.label)
+    labels = F.concat(base, F.transform("notices", lambda p: p.label))
+    return found.select(
+        "doc_id", "n_words", F.size("phrase_places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("labels"), F.col("license_score").alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on the 32 strongest components of all, one row per component."""
+    found = whiten(_table(spark, root, "embeddings").select("vec_id", "embedding"), components=32).where("whitened IS NOT NULL")
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    out = found.select("vec_id", "n", "deviation", "identity_error", parts)
+    return out.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")

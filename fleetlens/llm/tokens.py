@@ -141,3 +141,16 @@ def encoder(path: str) -> Encoder:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+@lru_cache(maxsize=4)
+def token_bytes(path: str) -> pa.Array:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    from tokenizers import Tokenizer
+
+    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
+    byte_of = {chr(c): b for b, c in _byte_characters().items()} | {chr(b): b for b in range(256) if b not in _byte_characters()}
+    known = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        known[number] = bytes(byte_of[c] for c in token)
+    return pa.array(known, pa.large_binary())

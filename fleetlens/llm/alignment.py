@@ -25,6 +25,7 @@ from fleetlens.llm.tokens import encoder, token_bytes
 
 #: Token ends that one piece of the merge holds.
 PIECE = 1 << 16
+_SLICE = 1 << 19  # bytes of text aligned at once
 
 
 def diagonal_cut(ends_a: np.ndarray, ends_b: np.ndarray, diagonal: int) -> tuple[int, int]:
@@ -130,7 +131,7 @@ def align(docs: DataFrame, tokenizer: str, piece_model: str, text_col: str = "te
             first = last
         return [pa.array(column, pa.binary()) for column in out]
 
-    return add_columns(docs, "ids_a binary, ids_b binary, group_a binary, group_b binary", compute)
+    return add_columns(docs, "ids_a binary, ids_b binary, group_a binary, group_b binary", compute, size=_SLICE)
 
 
 def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +155,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=4 * _SLICE):
             new, n = np.unique(_links(batch)[0], return_counts=True)
             pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
@@ -215,4 +216,4 @@ def link_figures(docs: DataFrame, tokenizer: str, piece_model: str, text_col: st
         return [*map(pa.array, (*tokens, n, n, *added)), pa.array(_digests(batch))]
 
     schema = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
-    return add_columns(aligned, schema, compute).drop("ids_a", "ids_b", "group_a", "group_b")
+    return add_columns(aligned, schema, compute, size=4 * _SLICE).drop("ids_a", "ids_b", "group_a", "group_b")

@@ -10,12 +10,12 @@ then looks up its place by its length and its number among the pieces of that le
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,15 +25,12 @@ from fleetlens.llm.tokens import encoder
 _RANKS = 1 << 42  # pieces of one length that the place lookup can number
 
 
-def token_pieces(
-    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0, max_tokens: int = 2048
-) -> DataFrame:
-    """(id, piece, start, length, ids): each text's ids, then ``end_id``, cut every ``max_tokens``.
+_Batches = Iterator[pa.RecordBatch]
+_PIECE = "piece int, start bigint, length bigint, ids binary"
 
-    ``ids`` holds little-endian unsigned 32-bit ids. NULL and empty texts give one piece with
-    the end id alone.
-    """
-    schema = T.StructType([docs.schema[id_col], *T.StructType.fromDDL("piece int, start bigint, length bigint, ids binary").fields])
+
+def _cutting(tokenizer: str, end_id: int, max_tokens: int, names: list[str]) -> Callable[[_Batches], _Batches]:
+    """From batches of (id, text) to batches of pieces."""
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +48,21 @@ def token_pieces(
                 batch.column(0).take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    return run
+
+
+def token_pieces(
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0, max_tokens: int = 2048
+) -> DataFrame:
+    """(id, piece, start, length, ids): each text's ids, then ``end_id``, cut every ``max_tokens``.
+
+    ``ids`` holds little-endian unsigned 32-bit ids. NULL and empty texts give one piece with
+    the end id alone.
+    """
+    schema = T.StructType([docs.schema[id_col], *T.StructType.fromDDL(_PIECE).fields])
+    return docs.select(id_col, text_col).mapInArrow(_cutting(tokenizer, end_id, max_tokens, schema.names), schema)
 
 
 def _patterns(counts: np.ndarray, capacity: int, splits: int = 8) -> np.ndarray:
@@ -134,10 +143,11 @@ def sequence_plan(counts: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(sorted(plan), np.int64).reshape(-1, 5)
 
 
-def _numbered(pieces: DataFrame, length_col: str, capacity: int) -> DataFrame:
-    """``pieces``, stored, with the task that wrote a row and its number there among its length."""
-    at = pieces.columns.index(length_col)
-    schema = T.StructType([*pieces.schema.fields, *T.StructType.fromDDL("_task int, _nth bigint").fields])
+_NUMBER = "_task int, _nth bigint"
+
+
+def _numbering(at: int, capacity: int, names: list[str]) -> Callable[[_Batches], _Batches]:
+    """Adds the task that writes a row and the row's number there among those of its length (column ``at``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
@@ -151,9 +161,9 @@ def _numbered(pieces: DataFrame, length_col: str, capacity: int) -> DataFrame:
             nth[order] = np.arange(len(ranked)) - np.searchsorted(ranked, ranked) + seen[ranked]
             seen += np.bincount(lengths, minlength=capacity + 1)
             columns = [*batch.columns, pa.array(np.full(len(nth), task, np.int32)), pa.array(nth)]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return stored(pieces.mapInArrow(run, schema))
+    return run
 
 
 def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) -> DataFrame:
@@ -163,7 +173,30 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = 2048) ->
     another from offset 0 without gaps. Lengths must lie between 1 and the capacity. An empty
     table gives an empty result. Input columns of the two names are replaced.
     """
-    pieces = _numbered(pieces.drop("sequence_id", "offset"), length_col, capacity)
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = T.StructType([*pieces.schema.fields, *T.StructType.fromDDL(_NUMBER).fields])
+    numbered = pieces.mapInArrow(_numbering(pieces.columns.index(length_col), capacity, schema.names), schema)
+    return _placed(stored(numbered), length_col, capacity)
+
+
+def pack_texts(
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0, capacity: int = 2048,
+    ids: Column | None = None,
+) -> DataFrame:
+    """The token pieces of all texts (see :func:`token_pieces`), packed (see :func:`pack`).
+
+    The function that makes the pieces also numbers them, so each core runs one Python process.
+    ``ids`` may replace the column of that name by something smaller, such as a digest.
+    """
+    schema = T.StructType([docs.schema[id_col], *T.StructType.fromDDL(f"{_PIECE}, {_NUMBER}").fields])
+    cut = _cutting(tokenizer, end_id, capacity, schema.names[:-2])
+    number = _numbering(3, capacity, schema.names)
+    pieces = docs.select(id_col, text_col).mapInArrow(lambda batches: number(cut(batches)), schema)
+    return _placed(stored(pieces if ids is None else pieces.withColumn("ids", ids)), "length", capacity)
+
+
+def _placed(pieces: DataFrame, length_col: str, capacity: int) -> DataFrame:
+    """Numbered and stored pieces with their places."""
     tasks = pieces.groupBy("_task", length_col).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(length_col).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = stored(tasks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))

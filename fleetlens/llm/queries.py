@@ -14,7 +14,7 @@ from fleetlens.llm.alignment import link_figures
 from fleetlens.llm.decontaminate import benchmark_passages
 from fleetlens.llm.exact_copies import exact_copies, squeezed
 from fleetlens.llm.licenses import license_notices
-from fleetlens.llm.packing import pack, token_pieces
+from fleetlens.llm.packing import pack_texts
 from fleetlens.llm.pseudonyms import with_pseudonyms
 from fleetlens.llm.repeated_bytes import without_repeated_bytes
 from fleetlens.llm.repeated_lines import without_repeated_lines
@@ -42,9 +42,8 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of 2048 tokens."""
-    docs = _table(spark, root, "documents")
-    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, max_tokens=2048)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+    found = pack_texts(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=0, capacity=2048, ids=F.crc32("ids"))
+    return found.withColumnRenamed("ids", "ids_crc32")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -102,7 +102,7 @@ def holds(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in slices of few rows and about ``size`` bytes of text, to bound what a function holds at once.
 
     A row with more text than that is a slice of its own.
@@ -126,7 +126,7 @@ def as_bytes(column: pa.Array) -> list[bytes]:
 
 
 def add_columns(
-    df: DataFrame, added: str, compute: Callable[[pa.RecordBatch], list[pa.Array]], rows: int = 1000
+    df: DataFrame, added: str, compute: Callable[[pa.RecordBatch], list[pa.Array]], rows: int = 1000, size: int = 2 << 20
 ) -> DataFrame:
     """``df`` with the columns of DDL schema ``added``, computed from Arrow batches.
 
@@ -138,7 +138,7 @@ def add_columns(
     schema = T.StructType(df.schema.fields + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, rows):
+        for batch in small_batches(batches, rows, size):
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], names=schema.names)
 
     return df.mapInArrow(run, schema)

@@ -18,7 +18,7 @@ _LONG_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}([\s\x0b\x1c-\x1f\x{85}\p{Z}]|\z)"
 _PLAIN = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Western letters, then ASCII punctuation: what every pre-tokenizer here takes as one piece each.
 _WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 
 
 def _byte_characters() -> dict[int, int]:

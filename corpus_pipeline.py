@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.decontaminate import benchmark_passages
 from fleetlens.llm.exact_copies import exact_copies
-from fleetlens.llm.packing import pack, token_pieces
+from fleetlens.llm.packing import pack_texts
 from fleetlens.llm.simhash import near_copies
 from fleetlens.llm.tables import shared_folder, stored, without
 from fleetlens.llm.tokens import tokenizer_file
@@ -65,7 +65,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the documents with their places in sequences of 2048 tokens."""
-    return pack(token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    return pack_texts(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

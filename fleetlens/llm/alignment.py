@@ -94,6 +94,35 @@ def _ends(ids: np.ndarray, known: pa.Array) -> tuple[bytes, np.ndarray]:
     return found.buffers()[2].to_pybytes(), np.frombuffer(found.buffers()[1], np.int64, len(ids) + 1)[1:]
 
 
+_COLUMNS = ("ids_a", "ids_b", "group_a", "group_b")
+
+
+def _aligned(column: pa.Array, tokenizer: str, piece_model: str) -> pa.RecordBatch:
+    """The columns that :func:`align` adds, for a column of texts."""
+    texts = column.to_pylist()
+    rows = [row for row, text in enumerate(texts) if text]
+    wanted = [" " + texts[row] for row in rows]
+    model, known_b = _pieces_encoder(piece_model)
+    found_a = encoder(tokenizer).encode(wanted)
+    found_b = (array("I", model.encode(texts[row])).tobytes() for row in rows)
+    known_a = token_bytes(tokenizer)
+    out: list[list[bytes]] = [[b""] * len(texts) for _ in _COLUMNS]
+    good = []
+    for row, want, a, b in zip(rows, map(str.encode, wanted), found_a, found_b, strict=True):
+        if all(_ends(np.frombuffer(x, "<u4"), known)[0] == want for x, known in ((a, known_a), (b, known_b))):
+            good.append((row, a, b))
+    # All texts are merged as one, each followed by the next.
+    ids_a, ids_b = (np.frombuffer(b"".join(g[k] for g in good), "<u4") for k in (1, 2))
+    sizes = np.stack(group_sizes(_ends(ids_a, known_a)[1], _ends(ids_b, known_b)[1])).astype("<u4")
+    groups_until = np.searchsorted(np.cumsum(sizes[0]), np.cumsum([len(a) // 4 for _, a, _ in good]), "left") + 1
+    first = 0
+    for (row, a, b), last in zip(good, groups_until.tolist(), strict=True):
+        for values, value in zip(out, (a, b, sizes[0, first:last].tobytes(), sizes[1, first:last].tobytes()), strict=True):
+            values[row] = value
+        first = last
+    return pa.RecordBatch.from_arrays([pa.array(values, pa.binary()) for values in out], names=_COLUMNS)
+
+
 def align(docs: DataFrame, tokenizer: str, piece_model: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the token ids of both tokenizers and the groups that align them.
 
@@ -104,34 +133,10 @@ def align(docs: DataFrame, tokenizer: str, piece_model: str, text_col: str = "te
     texts, and texts that a tokenizer changes, so that its tokens do not join to the text's
     bytes, have no ids. Input columns of these names are replaced; repeated rows stay.
     """
-    docs = docs.drop("ids_a", "ids_b", "group_a", "group_b")
+    docs = docs.drop(*_COLUMNS)
     at = docs.columns.index(text_col)
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = batch.column(at).to_pylist()
-        rows = [row for row, text in enumerate(texts) if text]
-        wanted = [" " + texts[row] for row in rows]
-        model, known_b = _pieces_encoder(piece_model)
-        found_a = encoder(tokenizer).encode(wanted)
-        found_b = [array("I", ids).tobytes() for ids in model.encode([texts[row] for row in rows], num_threads=1)]
-        known_a = token_bytes(tokenizer)
-        out: list[list[bytes]] = [[b""] * len(texts) for _ in range(4)]
-        # All texts are merged as one, each followed by the next.
-        good = []
-        for row, want, a, b in zip(rows, map(str.encode, wanted), found_a, found_b, strict=True):
-            if all(_ends(np.frombuffer(x, "<u4"), known)[0] == want for x, known in ((a, known_a), (b, known_b))):
-                good.append((row, len(want), a, b))
-        ids = [np.frombuffer(b"".join(g[k] for g in good), "<u4") for k in (2, 3)]
-        sizes = np.stack(group_sizes(_ends(ids[0], known_a)[1], _ends(ids[1], known_b)[1])).astype("<u4")
-        groups_until = np.searchsorted(np.cumsum(sizes[0]), np.cumsum([len(g[2]) // 4 for g in good]), "left") + 1
-        first = 0
-        for (row, _, a, b), last in zip(good, groups_until.tolist(), strict=True):
-            for column, value in zip(out, (a, b, sizes[0, first:last].tobytes(), sizes[1, first:last].tobytes()), strict=True):
-                column[row] = value
-            first = last
-        return [pa.array(column, pa.binary()) for column in out]
-
-    return add_columns(docs, "ids_a binary, ids_b binary, group_a binary, group_b binary", compute, size=_SLICE)
+    schema = ", ".join(f"{c} binary" for c in _COLUMNS)
+    return add_columns(docs, schema, lambda batch: _aligned(batch.column(at), tokenizer, piece_model).columns, size=_SLICE)
 
 
 def _numbers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -146,23 +151,23 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return ids_a[np.cumsum(group_a) - 1] << 32 | ids_b[np.cumsum(group_b) - 1], n
 
 
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """(a, b, links): how often an A and a B token end together, over all rows.
+def link_counts(links: DataFrame) -> DataFrame:
+    """(pair, n): how often each number occurs in the binary column ``links``.
 
-    One token of such a pair ends with the other's bytes, so both vocabularies bound the number
-    of pairs: at most a few for each token, whatever the size of the corpus.
+    A pair is an A id (upper 32 bits) and a B id that end together, so one of the tokens ends
+    with the other's bytes. Both vocabularies thus bound the number of pairs, at most a few for
+    each token, whatever the size of the corpus.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in small_batches(batches, size=4 * _SLICE):
-            new, n = np.unique(_links(batch)[0], return_counts=True)
+        for batch in small_batches(batches):
+            new, n = np.unique(np.frombuffer(b"".join(as_bytes(batch.column(0))), "<i8"), return_counts=True)
             pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)], names=["a", "b", "links"])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
 
-    shares = aligned.select("ids_a", "ids_b", "group_a", "group_b").mapInArrow(run, "a bigint, b bigint, links bigint")
-    return shares.groupBy("a", "b").agg(F.sum("links").alias("links"))
+    return links.select("links").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def _digests(batch: pa.RecordBatch) -> list[str]:
@@ -196,24 +201,35 @@ def link_figures(docs: DataFrame, tokenizer: str, piece_model: str, text_col: st
     all groups. All are zero or '' for texts without ids (see :func:`align`); an empty table
     gives an empty result. Input columns of these names are replaced.
     """
-    aligned = stored(align(docs, tokenizer, piece_model, text_col).drop(text_col))
-    counts = link_counts(aligned).toArrow()  # bounded by the vocabularies
-    a, b, links = (np.asarray(counts[c], np.int64) for c in ("a", "b", "links"))
-    order = np.argsort(a << 32 | b)
-    most = np.zeros(int(b.max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, b, links)
-    table = aligned.sparkSession.sparkContext.broadcast(((a << 32 | b)[order], links[order], (links == most[b])[order]))
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+    docs = docs.drop("n_a", "n_b", "n_groups", "links", "groups_sha256", "n_links", "n_best", "count_sum")
+    at = docs.columns.index(text_col)
+
+    def figures(batch: pa.RecordBatch) -> list[pa.Array]:
+        aligned = _aligned(batch.column(at), tokenizer, piece_model)
+        links, n = _links(aligned)
+        ends = (8 * np.concatenate([[0], np.cumsum(n)])).tolist()
+        data = links.astype("<i8").tobytes()
+        tokens = [pa.array([len(x) // 4 for x in as_bytes(aligned.column(c))], pa.int64()) for c in ("ids_a", "ids_b")]
+        parts = pa.array([data[a:b] for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
+        return [*tokens, pa.array(n), pa.array(_digests(aligned)), parts]
+
+    schema = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links binary"
+    found = stored(add_columns(docs, schema, figures, size=_SLICE).drop(text_col))
+    counted = link_counts(found).orderBy("pair").toArrow()  # bounded by the vocabularies
+    pairs, counts = (np.asarray(counted[c], np.int64) for c in ("pair", "n"))
+    second = pairs & 0xFFFFFFFF
+    most = np.zeros(int(second.max(initial=0)) + 1, np.int64)
+    np.maximum.at(most, second, counts)
+    table = found.sparkSession.sparkContext.broadcast((pairs, counts, counts == most[second]))
+    column = found.columns.index("links")
+
+    def compare(batch: pa.RecordBatch) -> list[pa.Array]:
         pairs, counts, best = table.value
-        found, n = _links(batch)
-        place = np.searchsorted(pairs, found)
-        row = np.repeat(np.arange(batch.num_rows), n)
-        added = np.zeros((2, batch.num_rows), np.int64)
-        np.add.at(added[0], row, best[place])
-        np.add.at(added[1], row, counts[place])
-        tokens = [_numbers(batch.column(c))[1] for c in ("ids_a", "ids_b")]
-        return [*map(pa.array, (*tokens, n, n, *added)), pa.array(_digests(batch))]
-
-    schema = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
-    return add_columns(aligned, schema, compute, size=4 * _SLICE).drop("ids_a", "ids_b", "group_a", "group_b")
+        links = as_bytes(batch.column(column))
+        n = np.array([len(x) // 8 for x in links], np.int64)
+        place = np.searchsorted(pairs, np.frombuffer(b"".join(links), "<i8"))
+        ends = np.concatenate([[0], np.cumsum(n)])
+        sums = (np.concatenate([[0], np.cumsum(values[place])])[ends] for values in (best, counts))
+        return [pa.array(n), *(pa.array(np.diff(x).astype(np.int64)) for x in sums)]
+
+    return add_columns(found, "n_links bigint, n_best bigint, count_sum bigint", compare).drop("links")

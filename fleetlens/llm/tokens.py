@@ -59,6 +59,10 @@ class Encoder:
         self._ids: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # what was remembered before _ids was last full
 
+    def vocabulary(self) -> dict[str, int]:
+        """Every token with its id, as the tokenizer file writes it."""
+        return self._tokenizer.get_vocab(with_added_tokens=True)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
@@ -146,9 +150,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 @lru_cache(maxsize=4)
 def token_bytes(path: str) -> pa.Array:
     """The bytes that each id of a byte-level vocabulary stands for."""
-    from tokenizers import Tokenizer
-
-    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
+    vocabulary = encoder(path).vocabulary()
     byte_of = {chr(c): b for b, c in _byte_characters().items()} | {chr(b): b for b in range(256) if b not in _byte_characters()}
     known = [b""] * (max(vocabulary.values()) + 1)
     for token, number in vocabulary.items():

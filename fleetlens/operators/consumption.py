@@ -51,12 +51,13 @@ def monthly_history(telemetry: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
 
 
 def fleet_kpis(scoped: DataFrame, price: DataFrame) -> DataFrame:
-    """Headline figures of the scope; always one row."""
+    """Headline figures of the scope (readings or their monthly sums); always one row."""
+    last = "last_ts" if "last_ts" in scoped.columns else "ts"
     k = scoped.agg(
         F.coalesce(F.sum("litres"), F.lit(0.0)).alias("litres"),
         F.coalesce(F.sum("km"), F.lit(0.0)).alias("km"),
         F.count_distinct("unit").alias("units"),
-        (whole_days(F.min("ts"), F.max("ts")) + 1).cast("long").alias("days"),
+        (whole_days(F.min("ts"), F.max(last)) + 1).cast("long").alias("days"),
     )
     k = k.crossJoin(F.broadcast(price.select("price")))
     return k.select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.median import exact_medians
 from fleetlens.functions.numeric import exact_avg, exact_sum, round_even, tonkm
 from fleetlens.functions.ranking import number_small
 
@@ -96,12 +97,9 @@ def _quadrants(density: DataFrame, medians: DataFrame) -> DataFrame:
 def load_productivity(density: DataFrame) -> DataFrame:
     """Quadrant of consumption versus load per km, split at exact fleet medians; needs 2 units.
 
-    Exact medians hold one value per unit in memory; for very large fleets
-    use ``approx_load_quadrants``.
+    The medians take a few passes over ``density``, so it should be stored.
     """
-    med = density.agg(
-        F.median("l100").alias("med_l100"), F.median("kg_km").alias("med_kg_km"), F.count("*").alias("_n")
-    )
+    med = exact_medians(density, ["l100", "kg_km"]).withColumnRenamed("n", "_n")
     q = _quadrants(density, med)
     return q.select("unit", "l100", "kg_km", "med_l100", "med_kg_km", "quadrant", "priority", "empty_pct")
 

@@ -84,21 +84,35 @@ def with_frame(df: DataFrame, frame: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(frame))
 
 
-def scope_telemetry(telemetry: DataFrame, scope: Scope = Scope(), frame: DataFrame | None = None) -> DataFrame:
-    """Readings inside the scope, with their month; rows with NULL ts go, repeats stay."""
-    frame = frame if frame is not None else scope_frame(telemetry, scope)
-    rows = telemetry.filter(F.col("ts").isNotNull())
+def in_scope(rows: DataFrame, scope: Scope, frame: DataFrame) -> DataFrame:
+    """``rows`` with a ``ts``, unit and brand (readings or their monthly sums) that lie inside the scope.
+
+    Rows stored by ``year`` are read from the folders of the scope's year alone. A year that is
+    known only when the query runs reaches the scan through the join with the one-row frame.
+    """
+    rows = rows.filter(F.col("ts").isNotNull())
     if scope.year is not None:
         lo = dt.datetime(scope.year, 1, 1)
         hi = dt.datetime(scope.year + 1, 1, 1)
         rows = rows.filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+        if "year" in rows.columns:
+            rows = rows.filter(F.col("year") == scope.year)
     if scope.units is not None:
         rows = rows.filter(F.col("unit").isin(list(scope.units)))
     if scope.brands is not None:
         brand_ok = F.col("brand").isin(list(scope.brands))
     else:
         brand_ok = ~F.col("_brand_test") | F.col("brand").isNotNull()
-    kept = with_frame(rows, frame).filter(in_period(F.col("ts")) & brand_ok)
+    if scope.year is None and "year" in rows.columns:
+        framed = rows.join(F.broadcast(frame.filter("_year > 0")), F.col("year") == F.col("_year"))
+    else:
+        framed = with_frame(rows, frame)
+    return framed.filter(in_period(F.col("ts")) & brand_ok).drop(*frame.columns)
+
+
+def scope_telemetry(telemetry: DataFrame, scope: Scope = Scope(), frame: DataFrame | None = None) -> DataFrame:
+    """Readings inside the scope, with their month; rows with NULL ts go, repeats stay."""
+    kept = in_scope(telemetry, scope, frame if frame is not None else scope_frame(telemetry, scope))
     return kept.select(
         "unit", "ts", month_start(F.col("ts")).alias("month"), "km", "litres", "l100", "brand", "company"
     )

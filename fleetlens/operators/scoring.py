@@ -66,8 +66,12 @@ def unit_month_summary(scoped: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     when months are combined. The NULL unit keeps its own rows, so months
     with only unidentified readings still count as covered. Everything else
     the index needs is derived from this table, whose size is bounded by
-    units times months, not by readings.
+    units times months, not by readings. ``scoped`` may also be the stored
+    monthly sums, which are then only added up.
     """
+    if "l100_sum" in scoped.columns:
+        sums = [F.sum(c).alias(c) for c in ("km_pos", "litres_pos", "l100_sum", "n_pos")]
+        return scoped.groupBy(*keys, "unit", "month").agg(*sums)
     positive = F.col("l100") > 0
     return scoped.groupBy(*keys, "unit", "month").agg(
         F.sum(F.when(positive, F.col("km"))).alias("km_pos"),

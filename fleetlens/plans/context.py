@@ -19,12 +19,15 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import monthly as M
 from fleetlens.operators import scope as SC
 from fleetlens.operators.loads import load_rows, trip_rows
 from fleetlens.operators.scoring import unit_month_summary
+from fleetlens.plans.readings import readings_table
 from fleetlens.sources import ingest as I
 from fleetlens.sources.exports import read_layouts
 from fleetlens.sources.feeds import feed_path, read_feed
+from fleetlens.sources.incremental import IncrementalTable
 from fleetlens.sources.store import TableStore
 
 # Cleaned tables and the ingest job that writes each.
@@ -73,7 +76,24 @@ class FleetData:
 
     @cached_property
     def telemetry(self) -> DataFrame:
-        return self._stored_or("ingest_telemetry", lambda: reduce(DataFrame.unionByName, map(I.clean_telemetry, self.layouts("fuel_readings"))))
+        """All readings; those of the warehouse also have ``year``, by which they are stored."""
+        if self.store is not None:
+            return self._readings.rows()
+        return reduce(DataFrame.unionByName, map(I.clean_telemetry, self.layouts("fuel_readings")))
+
+    @cached_property
+    def _readings(self) -> IncrementalTable:
+        return readings_table(self.store)
+
+    @cached_property
+    def months(self) -> DataFrame:
+        """The readings' sums by unit, month and brand, from the warehouse where there is one."""
+        return M.merged_months(self._readings.months() if self.store is not None else M.month_sums(self.telemetry))
+
+    @cached_property
+    def history(self) -> DataFrame:
+        """Monthly sums of moving readings, the input of all forecasts."""
+        return M.history_rows(self.months)
 
     @cached_property
     def speed_parsed(self) -> DataFrame:
@@ -122,7 +142,7 @@ class FleetData:
     def cleaned(self) -> dict[str, DataFrame]:
         """Every cleaned table by the name of the job that writes it."""
         return {
-            "ingest_telemetry": self.telemetry,
+            "ingest_telemetry": self.telemetry.drop("year"),
             "ingest_speed_events": self.speed_events,
             "ingest_trips": self.trips,
             "ingest_loads": self.loads,
@@ -137,36 +157,36 @@ class FleetData:
     def effective_scope(self) -> SC.Scope:
         """The scope with its year fixed.
 
-        On the typed warehouse the latest year is looked up first, from the
-        one-row bounds table written with the readings (or, for a warehouse
-        without it, a scan of the ``ts`` column alone), so the year becomes a
-        literal range that Parquet filter pushdown uses to skip row groups of
-        other years. On raw exports the year stays a lazy one-row join.
+        On the typed warehouse the latest year is looked up first, in the
+        monthly sums, so it becomes a literal and only that year's folders are
+        read. On raw exports the year stays a lazy one-row join.
         """
         if self.scope.year is not None or self.store is None:
             return self.scope
-        if self.store.latest("telemetry_bounds") is not None:
-            latest = self.store.read("telemetry_bounds").first()["last_ts"]
-        else:
-            latest = self.telemetry.agg(F.max("ts")).first()[0]
+        latest = self.months.agg(F.max("month")).first()[0]
         return self.scope if latest is None else dataclasses.replace(self.scope, year=latest.year)
 
     @cached_property
     def frame(self) -> DataFrame:
-        return SC.scope_frame(self.telemetry, self.effective_scope)
+        return SC.scope_frame(self.months, self.effective_scope)
 
     @cached_property
     def scoped(self) -> DataFrame:
         return SC.scope_telemetry(self.telemetry, self.effective_scope, self.frame)
 
+    @cached_property
+    def scoped_months(self) -> DataFrame:
+        """The monthly sums inside the scope."""
+        return SC.in_scope(self.months, self.effective_scope, self.frame)
+
     @cached_property
     def scope_summary(self) -> DataFrame:
         """Scoped readings reduced to (unit, month), checkpointed once per job.
 
         Index features and the alignment of events and scores all read this
-        bounded table, so a job passes over the readings only once for them.
+        bounded table, made from the monthly sums, not from the readings.
         """
-        return unit_month_summary(self.scoped).checkpoint(eager=True)
+        return unit_month_summary(self.scoped_months).checkpoint(eager=True)
 
     @cached_property
     def aligned_events(self) -> DataFrame:
@@ -178,7 +198,7 @@ class FleetData:
 
     @cached_property
     def scoped_loads(self) -> DataFrame:
-        return SC.scope_loads(self.loads, self.trips, self.scoped, self.frame)
+        return SC.scope_loads(self.loads, self.trips, self.scoped_months, self.frame)
 
     @cached_property
     def scoped_load_rows(self) -> DataFrame:
@@ -190,7 +210,7 @@ class FleetData:
 
     @cached_property
     def scoped_repairs(self) -> DataFrame:
-        return SC.scope_repairs(self.repairs, self.telemetry, self.frame, self.effective_scope)
+        return SC.scope_repairs(self.repairs, self.months, self.frame, self.effective_scope)
 
     @cached_property
     def geo(self) -> DataFrame:
@@ -198,4 +218,4 @@ class FleetData:
 
     def units(self) -> DataFrame:
         """Distinct non-NULL units of the cleaned readings, any date."""
-        return self.telemetry.filter(F.col("unit").isNotNull()).select("unit").distinct()
+        return self.months.filter(F.col("unit").isNotNull()).select("unit").distinct()

@@ -16,30 +16,30 @@ from fleetlens.operators import consumption as C
 from fleetlens.operators import forecasting as FC
 from fleetlens.operators import fuel_analysis as FA
 from fleetlens.operators import loads as L
+from fleetlens.operators import monthly as M
 from fleetlens.operators import quality as Q
 from fleetlens.operators import repairs as R
 from fleetlens.operators import scope as SC
 from fleetlens.operators import scoring as S
 from fleetlens.operators import speeding as SP
 from fleetlens.plans.context import FleetData
-from fleetlens.plans.warehouse import report_store, row_counts, warehouse_path, write_cleaned
+from fleetlens.plans.readings import readings_table, refresh_readings
+from fleetlens.plans.warehouse import Warehouse, report_store, row_counts, write_cleaned
 from fleetlens.sources import ingest as I
-from fleetlens.sources.feeds import RAW_FEEDS
+from fleetlens.sources.feeds import RAW_FEEDS, feed_path
 from fleetlens.sources.store import TableStore
 
-# Report inputs per (Spark application, warehouse). A warehouse is named after
-# the fingerprint of the raw files, so new or changed feeds get a new entry;
-# jobs of one session share the lazy plans, the resolved scope year and the
-# checkpointed scope summary.
+# Report inputs per (Spark application, versions of all feeds), so new or
+# changed feeds get a new entry; jobs of one session share the lazy plans, the
+# resolved scope year and the checkpointed scope summary.
 _REPORT_DATA: dict[tuple[str, str], FleetData] = {}
 
 
 def _data(spark: SparkSession, root: str) -> FleetData:
     """Report input: the cleaned tables of the current raw feeds."""
-    store = report_store(spark, root)
-    key = (spark.sparkContext.applicationId, store.warehouse)
+    key = (spark.sparkContext.applicationId, Warehouse(spark, root).version)
     if key not in _REPORT_DATA:
-        _REPORT_DATA[key] = FleetData(spark, root, store=store)
+        _REPORT_DATA[key] = FleetData(spark, root, store=report_store(spark, root))
     return _REPORT_DATA[key]
 
 
@@ -50,7 +50,7 @@ def _raw(spark: SparkSession, root: str) -> FleetData:
 
 def publish(spark: SparkSession, root: str, table: str, df: DataFrame) -> DataFrame:
     """Replace ``table`` in the warehouse of ``root`` and return it as written."""
-    return TableStore(spark, warehouse_path(spark, root)).replace(table, df)
+    return Warehouse(spark, root).replace(table, df)
 
 
 # Cleaning jobs ------------------------------------------------------------------
@@ -58,7 +58,9 @@ def publish(spark: SparkSession, root: str, table: str, df: DataFrame) -> DataFr
 
 def ingest_telemetry(spark: SparkSession, root: str) -> DataFrame:
     """Typed fuel readings of the operating companies; the input of every other job."""
-    return publish(spark, root, "ingest_telemetry", _raw(spark, root).telemetry)
+    store = Warehouse(spark, root)
+    refresh_readings(store, feed_path(root, "fuel_readings"), full=True)
+    return readings_table(store).rows().drop("year")
 
 
 def ingest_speed_events(spark: SparkSession, root: str) -> DataFrame:
@@ -104,13 +106,13 @@ def refresh_all_feeds(spark: SparkSession, root: str, warehouse: str | None = No
     Returns one row per written table with its row count, read back from the
     written files.
     """
-    store = TableStore(spark, warehouse or warehouse_path(spark, root))
+    store = TableStore(spark, warehouse) if warehouse else Warehouse(spark, root)
     return row_counts(write_cleaned(spark, root, store))
 
 
 def detect_speed_column(spark: SparkSession, root: str) -> DataFrame:
     """Which unclaimed column of the speed feed holds speeds."""
-    return I.detect_speed_column(_raw(spark, root).raw("speed_alerts"))
+    return I.detect_speed_column(spark.read.parquet(feed_path(root, "speed_alerts")))  # with the feed's own columns
 
 
 # Scope ---------------------------------------------------------------------------
@@ -124,7 +126,7 @@ def scope_telemetry(spark: SparkSession, root: str) -> DataFrame:
 def scope_facets(spark: SparkSession, root: str) -> DataFrame:
     """Values still selectable at each filter level."""
     d = _data(spark, root)
-    return SC.scope_facets(d.telemetry, d.geo, d.frame)
+    return SC.scope_facets(d.months, d.geo, d.frame)
 
 
 def scope_repairs(spark: SparkSession, root: str) -> DataFrame:
@@ -168,9 +170,9 @@ def scope_loads(spark: SparkSession, root: str) -> DataFrame:
 def scope_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Rows left after each scope filter, for repairs and speeding events."""
     d = _data(spark, root)
-    branded = d.telemetry.filter(F.col("brand").isNotNull() & F.col("unit").isNotNull()).select("unit").distinct()
+    branded = d.months.filter(F.col("brand").isNotNull() & F.col("unit").isNotNull()).select("unit").distinct()
     by_unit = d.repairs.join(branded, on="unit", how="left_semi")
-    return Q.scope_funnel(d.repairs, by_unit, d.scoped_repairs, d.speed_events, d.scoped, d.frame)
+    return Q.scope_funnel(d.repairs, by_unit, d.scoped_repairs, d.speed_events, d.scoped_months, d.frame)
 
 
 # Consumption --------------------------------------------------------------------------
@@ -178,30 +180,30 @@ def scope_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_consumption(spark: SparkSession, root: str) -> DataFrame:
     """Fleet fuel use per month in scope."""
-    return C.monthly_consumption(_data(spark, root).scoped)
+    return C.monthly_consumption(_data(spark, root).scoped_months)
 
 
 def fleet_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
     """Monthly fuel cost in scope at each month's own diesel price."""
     d = _data(spark, root)
-    return C.monthly_cost(C.monthly_consumption(d.scoped), d.purchases)
+    return C.monthly_cost(C.monthly_consumption(d.scoped_months), d.purchases)
 
 
 def monthly_history(spark: SparkSession, root: str) -> DataFrame:
     """Monthly consumption over all dates, the training series of the forecasts."""
-    return C.monthly_history(_data(spark, root).telemetry)
+    return C.monthly_history(_data(spark, root).history)
 
 
 def fleet_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of the scope."""
     d = _data(spark, root)
-    return C.fleet_kpis(d.scoped, d.price)
+    return C.fleet_kpis(d.scoped_months, d.price)
 
 
 def model_performance(spark: SparkSession, root: str) -> DataFrame:
     """Fuel, distance, ratio and units per truck model."""
     d = _data(spark, root)
-    return C.model_performance(d.scoped, d.fleet)
+    return C.model_performance(d.scoped_months, d.fleet)
 
 
 def _index(d: FleetData) -> DataFrame:
@@ -225,7 +227,7 @@ def unit_summary(spark: SparkSession, root: str) -> DataFrame:
 def unit_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Every unit's monthly consumption with its headline averages."""
     d = _data(spark, root)
-    return C.unit_monthly(d.scoped, d.fleet)
+    return C.unit_monthly(d.scoped_months, d.fleet)
 
 
 def consumption_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +237,7 @@ def consumption_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def month_over_month(spark: SparkSession, root: str) -> DataFrame:
     """Change of the fleet ratio into the last month in scope."""
-    return C.month_over_month(C.monthly_consumption(_data(spark, root).scoped))
+    return C.month_over_month(C.monthly_consumption(_data(spark, root).scoped_months))
 
 
 def consumption_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -251,13 +253,18 @@ def consumption_extremes(spark: SparkSession, root: str) -> DataFrame:
 def model_monthly_consumption(spark: SparkSession, root: str) -> DataFrame:
     """Monthly consumption and active units per model."""
     d = _data(spark, root)
-    return C.model_monthly_consumption(d.scoped, d.fleet)
+    return C.model_monthly_consumption(d.scoped_months, d.fleet)
 
 
 def unit_vs_model_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Each unit's monthly ratio beside its model's."""
     d = _data(spark, root)
-    return C.unit_vs_model_monthly(d.scoped, d.fleet)
+    return C.unit_vs_model_monthly(d.scoped_months, d.fleet)
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures of every year, month range and brand; written as a table."""
+    return publish(spark, root, "dashboard_cube", M.dashboard_cube(_data(spark, root).months))
 
 
 # Forecasts ------------------------------------------------------------------------------
@@ -265,16 +272,16 @@ def unit_vs_model_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_fit(spark: SparkSession, root: str) -> DataFrame:
     """Polynomial trend of the fleet's monthly consumption and litres."""
-    return FC.trend_fit(C.monthly_history(_data(spark, root).telemetry)).select(*FC.TREND_COLUMNS)
+    return FC.trend_fit(C.monthly_history(_data(spark, root).history)).select(*FC.TREND_COLUMNS)
 
 
 def _forecast(d: FleetData, by=()) -> DataFrame:
     if by == ("model",):
-        readings = SC.assign_model(d.telemetry, d.fleet)
+        readings = SC.assign_model(d.history, d.fleet)
     elif by == ("unit",):
-        readings = d.telemetry.filter(F.col("unit").isNotNull())
+        readings = d.history.filter(F.col("unit").isNotNull())
     else:
-        readings = d.telemetry
+        readings = d.history
     history = C.monthly_history(readings, by)
     return FC.forecast(history, d.price, by)
 
@@ -297,7 +304,7 @@ def model_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def forecast_bands(spark: SparkSession, root: str) -> DataFrame:
     """History and forecast with sigma bands."""
     d = _data(spark, root)
-    history = C.monthly_history(d.telemetry)
+    history = C.monthly_history(d.history)
     fitted = FC.fit_history(history)
     fc = FC.forecast(history, d.price, fitted=fitted)
     return FC.forecast_bands(history, fc, fitted)
@@ -306,21 +313,21 @@ def forecast_bands(spark: SparkSession, root: str) -> DataFrame:
 def deviation_alert(spark: SparkSession, root: str) -> DataFrame:
     """Is the last scoped month off the earlier trend?"""
     d = _data(spark, root)
-    monthly = C.monthly_consumption(d.scoped)
+    monthly = C.monthly_consumption(d.scoped_months)
     last = monthly.agg(F.max_by(F.struct("month", "l100"), F.col("month")).alias("m")).filter(F.col("m").isNotNull())
     last = last.select(F.col("m.month").alias("eval_month"), F.col("m.l100").alias("actual"))
-    return FC.deviation_alert(last, C.monthly_history(d.telemetry))
+    return FC.deviation_alert(last, C.monthly_history(d.history))
 
 
 def unit_deviation_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The deviation alert for every unit against its own history."""
     d = _data(spark, root)
-    um = C.unit_monthly(d.scoped, d.fleet)
+    um = C.unit_monthly(d.scoped_months, d.fleet)
     last = um.groupBy("unit").agg(F.max_by(F.struct("month", "l100"), F.col("month")).alias("m"))
     last = last.select("unit", F.col("m.month").alias("eval_month"), F.col("m.l100").alias("actual")).filter(
         F.col("actual").isNotNull()
     )
-    history = C.monthly_history(d.telemetry.filter(F.col("unit").isNotNull()), ("unit",))
+    history = C.monthly_history(d.history.filter(F.col("unit").isNotNull()), ("unit",))
     return FC.deviation_alert(last, history, ("unit",))
 
 
@@ -372,7 +379,7 @@ def load_density(spark: SparkSession, root: str) -> DataFrame:
 
 def load_productivity(spark: SparkSession, root: str) -> DataFrame:
     """Quadrant of consumption versus load per km at exact fleet medians."""
-    return L.load_productivity(_density(_data(spark, root)))
+    return L.load_productivity(_density(_data(spark, root)).checkpoint())
 
 
 def approx_load_quadrants(spark: SparkSession, root: str) -> DataFrame:
@@ -383,11 +390,11 @@ def approx_load_quadrants(spark: SparkSession, root: str) -> DataFrame:
 def load_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline load figures of the scope."""
     d = _data(spark, root)
-    return L.load_kpis(d.scoped_load_rows, d.scoped)
+    return L.load_kpis(d.scoped_load_rows, d.scoped_months)
 
 
 def _monthly_productivity(d: FleetData) -> DataFrame:
-    return L.monthly_productivity(d.scoped, d.scoped_load_rows)
+    return L.monthly_productivity(d.scoped_months, d.scoped_load_rows)
 
 
 def monthly_productivity(spark: SparkSession, root: str) -> DataFrame:
@@ -461,7 +468,7 @@ def monthly_index_history(spark: SparkSession, root: str) -> DataFrame:
     """The index recomputed with each month of the scope as its own scope, in one job."""
     d = _data(spark, root)
     keys = ["scope_month"]
-    scoped = d.scoped.withColumn("scope_month", F.col("month"))
+    scoped = d.scoped_months.withColumn("scope_month", F.col("month"))
     features = S.unit_features(scoped, d.speed_events, d.scores, d.loads, d.fleet, keys)
     index = S.efficiency_ranking(features, keys)
     return index.select(F.col("scope_month").alias("month"), "unit", "model", "index", "class")
@@ -545,12 +552,16 @@ def source_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read, valid and kept per feed and sheet."""
+    """Rows read, valid and kept per feed and sheet; counted once for each version of the feeds."""
+    store = Warehouse(spark, root)
+    if store.latest("ingest_funnel"):
+        return store.read("ingest_funnel")
     d = _data(spark, root)
-    return Q.ingest_funnel(
+    counts = Q.ingest_funnel(
         d.raw("fuel_readings"), d.telemetry, d.speed_parsed, I.SPEED_LIMIT, d.scores_parsed,
         d.raw("repair_orders"), d.repairs, d.raw("fuel_card_log"), d.purchases,
     )
+    return store.replace("ingest_funnel", counts)
 
 
 def key_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -619,9 +630,9 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Errors of past consumption forecasts of the fleet, each model and each unit."""
     d = _data(spark, root)
     series = {
-        "fleet": d.telemetry.withColumn("name", F.lit("fleet")),
-        "model": SC.assign_model(d.telemetry, d.fleet).withColumn("name", F.col("model")),
-        "unit": d.telemetry.filter(F.col("unit").isNotNull()).withColumn("name", F.col("unit")),
+        "fleet": d.history.withColumn("name", F.lit("fleet")),
+        "model": SC.assign_model(d.history, d.fleet).withColumn("name", F.col("model")),
+        "unit": d.history.filter(F.col("unit").isNotNull()).withColumn("name", F.col("unit")),
     }
     found = [FC.backtest(C.monthly_history(rows, ("name",)), ("name",)).select(F.lit(level).alias("level"), "*") for level, rows in series.items()]
     return found[0].unionByName(found[1]).unionByName(found[2])

@@ -203,6 +203,15 @@ FLEET_KPIS = _with(TELEMETRY, SCOPED, PURCHASES) + (
     "SELECT coalesce(sum(litres), 0.0) AS litres, coalesce(sum(km), 0.0) AS km, count(DISTINCT unit) AS units, "
     "(trunc((epoch(max(ts)) - epoch(min(ts))) / 86400) + 1)::BIGINT AS days FROM scoped), price"
 )
+DASHBOARD_CUBE = _with(TELEMETRY, "months AS (SELECT DISTINCT date_trunc('month', ts)::DATE AS m FROM telemetry WHERE ts IS NOT NULL)") + (
+    "SELECT year, from_month, to_month, brand, litres, km, coalesce(" + _r("litres / nullif(km, 0) * 100", 2) + ", 0.0) AS l100, units, days FROM ("
+    "SELECT year(a) AS year, a AS from_month, b AS to_month, s.brand, sum(t.litres) AS litres, sum(t.km) AS km, count(DISTINCT t.unit) AS units, "
+    "(trunc((epoch(max(ts)) - epoch(min(ts))) / 86400) + 1)::BIGINT AS days "
+    "FROM (SELECT x.m AS a, y.m AS b FROM months x, months y WHERE year(x.m) = year(y.m) AND x.m <= y.m) "
+    "CROSS JOIN (SELECT DISTINCT brand FROM telemetry WHERE brand IS NOT NULL UNION ALL SELECT NULL) s "
+    "JOIN telemetry t ON date_trunc('month', t.ts) BETWEEN a AND b AND (t.brand = s.brand OR (s.brand IS NULL AND (t.brand IS NOT NULL OR NOT EXISTS "
+    "(SELECT 1 FROM telemetry n WHERE n.brand IS NOT NULL AND date_trunc('month', n.ts) BETWEEN a AND b)))) GROUP BY a, b, s.brand)"
+)
 MODEL_PERFORMANCE = _with(TELEMETRY, SCOPED, FLEET) + (
     "SELECT m.model, coalesce(sum(s.litres), 0.0) AS litres, coalesce(sum(s.km), 0.0) AS km, "
     "coalesce(" + _r("sum(s.litres) / nullif(sum(s.km), 0) * 100", 2) + ", 0.0) AS l100, count(DISTINCT s.unit) AS units "
@@ -983,6 +992,7 @@ def oracle_queries() -> dict[str, str]:
         "monthly_history": MONTHLY_HISTORY,
         "fleet_kpis": FLEET_KPIS,
         "model_performance": MODEL_PERFORMANCE,
+        "dashboard_cube": DASHBOARD_CUBE,
         "assign_model": ASSIGN_MODEL,
         "key_coverage": KEY_COVERAGE,
         "late_readings_report": LATE_READINGS_REPORT,

@@ -5,53 +5,66 @@ report. The cleaning jobs therefore run once per version of the raw feeds
 and write typed, compact Parquet tables; reports read those, with column
 pruning and filter pushdown on typed columns.
 
-A warehouse folder is named after the raw feed folder and a fingerprint of
-its files (path, size and modification time of every feed), so new or
-changed exports get a fresh warehouse and a stale table is never read.
+Each table's folder is named after a fingerprint of the feeds it is made
+from, so a changed feed has only its own tables cleaned again, and a stale
+table is never read. The readings, by far the largest table, are kept file by
+file: only new and changed exports are cleaned.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.plans.context import CLEANED_TABLES, FleetData
+from fleetlens.plans.readings import READINGS, readings_table, refresh_readings
 from fleetlens.sources import ingest as I
 from fleetlens.sources.feeds import RAW_FEEDS, feed_path
+from fleetlens.sources.incremental import data_files
 from fleetlens.sources.store import TableStore, shared_folder
 
 # Bumped whenever a cleaning rule or the warehouse layout changes, so older warehouses are not reused.
-CLEANING_VERSION = "4"
-# One-row table with the readings' row count and first and last reading time.
-BOUNDS_TABLE = "telemetry_bounds"
+CLEANING_VERSION = "5"
+# The feeds that each cleaned table depends on; other tables depend on all of them.
+TABLE_FEEDS = {
+    "ingest_speed_events": ("speed_alerts",),
+    "ingest_trips": ("route_sheets",),
+    "ingest_loads": ("route_sheets", "fuel_readings"),
+    "ingest_driving_scores": ("score_sheets",),
+    "ingest_repairs": ("repair_orders",),
+    "ingest_fuel_purchases": ("fuel_card_log",),
+    "fuel_price": ("fuel_card_log",),
+}
+
+
+def feed_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Hash of the names, sizes and modification times of the files of every raw feed under ``root``."""
+    found = {name: data_files(spark, feed_path(root, name)) for name in (*RAW_FEEDS, "fleet_units")}
+    return {name: hashlib.sha1(repr(files).encode()).hexdigest()[:16] for name, files in found.items()}
 
 
-def source_fingerprint(spark: SparkSession, root: str) -> str:
-    """Hash of the names, sizes and modification times of the files of every raw feed under ``root``."""
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
-    parts = [CLEANING_VERSION, root.rstrip("/")]
-    for name in RAW_FEEDS + ("fleet_units",):
-        path = jvm.org.apache.hadoop.fs.Path(feed_path(root, name))
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            files = fs.listFiles(path, True)
-            found = []
-            while files.hasNext():
-                file = files.next()
-                found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
-            parts.append(f"{name}:{sorted(found)}")
-        else:
-            parts.append(f"{name}:absent")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
-def warehouse_path(spark: SparkSession, root: str) -> str:
-    return f"{shared_folder(spark)}/fleetlens/warehouse/{source_fingerprint(spark, root)}"
+class Warehouse(TableStore):
+    """The tables made from the current raw feeds under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        home = hashlib.sha1(f"{CLEANING_VERSION}|{root.rstrip('/')}".encode()).hexdigest()[:16]
+        super().__init__(spark, f"{shared_folder(spark)}/fleetlens/warehouse/{home}")
+        self._versions = feed_versions(spark, root)
+
+    @property
+    def version(self) -> str:
+        """Changes with any feed."""
+        return f"{self.warehouse}|{self._versions}"
+
+    def folder(self, table: str) -> str:
+        if table.startswith(READINGS):
+            return super().folder(table)  # keeps a list of its files
+        versions = [self._versions[feed] for feed in TABLE_FEEDS.get(table, tuple(self._versions))]
+        return f"{super().folder(table)}/{hashlib.sha1(repr(versions).encode()).hexdigest()[:16]}"
 
 
 def clustered(df: DataFrame) -> DataFrame:
@@ -64,8 +77,8 @@ def clustered(df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions("ts") if "ts" in df.columns else df
 
 
-def write_cleaned(spark: SparkSession, root: str, store: TableStore) -> dict[str, DataFrame]:
-    """Clean every raw feed and publish each table as a new complete load.
+def write_cleaned(spark: SparkSession, root: str, store: TableStore, tables: Sequence[str] = CLEANED_TABLES) -> dict[str, DataFrame]:
+    """Clean the raw feeds of ``tables`` and publish each table as a new complete load.
 
     The readings are written first and must not be empty; the other tables
     are then written concurrently (each is an independent Spark job, so
@@ -73,29 +86,30 @@ def write_cleaned(spark: SparkSession, root: str, store: TableStore) -> dict[str
     using the written readings as their list of known units. Returns each
     table as read back from its new load.
     """
+    written = {}
+    if READINGS in tables:
+        refresh_readings(store, feed_path(root, "fuel_readings"), full=True)
+        written[READINGS] = readings_table(store).rows().drop("year")
     raw = FleetData(spark, root)
-    if raw.telemetry.isEmpty():
-        raise RuntimeError("the readings table came out empty; the previous tables stay published")
-    written = {"ingest_telemetry": store.replace("ingest_telemetry", clustered(raw.telemetry))}
-    bounds = written["ingest_telemetry"].agg(
-        F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    store.replace(BOUNDS_TABLE, bounds)
-    raw.telemetry = written["ingest_telemetry"]
-    pending = {name: clustered(df) for name, df in raw.cleaned().items() if name not in written}
-    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-        futures = {name: pool.submit(store.replace, name, df) for name, df in pending.items()}
-        for name, future in futures.items():
-            written[name] = future.result()
-    written["fuel_price"] = store.replace("fuel_price", I.fuel_price(written["ingest_fuel_purchases"]))
+    raw.telemetry = readings_table(store).months()  # all that the loads need of them: the units
+    pending = {name: clustered(df) for name, df in raw.cleaned().items() if name in tables and name != READINGS}
+    if pending:
+        with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+            futures = {name: pool.submit(store.replace, name, df) for name, df in pending.items()}
+            for name, future in futures.items():
+                written[name] = future.result()
+    if "ingest_fuel_purchases" in written:
+        written["fuel_price"] = store.replace("fuel_price", I.fuel_price(written["ingest_fuel_purchases"]))
     return written
 
 
-def report_store(spark: SparkSession, root: str) -> TableStore:
-    """The warehouse of the current raw feeds, cleaning them first if it is not complete."""
-    store = TableStore(spark, warehouse_path(spark, root))
-    if any(store.latest(t) is None for t in CLEANED_TABLES + (BOUNDS_TABLE,)):
-        write_cleaned(spark, root, store)
+def report_store(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse of the current raw feeds; only what is new or changed is cleaned first."""
+    store = Warehouse(spark, root)
+    refresh_readings(store, feed_path(root, "fuel_readings"))
+    missing = [t for t in CLEANED_TABLES if t != READINGS and store.latest(t) is None]
+    if missing:
+        write_cleaned(spark, root, store, missing)
     return store
 
 

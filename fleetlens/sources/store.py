@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +46,13 @@ class TableStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
+    def folder(self, table: str) -> str:
+        """The folder with the loads of ``table``."""
+        return f"{self.warehouse}/{table}"
+
     def complete_loads(self, table: str) -> list[str]:
         """Paths of the table's complete loads, oldest first."""
-        fs, folder, jvm = self._fs(f"{self.warehouse}/{table}")
+        fs, folder, jvm = self._fs(self.folder(table))
         if not fs.exists(folder):
             return []
         loads = []
@@ -70,11 +75,11 @@ class TableStore:
             raise FileNotFoundError(f"no complete load of table {table} in {self.warehouse}")
         return self.spark.read.parquet(path)
 
-    def write(self, table: str, df: DataFrame) -> str:
+    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as a new complete load of ``table`` and return its path."""
         load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.warehouse}/{table}/{LOAD_PREFIX}{load_id}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.folder(table)}/{LOAD_PREFIX}{load_id}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         return path
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:

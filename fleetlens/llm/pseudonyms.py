@@ -29,6 +29,9 @@ _NATIONAL = (
 _CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?|1|\(?0)"
 _SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _CARD = r"(?<![\w.])(?:\d{12,18}\d|\d{4}(?:[ -]\d{4}){3})(?![\w])"
+# Lengths and first digits of the card networks' numbers; the last digit must be right as well.
+_CARD_NUMBER = r"^(?:4\d{12}(?:\d{3}){0,2}|(?:5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3[068]\d{12}|35\d{14}|6\d{15,18})$"
+_NO_SSN = r"^(?:000|666|9)|-00-|-0000$"  # areas, groups and serials that are never given out
 _ACCESS = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 _SECRET = r"(?<![0-9a-zA-Z])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*\d)[0-9a-f]{16,64}(?![0-9a-zA-Z])"
 _ALL = "|".join([_EMAIL, _IP, _DATE, _PHONE, _SSN, _CARD, _ACCESS, _SECRET, _NATIONAL])
@@ -76,6 +79,17 @@ def _luhn(body: str) -> str:
     return f"((10 - aggregate(sequence(1, length({body})), 0L, (s, i) -> s + cast({doubled} as bigint)) % 10) % 10)"
 
 
+def _valid(match: str) -> str:
+    """SQL for whether ``match`` can be what it looks like: a real day, card or national number."""
+    digits = f"regexp_replace({match}, '[^0-9]', '')"
+    right = f"cast(right({digits}, 1) as int) = {_luhn(f'substr({digits}, 1, length({digits}) - 1)')}"
+    card = f"{digits} rlike r'{_CARD_NUMBER}' and {right}"
+    return (
+        f"case when {match} rlike r'^(?:{_DATE})$' then {_date_form(match)} is not null when {match} rlike r'^(?:{_CARD})$' then {card} "
+        f"when {match} rlike r'^(?:{_SSN})$' then not {match} rlike r'{_NO_SSN}' else true end"
+    )
+
+
 def _date_form(match: str) -> str:
     """SQL for the format in which ``match`` is a date, day-first before month-first, or NULL."""
     forms = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy")
@@ -118,21 +132,30 @@ def _replacement(key: str) -> str:
 def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal values in the text replaced, and their number in ``n_replaced``.
 
-    Covers phone numbers with a country code, North American ones and those with a leading 0, card, account and national numbers, IPv4 addresses, dates from 1900 to 2099,
-    the names in e-mail addresses, access keys and hexadecimal secrets. Numbers and dates are
-    checked first: an octet over 255 or a 31st of February is left as it is. Dates with slashes
-    are read day-first, or month-first where that is no date. NULL texts stay
-    NULL with no replacements. An input column named ``n_replaced`` is replaced.
+    Covers phone numbers with a country code, North American ones and those with a leading 0,
+    card and national numbers, IPv4 addresses, dates from 1900 to 2099, the names in e-mail
+    addresses, access keys and hexadecimal secrets. Numbers and dates are checked first: an octet
+    over 255, a 31st of February, or a long number that is no card's (by its first digits, length
+    and check digit) is left as it is. Dates with slashes are read day-first, or month-first
+    where that is no date. NULL texts stay NULL with no replacements. An input column named
+    ``n_replaced`` is replaced.
+
+    ``key`` must not be empty. Whoever has it can undo the pseudonyms, so it is joined to the
+    rows as a value and does not appear in query plans and logs.
     """
-    secret = "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    pattern = F.lit(_ALL)
-    text = F.col(text_col)
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string")
+    # The row is a struct, so that its columns' names cannot clash with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")).crossJoin(F.broadcast(secret))
+    text = F.col(f"row.`{text_col}`")
     # Few texts hold such a value; the cheap test spares the others the full pattern.
-    found = F.when(text.rlike("[0-9@]|AKIA"), F.regexp_extract_all(text, pattern, F.lit(0)))
-    found = F.coalesce(found, F.array().cast("array<string>"))
-    marked = docs.drop("n_replaced").withColumn("_found", found)
-    pseudonyms = F.expr(f"transform(_found, m -> {_replacement(secret)})")
-    between = F.split(text, _ALL, -1)
-    joined = F.array_join(F.zip_with(between, pseudonyms, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    replaced = F.expr(f"size(filter(_found, m -> not m rlike r'^(?:{_DATE})$' or {_date_form('m')} is not null))")
-    return marked.withColumns({text_col: F.when(F.size("_found") > 0, joined).otherwise(text), "n_replaced": replaced}).drop("_found")
+    found = F.when(text.rlike("[0-9@]|AKIA"), F.regexp_extract_all(text, F.lit(_ALL), F.lit(0)))
+    rows = rows.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
+    rows = rows.withColumn("valid", F.expr(f"transform(found, m -> {_valid('m')})"))
+    pseudonyms = F.expr(f"zip_with(found, valid, (m, v) -> if(v, {_replacement('secret')}, m))")
+    joined = F.array_join(F.zip_with(F.split(text, _ALL, -1), pseudonyms, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    replaced = F.when(F.size("found") > 0, joined).otherwise(text)
+    out = [replaced.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in columns]
+    return rows.select(*out, F.expr("size(filter(valid, v -> v))").alias("n_replaced"))

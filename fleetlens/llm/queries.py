@@ -7,6 +7,8 @@ piece, page or component with digests of what the operator made, for comparison
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,9 +92,9 @@ def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with pseudonyms for personal numbers, dates and addresses.
 
     The key is the session's ``fleetlens.pseudonym.key``; results agree between runs that
-    share it.
+    share it. Without one, a new random key is used and forgotten.
     """
-    key = spark.conf.get("fleetlens.pseudonym.key", "unset")
+    key = spark.conf.get("fleetlens.pseudonym.key", None) or secrets.token_hex(32)
     return with_pseudonyms(_table(spark, root, "documents").select("doc_id", "text"), key)
 
 

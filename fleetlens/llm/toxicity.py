@@ -24,7 +24,7 @@ INSULTS = "idiot moron stupid imbecile loser scum scumbag trash worthless pathet
 #: Words of the closed classes in English, German, Spanish and French.
 THREATS = "kill hurt destroy burn töten umbringen matar destruir tuer détruire".split()
 TARGETS = "you your yours they them du dich ihr euch tú vosotros ustedes tu toi vous".split()
-NEGATIONS = "not no never isn't aren't nicht kein nie nunca jamás ne pas jamais".split()
+NEGATIONS = "not no never nicht kein nie nunca jamás ne pas jamais".split()
 REPORTS = "said says called wrote quoted claimed sagte schrieb dijo escribió dit écrit".split()
 
 #: Output classes, and what each insult or threat of the class counts before labels are seen.
@@ -32,6 +32,7 @@ PRIOR = {"insult": 1.0, "aimed": 1.3, "denied": 0.3, "reported": 0.4, "threat":
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
 _WORD = "[a-z\\x80-\\uffff]+"
 _LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+_CONTRACTION = re.compile(r"n['’]t(?![^\W\d_])")  # as in isn't, don't and can't, with either apostrophe
 _REACH = 4  # words over which a negation or a target acts
 
 
@@ -96,7 +97,7 @@ class Grammar:
 
     def features(self, text: str) -> tuple[list[float], list[tuple[str, float]]]:
         """Sums of entry weights by output class with the text's log length, and the matched clauses."""
-        text = text.lower()
+        text = _CONTRACTION.sub(" not", text.lower())
         words = text.encode(errors="replace").translate(_LETTERS).split()
         distinct = set(words)
         if len(self._seen) > 500_000:
@@ -152,7 +153,7 @@ def _calibrated(grammar: Grammar, features: np.ndarray, labels: np.ndarray, pull
 
 def learn_grammar(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    max_examples: int = 20_000, max_entries: int = 5_000,
+    max_examples: int = 20_000,
 ) -> Grammar:
     """Learn insult entries and weights from ``labels`` (id, 0 or 1).
 
@@ -160,9 +161,10 @@ def learn_grammar(
     and collected. Near copies among them count once, so a text copied often doesn't turn its
     rare words into insults. An entry has to be at least ten times as frequent in toxic texts
     as in others, on evidence that chance would not give any of the words seen. NULL labels
-    are left out. Without toxic examples the grammar keeps its built-in words and weights.
+    are left out; an id with both labels counts as toxic. Without toxic examples the grammar keeps its built-in words and weights.
     """
-    labels = labels.select(F.col(id_col), F.col(label_col).cast("double").alias("_toxic")).dropna().dropDuplicates([id_col])
+    labels = labels.select(F.col(id_col), F.col(label_col).cast("double").alias("_toxic")).dropna()
+    labels = labels.groupBy(id_col).agg(F.max("_toxic").alias("_toxic"))
     share = min(1.0, max_examples / max(1, labels.count()))
     drawn = F.pmod(F.xxhash64(F.lit("examples"), id_col), F.lit(1_000_000)) < int(share * 1_000_000)
     examples = docs.select(id_col, text_col).join(F.broadcast(labels.where(drawn)), id_col).where(F.col(text_col).isNotNull())
@@ -180,7 +182,7 @@ def learn_grammar(
         odds = F.log((F.col("t") + 0.5) / (total.t + 1)) - F.log((F.col("c") + 0.5) / (total.c + 1))
         telling = counted.where((F.length("entry") >= 4) & (F.col("t") > 0)).withColumns({"evidence": evidence, "odds": odds})
         telling = telling.where((F.col("odds") >= float(np.log(10))) & (F.col("evidence") >= float(2 * np.log(counted.count()))))
-        found = telling.orderBy(F.desc("evidence"), "entry").limit(max_entries).collect()
+        found = telling.collect()  # no more than the examples' words
     grammar = Grammar(dict.fromkeys(INSULTS, 1.0) | {r.entry: min(r.odds / 4, 1.5) for r in found})
 
     shared = docs.sparkSession.sparkContext.broadcast(grammar)

@@ -30,15 +30,17 @@ def test_no_python_and_no_cartesian_product(spark, data_dir, name):
 
 
 def test_scope_year_reaches_the_parquet_scan(spark, data_dir):
-    df = jobs.scope_telemetry(spark, str(data_dir / "sf0.01"))
-    scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line and "company#" in line]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # show filters in full
+    df = jobs.consumption_pivot(spark, str(data_dir / "sf0.01"))
+    scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line and "l100#" in line]
     assert scans
     for line in scans:
-        assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in line
+        assert "GreaterThanOrEqual(ts,2025" in line.split("PushedFilters: ")[1] and "(year#" in line.split("PartitionFilters: ")[1]
         columns = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
         assert "plate" not in columns and "company" not in columns
 
 
 def test_monthly_reports_read_no_readings(spark, data_dir):
     for job in (jobs.monthly_consumption, jobs.fleet_kpis, jobs.deviation_alert, jobs.scope_repairs, jobs.scope_facets):
-        assert "company#" not in _plan(job(spark, str(data_dir / "sf0.01"))), job.__name__
+        files = job(spark, str(data_dir / "sf0.01")).inputFiles()
+        assert files and not [f for f in files if "/ingest_telemetry_rows/" in f], job.__name__

@@ -81,6 +81,7 @@ class Grammar:
 
     entries: dict[str, float]
     weights: dict[str, float] = field(default_factory=lambda: dict(PRIOR))
+    matched: float = 0.0
     per_length: float = 0.0
     bias: float = -4.0
 
@@ -96,7 +97,7 @@ class Grammar:
         return max(self.entries.get(text, 0), self.entries.get(text[:5] + "*", 0), self.entries.get(text[:4] + "*", 0))
 
     def features(self, text: str) -> tuple[list[float], list[tuple[str, float]]]:
-        """Sums of entry weights by output class with the text's log length, and the matched clauses."""
+        """Sums of entry weights by output class whether there are any, the log length of such a text, and the matched clauses."""
         text = _CONTRACTION.sub(" not", text.lower())
         words = text.encode(errors="replace").translate(_LETTERS).split()
         distinct = set(words)
@@ -120,11 +121,12 @@ class Grammar:
                         sums[out] += self._marked[w]
                         total += self._marked[w] * self.weights[out]
                 clauses.append((clause.strip(), total))
-        return [*sums.values(), float(np.log1p(len(words)))], clauses
+        # Length counts only beside a match: texts without one are all alike.
+        return [*sums.values(), *((1.0, float(np.log1p(len(words)))) if clauses else (0.0, 0.0))], clauses
 
     def score(self, features: list[float]) -> float:
         """Between 0 and 1; higher means that the label toxic is likelier."""
-        z = self.bias + self.per_length * features[-1] + sum(w * x for w, x in zip(self.weights.values(), features, strict=False))
+        z = self.bias + self.matched * features[-2] + self.per_length * features[-1] + sum(w * x for w, x in zip(self.weights.values(), features, strict=False))
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
@@ -137,18 +139,32 @@ def _entries(text_col: str) -> Column:
     return F.array_distinct(F.concat(found, *heads))
 
 
-def _calibrated(grammar: Grammar, features: np.ndarray, labels: np.ndarray, pull: float = 1.0, steps: int = 30) -> Grammar:
-    """Logistic regression by Newton steps, with class weights pulled towards their prior."""
+def _calibrated(grammar: Grammar, features: np.ndarray, labels: np.ndarray, pull: float = 1.0, steps: int = 100) -> Grammar:
+    """Logistic regression with class weights pulled towards their prior.
+
+    The loss is convex. Newton steps are halved until they lower it, so they cannot run away
+    where insults separate the labels almost perfectly.
+    """
     x = np.c_[features, np.ones(len(features))]
-    prior = np.array([*PRIOR.values(), 0.0, -4.0])
-    theta = prior.copy()
+    prior = np.array([*PRIOR.values(), 0.0, 0.0, -4.0])
+
+    def loss(theta: np.ndarray) -> float:
+        z = x @ theta
+        return float((np.logaddexp(0, z) - labels * z).sum() + pull * ((theta - prior) ** 2).sum() / 2)
+
+    theta, best = prior.copy(), loss(prior)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ theta, -500, 500)))
         gradient = x.T @ (labels - p) - pull * (theta - prior)
         hessian = (x.T * (p * (1 - p))) @ x + pull * np.eye(len(theta))
-        theta = theta + np.clip(np.linalg.solve(hessian, gradient), -2, 2)
+        step = np.linalg.solve(hessian, gradient)
+        while (now := loss(theta + step)) > best and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if now >= best - 1e-9 * abs(best):
+            break
+        theta, best = theta + step, now
     weights = dict(zip(PRIOR, np.maximum(theta[:5], 0.0).tolist(), strict=True))
-    return Grammar(grammar.entries, weights, float(theta[5]), float(theta[6]))
+    return Grammar(grammar.entries, weights, *theta[5:].tolist())
 
 
 def learn_grammar(

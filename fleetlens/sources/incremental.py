@@ -74,8 +74,8 @@ class IncrementalTable:
 
     def current(self) -> list[Row]:
         """The files that the table holds: source, version, load and number of rows."""
-        name = f"{self.table}_files"
-        return self.store.read(name).collect() if self.store.latest(name) else []
+        path = self.store.latest(f"{self.table}_files")
+        return self.store.spark.read.schema(_FILES).parquet(path).collect() if path else []
 
     def _raw(self, files: Iterable[SourceFile]) -> DataFrame:
         return self.store.spark.read.schema(self._raw_schema).parquet(*[f.path for f in files])
@@ -102,7 +102,8 @@ class IncrementalTable:
             written = self.store.spark.read.schema(rows.schema).parquet(path)
             months = self._summarise(written, ("source",))
             months_path = self.store.write(f"{self.table}_months", months, ("source",))
-            counts = {r.source: r.n for r in self.store.spark.read.parquet(months_path).groupBy("source").agg(F.sum("n_rows").alias("n")).collect()} if n_raw else {}
+            counted = self.store.spark.read.schema(months.schema).parquet(months_path).groupBy("source").agg(F.sum("n_rows").alias("n"))
+            counts = {r.source: r.n for r in counted.collect()}
             new = [(f.source, f.version, f"{load}/{months_path.rpartition(LOAD_PREFIX)[2]}", counts.get(f.source, 0)) for f in arrived]
         accept(sum(n for *_, n in kept + new))
         self.store.write(f"{self.table}_files", self.store.spark.createDataFrame(kept + new, _FILES).coalesce(1))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import whole_days
 from fleetlens.functions.numeric import exact_avg, ratio_l100, round_even
-from fleetlens.functions.ranking import number_small
+from fleetlens.functions.ranking import number_rows
 from fleetlens.operators.scope import assign_model, fleet_models
 
 
@@ -167,7 +167,7 @@ def unit_summary(scoped: DataFrame, fleet: DataFrame, index: DataFrame, severity
     u = u.join(index.select("unit", "index", "class"), on="unit", how="left")
     u = u.join(severity.select("unit", "events", "max_speed"), on="unit", how="left")
     u = u.withColumn("events", F.coalesce(F.col("events"), F.lit(0)).cast("long"))
-    u = number_small(u, [F.col("l100").desc(), F.col("unit").asc()])
+    u = number_rows(u, [F.col("l100").desc(), F.col("unit").asc()])
     return u.select(
         "rank", "unit", "model", "litres", "km", "months", "l100", "litres_per_month", "days", "km_per_day",
         "index", "class", "events", "max_speed",

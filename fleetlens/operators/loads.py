@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.median import exact_medians
 from fleetlens.functions.numeric import exact_avg, exact_sum, round_even, tonkm
-from fleetlens.functions.ranking import number_small
+from fleetlens.functions.ranking import number_rows
 
 # Fleet empty-trip rating thresholds, in percent of trips.
 EMPTY_HIGH = 30.0
@@ -149,7 +149,7 @@ def productivity_ranking(monthly: DataFrame) -> DataFrame:
         F.col("tonkm").isNotNull()
     )
     mean = u.agg(F.avg("tonkm").alias("fleet_mean"))
-    u = number_small(u, [F.col("tonkm").desc(), F.col("unit").asc()]).crossJoin(F.broadcast(mean))
+    u = number_rows(u, [F.col("tonkm").desc(), F.col("unit").asc()]).crossJoin(F.broadcast(mean))
     return u.select("rank", "unit", "km", "litres", "tons", "tonkm", "fleet_mean")
 
 
@@ -181,7 +181,7 @@ def load_pivot(loads: DataFrame) -> DataFrame:
     """
     months = loads.agg(F.array_sort(F.collect_set("month")).alias("_months"))
     units = loads.groupBy("unit").agg(exact_sum(F.col("tons")).alias("total"))
-    units = number_small(units, [F.col("total").desc(), F.col("unit").asc()])
+    units = number_rows(units, [F.col("total").desc(), F.col("unit").asc()])
     grid = units.crossJoin(F.broadcast(months)).select("unit", "total", "rank", F.explode("_months").alias("month"))
     cells = loads.groupBy("unit", "month").agg(F.sum("tons").alias("tons"))
     j = grid.join(cells, on=["unit", "month"], how="left")

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_sum
-from fleetlens.functions.ranking import number_small, number_with_copies
+from fleetlens.functions.ranking import number_rows, number_with_copies
 from fleetlens.operators.scope import assign_model
 
 
+def unit_spend(scoped_repairs: DataFrame) -> DataFrame:
+    """Spend and repair count per unit."""
+    return scoped_repairs.groupBy("unit").agg(exact_sum(F.col("amount")).alias("spend"), F.count("*").cast("long").alias("repairs"))
+
+
 def repair_spend(scoped_repairs: DataFrame, fleet: DataFrame) -> DataFrame:
     """Spend and repair count per unit, with model; highest spender first."""
-    per_unit = scoped_repairs.groupBy("unit").agg(exact_sum(F.col("amount")).alias("spend"), F.count("*").alias("repairs"))
-    per_unit = number_small(assign_model(per_unit, fleet), [F.col("spend").desc(), F.col("unit").asc()])
-    return per_unit.select("rank", "unit", "model", "spend", F.col("repairs").cast("long").alias("repairs"))
+    per_unit = number_rows(assign_model(unit_spend(scoped_repairs), fleet), [F.col("spend").desc(), F.col("unit").asc()])
+    return per_unit.select("rank", "unit", "model", "spend", "repairs")
 
 
 def repair_kpis(spend: DataFrame) -> DataFrame:
@@ -22,7 +26,7 @@ def repair_kpis(spend: DataFrame) -> DataFrame:
     k = spend.agg(
         F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_spend"),
         F.coalesce(F.sum("repairs"), F.lit(0)).cast("long").alias("total_repairs"),
-        F.min_by(F.struct("unit", "spend"), F.col("rank")).alias("top"),
+        F.min_by(F.struct("unit", "spend"), F.struct(-F.col("spend"), "unit")).alias("top"),
         F.count("*").cast("long").alias("units"),
     )
     return k.select(

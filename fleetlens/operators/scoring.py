@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numeric import exact_avg, round_even, tonkm
 from fleetlens.functions.peer import peer_stats, score_from, with_peer_score
-from fleetlens.functions.ranking import number_small
+from fleetlens.functions.ranking import number_rows, number_small
 from fleetlens.operators.scope import align_driving_scores, align_speed_events, assign_model
 from fleetlens.operators.speeding import unit_speeding
 
@@ -48,7 +48,7 @@ WEIGHTS_BASE = (0.8, 0.0, 0.1, 0.1)
 
 FEATURE_COLUMNS = ("unit", "model", "l100", "km", "litres", "months", "events", "max_speed", "severity", "tons", "tonkm", "score")
 INDEX_COLUMNS = (
-    "rank", "unit", "model", "index", "class", "has_score",
+    "unit", "model", "index", "class", "has_score",
     "consumption_score", "driving_score", "distance_score", "speed_score", "load_score",
 )
 
@@ -162,7 +162,13 @@ def peer_scores(features: DataFrame) -> DataFrame:
 
 
 def efficiency_ranking(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Index, class and the five component scores per unit, ranked within each scope.
+    """The efficiency index of every unit, ranked within each scope."""
+    ranked = number_rows(efficiency_index(features, keys), [F.col("index").desc(), F.col("unit").asc()], within=keys)
+    return ranked.select(*keys, "rank", *INDEX_COLUMNS)
+
+
+def efficiency_index(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Index, class and the five component scores per unit.
 
     Every peer statistic is a conditional aggregate over the same
     (scope, model) groups, so one ``groupBy`` and one join serve all five
@@ -225,9 +231,6 @@ def efficiency_ranking(features: DataFrame, keys: Sequence[str] = ()) -> DataFra
     for name, limit in reversed(CLASS_THRESHOLDS):
         cls = F.when(F.col("index") >= limit, name).otherwise(cls)
     f = f.withColumn("class", cls)
-    # Ranks are per scope over unit rows; units per scope are bounded by the fleet size.
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    f = f.withColumn("rank", F.row_number().over(w.orderBy(F.col("index").desc(), F.col("unit").asc())).cast("int"))
     return f.select(*keys, *INDEX_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.numeric import round_even
 from fleetlens.operators import consumption as C
 from fleetlens.operators import forecasting as FC
 from fleetlens.operators import fuel_analysis as FA
@@ -207,7 +208,7 @@ def model_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _index(d: FleetData) -> DataFrame:
-    return S.efficiency_ranking(_features(d))
+    return S.efficiency_index(_features(d))
 
 
 def _features(d: FleetData) -> DataFrame:
@@ -215,7 +216,7 @@ def _features(d: FleetData) -> DataFrame:
 
 
 def _severity(d: FleetData) -> DataFrame:
-    return SP.speed_severity(d.aligned_events, d.fleet)
+    return SP.unit_speeding(d.aligned_events)
 
 
 def unit_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -422,7 +423,7 @@ def load_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def efficiency_ranking(spark: SparkSession, root: str) -> DataFrame:
     """The flagship index of every scoped unit against its model's peers; written as a table."""
-    return publish(spark, root, "efficiency_ranking", _index(_data(spark, root)))
+    return publish(spark, root, "efficiency_ranking", S.efficiency_ranking(_features(_data(spark, root))))
 
 
 def peer_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -456,7 +457,7 @@ def class_counts(spark: SparkSession, root: str) -> DataFrame:
     """Units per efficiency class and which optional feeds were used."""
     d = _data(spark, root)
     features = _features(d)
-    return S.class_counts(S.efficiency_ranking(features), features)
+    return S.class_counts(S.efficiency_index(features), features)
 
 
 def index_podium(spark: SparkSession, root: str) -> DataFrame:
@@ -470,7 +471,7 @@ def monthly_index_history(spark: SparkSession, root: str) -> DataFrame:
     keys = ["scope_month"]
     scoped = d.scoped_months.withColumn("scope_month", F.col("month"))
     features = S.unit_features(scoped, d.speed_events, d.scores, d.loads, d.fleet, keys)
-    index = S.efficiency_ranking(features, keys)
+    index = S.efficiency_index(features, keys)
     return index.select(F.col("scope_month").alias("month"), "unit", "model", "index", "class")
 
 
@@ -479,8 +480,8 @@ def unit_scorecard(spark: SparkSession, root: str) -> DataFrame:
     d = _data(spark, root)
     index = _index(d).select("unit", "model", "index", "class")
     l100 = C.unit_totals(d.scoped).select("unit", "l100")
-    sev = _severity(d).select("unit", "events", "severity")
-    spend = R.repair_spend(d.scoped_repairs, d.fleet).select("unit", "spend", "repairs")
+    sev = _severity(d).select("unit", "events", round_even(F.col("severity"), 1).alias("severity"))
+    spend = R.unit_spend(d.scoped_repairs)
     rates = L.empty_trip_rate(d.scoped_trip_rows).filter(F.col("level") == "unit").select("unit", "empty_pct")
     j = index.join(l100, "unit", "left").join(sev, "unit", "left").join(spend, "unit", "left").join(rates, "unit", "left")
     return j.select(
@@ -503,7 +504,8 @@ def approx_consumption_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_severity(spark: SparkSession, root: str) -> DataFrame:
     """Per-unit speeding summary, highest severity first."""
-    return _severity(_data(spark, root))
+    d = _data(spark, root)
+    return SP.speed_severity(d.aligned_events, d.fleet)
 
 
 def speeding_hotspots(spark: SparkSession, root: str) -> DataFrame:
@@ -528,7 +530,7 @@ def repair_spend(spark: SparkSession, root: str) -> DataFrame:
 def repair_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline repair figures."""
     d = _data(spark, root)
-    return R.repair_kpis(R.repair_spend(d.scoped_repairs, d.fleet))
+    return R.repair_kpis(R.unit_spend(d.scoped_repairs))
 
 
 def unit_repair_cost_per_km(spark: SparkSession, root: str) -> DataFrame:

@@ -131,16 +131,21 @@ def write_token_files(
     counts = np.zeros(max((r[0] for r in rows), default=0) + 1, np.int64)
     counts[[r[0] for r in rows]] = [r[1] for r in rows]
     lengths = code_lengths(counts)
-    code = docs.sparkSession.sparkContext.broadcast((lengths, canonical(lengths)[0]))
+    # Files of about equally many documents: at least a block each, at most 64 blocks.
+    n_blocks, n_tasks = int(counts.sum()) // block_ids + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_files = max(min(n_tasks, n_blocks), n_blocks // 64)
+    cuts = ids.agg(F.percentile_approx("doc", [k / n_files for k in range(1, n_files)], 10 * n_files)).first()[0] if n_files > 1 else None
+    code = docs.sparkSession.sparkContext.broadcast((lengths, canonical(lengths)[0], np.array(cuts or [], np.int64)))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths, codes = code.value
+        lengths, codes, cuts = code.value
         for batch in small_batches(batches, 500):
             texts = as_bytes(batch.column(1))
             n = np.array([len(t) // 4 for t in texts])
             bits, marks = packed_bits(np.frombuffer(b"".join(texts), "<u4"), n, codes, lengths)
+            file = np.searchsorted(cuts, batch.column(0).to_numpy(zero_copy_only=False)).astype(np.int32)
             columns = [batch.column(0), pa.array(n), pa.array(bits, pa.binary()), pa.array([m.tobytes() for m in marks], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "n", "bits", "marks"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(file)], names=["doc", "n", "bits", "marks", "file"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, stream = create(folder, ".tokens")
@@ -164,8 +169,10 @@ def write_token_files(
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     names = T.StructType.fromDDL(_INDEX).names
-    short = ids.mapInArrow(shorten, "doc bigint, n bigint, bits binary, marks binary")
-    return folder, stored(short.repartitionByRange("doc").sortWithinPartitions("doc").mapInArrow(write, _INDEX))
+    short = ids.mapInArrow(shorten, "doc bigint, n bigint, bits binary, marks binary, file int")
+    # Given file numbers need no sample of the rows, which would shorten all ids twice.
+    files = short.repartitionById(n_files, F.col("file")).drop("file").sortWithinPartitions("doc")
+    return folder, stored(files.mapInArrow(write, _INDEX))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_ids: int) -> Iterator[tuple[list, ...]]:

@@ -69,16 +69,19 @@ def daily_use(telemetry: DataFrame) -> DataFrame:
 def repair_fuel_effect(repairs: DataFrame, telemetry: DataFrame, days: int = REPAIR_WINDOW_DAYS) -> DataFrame:
     """Consumption of each repaired unit in the days before and after the repair.
 
-    The days around a repair are listed once per unit and repair day and meet
-    the daily totals by equality, so no range join is needed.
+    Time is cut into periods of ``days`` days. A repair meets the daily totals of
+    its own period and the two beside it by equality, so no range join is needed
+    and no list of single days is built. Both sides grow with the fleet: the join
+    sorts them, since sent whole to every task they would fill the driver first.
     """
     dated = repairs.filter(F.col("ts").isNotNull()).select("order_id", "unit", F.col("ts").cast("date").alias("repaired_on"), "amount")
     once = dated.groupBy("order_id").agg(F.min(F.struct("repaired_on", "unit", "amount")).alias("r")).select("order_id", "r.*")
-    offsets = F.array_except(F.sequence(F.lit(-days), F.lit(days)), F.array(F.lit(0)))
-    around = once.select("unit", "repaired_on").distinct().withColumn("offset", F.explode(offsets))
-    around = around.withColumn("day", F.date_add("repaired_on", F.col("offset")))
-    before, after = F.col("offset") < 0, F.col("offset") > 0
-    effect = around.join(daily_use(telemetry), ["unit", "day"]).groupBy("unit", "repaired_on").agg(
+    own = F.floor(F.unix_date("repaired_on") / days)
+    near = once.select("unit", "repaired_on").distinct().withColumn("period", F.explode(F.sequence(own - 1, own + 1)))
+    daily = daily_use(telemetry).withColumn("period", F.floor(F.unix_date("day") / days))
+    offset = F.date_diff("day", "repaired_on")
+    before, after = offset.between(-days, -1), offset.between(1, days)
+    effect = near.join(daily.hint("merge"), ["unit", "period"]).filter(before | after).groupBy("unit", "repaired_on").agg(
         *[F.sum(F.when(side, F.col(c)).otherwise(0.0)).alias(f"{name}_{c}") for name, side in (("before", before), ("after", after)) for c in ("km", "litres")]
     )
     b, a = per_100(F.col("before_litres"), F.col("before_km")), per_100(F.col("after_litres"), F.col("after_km"))

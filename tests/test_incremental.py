@@ -60,6 +60,21 @@ def test_refreshes_equal_a_full_reload(spark, landing):
     assert sums[0] == rows.count() and sums[1] == pytest.approx(rows.agg(F.sum("km")).first()[0])
 
 
+def test_sums_of_a_load_stay_in_few_files(spark, landing, tmp_path):
+    store, exports, write = landing
+    for part in range(3):
+        write(f"p{part}", f"_part = {part}")
+    raw = spark.read.option("recursiveFileLookup", True).parquet(exports)
+    assert refresh_readings(store, exports) == raw.count()  # rows that cleaning drops count too
+    (load,) = (tmp_path / "store" / "ingest_telemetry_months").iterdir()
+    assert not [p for p in load.iterdir() if p.is_dir()]
+    write("p1", "_part = 1 AND unix_date(date(exported_at)) % 2 = 0")  # the others of its load stay
+    refresh_readings(store, exports)
+    sums = readings_table(store).months().agg(F.sum("n_rows"), F.sum("km")).first()
+    rows = readings_table(store).rows()
+    assert sums[0] == rows.count() and sums[1] == pytest.approx(rows.agg(F.sum("km")).first()[0])
+
+
 def test_stopped_refresh_changes_nothing(spark, landing, monkeypatch):
     store, exports, write = landing
     write("a", "_part = 0")

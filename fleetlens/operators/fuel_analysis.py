@@ -7,7 +7,7 @@ window after that works on rows bounded by units times calendar days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import dates as D
@@ -60,10 +60,12 @@ def fuel_reconciliation(purchases: DataFrame, telemetry: DataFrame) -> DataFrame
     return totals.withColumn("gap", gap).withColumn("running_gap", F.sum("gap").over(so_far))
 
 
-def daily_use(telemetry: DataFrame) -> DataFrame:
-    """Distance and litres per unit and calendar day, for readings with both."""
+def daily_use(telemetry: DataFrame, *more: Column) -> DataFrame:
+    """Distance and litres per unit and calendar day, for readings with both; ``more`` adds aggregates."""
     known = telemetry.filter(F.col("unit").isNotNull() & F.col("ts").isNotNull())
-    return known.groupBy("unit", F.col("ts").cast("date").alias("day")).agg(exact_sum(F.col("km")).alias("km"), exact_sum(F.col("litres")).alias("litres"))
+    return known.groupBy("unit", F.col("ts").cast("date").alias("day")).agg(
+        exact_sum(F.col("km")).alias("km"), exact_sum(F.col("litres")).alias("litres"), *more
+    )
 
 
 def repair_fuel_effect(repairs: DataFrame, telemetry: DataFrame, days: int = REPAIR_WINDOW_DAYS) -> DataFrame:
@@ -99,10 +101,17 @@ def repair_fuel_effect(repairs: DataFrame, telemetry: DataFrame, days: int = REP
 
 
 def speeding_fuel_cost(events: DataFrame, telemetry: DataFrame, price: DataFrame) -> DataFrame:
-    """Extra fuel of each unit's days with speeding events, against its own other days."""
-    speeding = events.select("unit", F.col("ts").cast("date").alias("day")).distinct().withColumn("_fast", F.lit(True))
-    fast = F.col("_fast").isNotNull()
-    sides = daily_use(telemetry).join(speeding, ["unit", "day"], "left").groupBy("unit").agg(
+    """Extra fuel of each unit's days with speeding events, against its own other days.
+
+    Events are added to the readings as rows without distance or litres, so one grouping by
+    unit and day also tells which days had events, and no day is sorted for a join.
+    """
+    reading, event, none = 1, 2, F.lit(None).cast("double")
+    readings = telemetry.select("unit", "ts", "km", "litres", F.lit(reading).alias("_kind"))
+    marks = events.select("unit", "ts", none.alias("km"), none.alias("litres"), F.lit(event).alias("_kind"))
+    days = daily_use(readings.unionByName(marks), F.bit_or("_kind").alias("_kinds"))
+    fast = F.col("_kinds") == reading + event
+    sides = days.filter(F.col("_kinds") != event).groupBy("unit").agg(
         F.count_if(fast).alias("speeding_days"),
         F.count_if(~fast).alias("other_days"),
         F.sum(F.when(fast, F.col("km"))).alias("speeding_km"),

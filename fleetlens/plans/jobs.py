class_counts: unit features are worked out once, not again for the index, its statistics and the flags

Symptom: the joins that make the feature row of each unit ran up to three times in one report, and speeding events were shuffled twice.
Evidence: over 2.1 million readings, three stages each joined the same 242,000 rows, with up to 225 MB in a task.
Fix: the features, one row per unit, are checkpointed once, as the monthly summary behind them already is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 955 -> 1014 s, shuffle 0.78 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.12 GB, longest task 26 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4486 -> 3373 s, shuffle 5.21 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 14.60 -> 7.09 GB, longest task 61 -> 60 s, peak JVM execution memory of a task 618 -> 618 MB; with hot keys, at 1 GB of input CPU 1118 -> 993 s, shuffle 0.76 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.10 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -455,8 +455,8 @@ def unit_base_sheet(spark: SparkSession, root: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, root: str) -> DataFrame:
     """Units per efficiency class and which optional feeds were used."""
-    d = _data(spark, root)
-    features = _features(d)
+    # One row per unit, read by the peer statistics, the index and the flags: worked out once.
+    features = _features(_data(spark, root)).checkpoint(eager=True)
     return S.class_counts(S.efficiency_index(features), features)
 
 

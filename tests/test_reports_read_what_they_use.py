@@ -33,6 +33,12 @@ def test_score_reports_read_no_single_readings(spark, feeds):
         assert files and not [f for f in files if "/ingest_telemetry_rows/" in f]
 
 
+def test_class_counts_work_out_features_once(spark, feeds):
+    counts = jobs.class_counts(spark, feeds)
+    assert not counts.inputFiles()  # index and flags read the finished features, not the feeds behind them
+    assert sum(r.units for r in counts.collect()) == jobs.unit_features(spark, feeds).count()
+
+
 def test_trimming_needs_no_regular_expression(spark, feeds):
     texts = [" \t AB 1​\r\n", "", " ﻿ ", "x", None, "\x0b\x0c1.234,5 "]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
